@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, used to check them.
+
+Each statement reads the raw tables, registered as views under their names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
