@@ -187,7 +187,7 @@ def _stored(spark, source_dir, name):
 
 def crash_staging_load(spark, source_dir):
     """The staged crash table."""
-    return _stored(spark, source_dir, "staging_crashes")
+    return _stored(spark, source_dir, "staging_crashes").select(*staging.CRASH_STAGING_COLUMNS)
 
 
 def request_staging_load(spark, source_dir):
@@ -537,3 +537,40 @@ def crash_level_from_quartiles(spark, source_dir):
     """Crash-level bins from quartiles computed in the same run."""
     return reports.crash_level_from_quartiles(decided_approval_rate(spark, source_dir))
 
+
+
+# -- location analytics and the approval model ----------------------------------------
+def approx_location_crash_quantiles(spark, source_dir):
+    """Estimated quantiles of crashes per location within each borough."""
+    from roadmart.plans.locations import location_crash_quantiles
+    return location_crash_quantiles(_stored(spark, source_dir, "staging_crashes"))
+
+
+def approx_distinct_locations(spark, source_dir):
+    """Estimated distinct crash locations per borough and year."""
+    from roadmart.plans.locations import distinct_locations
+    return distinct_locations(_stored(spark, source_dir, "staging_crashes"))
+
+
+def heavy_hitter_streets(spark, source_dir):
+    """Streets holding at least one percent of all crashes."""
+    from roadmart.plans.locations import heavy_hitter_streets as hot_streets
+    return hot_streets(_stored(spark, source_dir, "staging_crashes"))
+
+
+def street_alias_groups(spark, source_dir):
+    """Street spellings linked by identical crash and request points."""
+    from roadmart.plans.locations import street_alias_groups as alias_groups
+    recs = dedup_records(_raw(spark, source_dir, "collisions"))
+    crash_nodes = streets.with_clean_street(recs, "on_street_name", "street", spelling=True).select(
+        "latitude", "longitude", "street", streets.normalize_borough("borough").alias("borough"))
+    request_nodes = staging.prepare_requests(_raw(spark, source_dir, "reducer_requests")).select(
+        "from_latitude", "to_longitude", "street", "borough")
+    return alias_groups(crash_nodes, request_nodes)
+
+
+def approval_likelihood_model(spark, source_dir):
+    """Approval probability of decided requests from borough, direction and crash history."""
+    from roadmart.plans.model import approval_model
+    s = warehouse_store(spark, source_dir)
+    return approval_model(s.read("staging_requests"), s.read("staging_crashes"))

@@ -25,6 +25,7 @@ from roadmart.operators.quality import row_reconciliation
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import staging
+from roadmart.plans.incremental import initial_crash_state
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore, Transaction
 
@@ -133,10 +134,11 @@ def full_load(spark: SparkSession, store: SnapshotStore, collisions_raw: DataFra
     """Raw extracts to a published warehouse snapshot (see module docstring)."""
     tx = store.transaction()
     t: dict[str, DataFrame] = {}
-    built = staging.build_staging(collisions_raw, requests_raw, mapping_raw)
-    t["staging_crashes"] = tx.write("staging_crashes", built.crashes)
+    prepared = staging.prepare_requests(requests_raw)
+    t["staging_crashes"] = initial_crash_state(tx, collisions_raw, staging.request_points(prepared),
+                                               staging.vehicle_mapping_latest(mapping_raw))
     t["staging_requests"] = tx.write(
-        "staging_requests", staging.stage_requests(built.prepared_requests, staging.zip_lookup(t["staging_crashes"])))
+        "staging_requests", staging.stage_requests(prepared, staging.zip_lookup(t["staging_crashes"])))
     t.update(load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
     t["streetdim"] = load_street_dimension(tx, t["staging_crashes"], t["staging_requests"])
     t.update(load_small_dimensions(tx, spark, t["staging_crashes"]))

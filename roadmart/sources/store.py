@@ -21,6 +21,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# An append-only table is published as the list of its part directories.
+PART_SEPARATOR = "|"
+
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
@@ -80,7 +83,7 @@ class SnapshotStore:
         path = self.tables().get(name)
         if path is None:
             raise KeyError(f"table {name!r} is not published in {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*path.split(PART_SEPARATOR))
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
@@ -141,6 +144,12 @@ class Transaction:
         self.pending[name] = path
         return self.spark.read.parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` as a new part of an append-only table."""
+        path = self.store.write_snapshot(name, df)
+        current = self.pending.get(name) or self.store.tables().get(name)
+        self.pending[name] = path if current is None else f"{current}{PART_SEPARATOR}{path}"
+
     def set_note(self, name: str, note: str) -> None:
         self.notes[name] = note
 
@@ -152,7 +161,7 @@ class Transaction:
 
     def read(self, name: str) -> DataFrame:
         if name in self.pending:
-            return self.spark.read.parquet(self.pending[name])
+            return self.spark.read.parquet(*self.pending[name].split(PART_SEPARATOR))
         return self.store.read(name)
 
     def read_or_none(self, name: str) -> DataFrame | None:
