@@ -103,16 +103,20 @@ def date_dim_id(date: Column | str) -> Column:
     return F.concat(F.lit("DATE"), F.date_format(_as_col(date), "yyyyMMdd"))
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def time_text(ts: Column | str) -> Column:
     """Time of day as 'HH:mm:ss'."""
     ts = _as_col(ts)
-    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts).cast("int"))
+    return F.concat_ws(":", _two(F.hour(ts)), _two(F.minute(ts)), _two(F.second(ts).cast("int")))
 
 
 def time_dim_id(ts: Column | str) -> Column:
     """'TIME' followed by HHmmss of a timestamp."""
     ts = _as_col(ts)
-    return F.format_string("TIME%02d%02d%02d", F.hour(ts), F.minute(ts), F.second(ts).cast("int"))
+    return F.concat(F.lit("TIME"), _two(F.hour(ts)), _two(F.minute(ts)), _two(F.second(ts).cast("int")))
 
 
 def month_year_id(ts_or_date: Column | str) -> Column:

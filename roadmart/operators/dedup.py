@@ -16,8 +16,10 @@ def dedup_records(df: DataFrame, order_col: str = "line_no") -> DataFrame:
     """Collapse rows equal in every column but ``order_col``; keep the
     smallest ``order_col``.  Nulls compare equal."""
     data_cols = [c for c in df.columns if c != order_col]
-    return (df.groupBy(*data_cols)
+    # One struct key keeps the generated aggregation code small for wide rows.
+    return (df.groupBy(F.struct(*data_cols).alias("_record"))
               .agg(F.min(order_col).alias(order_col))
+              .select(order_col, "_record.*")
               .select(*df.columns))
 
 
@@ -36,7 +38,7 @@ def distinct_count_summary(df: DataFrame, order_col: str | None = "line_no") ->
     """One row: row_count, distinct_rows over all columns except ``order_col``,
     and surplus = row_count - distinct_rows."""
     data_cols = [c for c in df.columns if c != order_col]
-    per_record = df.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_record = df.groupBy(F.struct(*data_cols).alias("_record")).agg(F.count(F.lit(1)).alias("_n"))
     return (per_record.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
                            F.count(F.lit(1)).cast("long").alias("distinct_rows"))
             .withColumn("surplus", F.col("row_count") - F.col("distinct_rows")))

@@ -46,10 +46,11 @@ def dim_time(observed: DataFrame) -> DataFrame:
     """One member per second of the day that occurs in ``observed``."""
     t = observed.select(F.hour("observed").alias("hour"), F.minute("observed").alias("minute"),
                         F.second("observed").cast("int").alias("second")).distinct()
+    two = [F.lpad(F.col(c).cast("string"), 2, "0") for c in ("hour", "minute", "second")]
     return t.select(
-        F.format_string("TIME%02d%02d%02d", "hour", "minute", "second").alias("time_dim_id"),
+        F.concat(F.lit("TIME"), *two).alias("time_dim_id"),
         F.col("hour").cast("int"), F.col("minute").cast("int"), F.col("second").cast("int"),
-        F.format_string("%02d:%02d:%02d", "hour", "minute", "second").alias("time"),
+        F.concat_ws(":", *two).alias("time"),
     )
 
 

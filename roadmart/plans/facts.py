@@ -136,22 +136,37 @@ def dated_crash_locations(staged_crashes: DataFrame) -> DataFrame:
 
 
 def street_request_crash_fact(rla: DataFrame, staged_crashes: DataFrame) -> DataFrame:
-    """Every resolvable request paired with every dated crash at its location."""
+    """Every resolvable request paired with every dated crash at its location.
+
+    The pair key is derived, not numbered: request rank r (dense over the
+    resolved requests) and the crash's unique line_no give
+    ``r * (max line_no + 1) + line_no``, unique and stable without sorting
+    the pair table.  The fan-out per location is the product of its requests
+    and crashes; the hot location's crash side is split by adaptive skew
+    handling.
+    """
     crashes = dated_crash_locations(staged_crashes)
-    pairs = rla.join(crashes, ["street", "borough", "zipcode"], "inner")
-    rows = pairs.select(
-        "requestid",
+    span = (crashes.agg(F.max("line_no")).first()[0] or 0) + 1
+    ranked = assign_keys(rla.select("requestid").distinct(), ["requestid"], "_request_rank")
+    n_requests = ranked.count()
+    if n_requests * span >= 2 ** 63:
+        raise OverflowError("pair keys would overflow 64 bits")
+    # Every per-request and per-crash expression is computed before the join,
+    # so the pairing itself only concatenates prepared columns.
+    requests = rla.join(ranked, "requestid").select(
+        "requestid", "street", "borough", "zipcode", "streetid",
         datetimes.date_dim_id("requestdate").alias("requestdate_dimid"),
         F.concat(F.lit("TIME"), F.regexp_replace("requesttime", ":", "")).alias("requesttime_dimid"),
-        "streetid",
+        "approved_speed_reducers", "denied_speed_reducers",
+        (F.col("_request_rank") * F.lit(span)).alias("_pair_base"))
+    crash_side = crashes.select(
+        "street", "borough", "zipcode", "line_no",
         datetimes.date_dim_id(F.to_date("crash_datetime")).alias("crashdate_dimid"),
         datetimes.time_dim_id("crash_datetime").alias("crashtime_dimid"),
-        F.col("collision_id").cast("string").alias("crash_id"),
-        "approved_speed_reducers", "denied_speed_reducers",
-        F.col("line_no").alias("crash_line_no"),
-    )
-    keyed = assign_keys(rows, ["requestid", "crash_line_no"], "street_request_crash_fact_id")
-    return keyed.select(*PAIR_FACT_COLUMNS)
+        F.col("collision_id").cast("string").alias("crash_id"))
+    pairs = requests.join(crash_side, ["street", "borough", "zipcode"], "inner")
+    rows = pairs.withColumn("street_request_crash_fact_id", (F.col("_pair_base") + F.col("line_no")).cast("long"))
+    return rows.select(*PAIR_FACT_COLUMNS)
 
 
 CRASH_BOROUGH_MONTH_COLUMNS = ("borough", "month_year_id", "total_crashes", "total_injured", "total_killed",

@@ -54,9 +54,12 @@ def initial_crash_state(tx: Transaction, collisions_raw: DataFrame, points: Data
                         mapping_latest: DataFrame) -> DataFrame:
     """Write crash_records, zip_first_seen and staging_crashes from scratch."""
     records = tx.write("crash_records", staging.crash_records(collisions_raw))
-    rows = staging.clean_crashes(records, points, mapping_latest)
+    # Cleaning is the costly part; keep the rows for both the lookup and the fill.
+    rows = staging.clean_crashes(records, points, mapping_latest).persist()
     lookup = tx.write("zip_first_seen", first_seen_zips(rows))
-    return tx.write("staging_crashes", staged_with_given(rows, lookup))
+    staged = tx.write("staging_crashes", staged_with_given(rows, lookup))
+    rows.unpersist()
+    return staged
 
 
 def apply_crash_increment(tx: Transaction, new_raw: DataFrame, points: DataFrame,
