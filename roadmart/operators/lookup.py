@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that may be shipped to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Rows that cannot match a lookup (null point, value already known) are
+# spread over this many salt values instead of sharing one join key, so a
+# crowd of them never lands in a single task.
+NON_MATCHING_SALTS = 1024
+
+
+def _salt(non_matching: Column, spread_by: Column) -> Column:
+    return F.when(non_matching, F.pmod(F.xxhash64(spread_by), F.lit(NON_MATCHING_SALTS)) + 1).otherwise(F.lit(0))
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` holds at most
@@ -51,11 +60,19 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], value_c
     return df.join(lk, cond, "left").drop(*[f"_lk_{k}" for k in keys])
 
 
-def fill_from_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
-    """Fill null ``value_col`` values from ``lookup``; known values stay."""
-    out = attach_lookup(df, lookup, keys, value_col, "_looked_up")
+def fill_from_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], value_col: str,
+                     spread_by: str = "line_no") -> DataFrame:
+    """Fill null ``value_col`` values from ``lookup``; known values stay.
+
+    Rows that already hold a value do not need the lookup; they carry a salt
+    that matches nothing, so rows of a crowded key spread over many tasks.
+    """
+    lk = lookup.select(*[F.col(k).alias(f"_lk_{k}") for k in keys], F.col(value_col).alias("_looked_up"),
+                       F.lit(0).alias("_lk_salt"))
+    d = df.withColumn("_salt", _salt(F.col(value_col).isNotNull(), F.col(spread_by)))
+    cond = null_safe_condition(d, lk, keys, [f"_lk_{k}" for k in keys]) & (d["_salt"] == lk["_lk_salt"])
+    out = d.join(lk, cond, "left")
     return (out.withColumn(value_col, F.coalesce(F.col(value_col), F.col("_looked_up")))
-               .drop("_looked_up")
                .select(*df.columns))
 
 
@@ -68,19 +85,25 @@ def latest_first_appearance(points: DataFrame, point_cols: Sequence[str], value_
 
 
 def override_by_match(df: DataFrame, matches: DataFrame, df_point: Sequence[str],
-                      match_point: Sequence[str], value_col: str) -> DataFrame:
+                      match_point: Sequence[str], value_col: str, spread_by: str = "line_no") -> DataFrame:
     """Replace ``value_col`` where ``df_point`` equals a point of ``matches``
     exactly (null never matches); rows without a match keep their value.
+    Rows without a point carry a salt that matches nothing, so they spread
+    over many tasks instead of sharing the null key.
 
     ``matches`` must hold one row per point (see :func:`latest_first_appearance`).
     """
     m = matches.select(*[F.col(s).alias(f"_m_{i}") for i, s in enumerate(match_point)],
-                       F.col(value_col).alias("_m_value"))
-    cond = None
+                       F.col(value_col).alias("_m_value"), F.lit(0).alias("_m_salt"))
+    no_point = None
+    for c in df_point:
+        term = F.col(c).isNull()
+        no_point = term if no_point is None else no_point | term
+    d = df.withColumn("_salt", _salt(no_point, F.col(spread_by)))
+    cond = d["_salt"] == m["_m_salt"]
     for i, c in enumerate(df_point):
-        term = df[c] == m[f"_m_{i}"]
-        cond = term if cond is None else cond & term
-    joined = df.join(m, cond, "left")
+        cond = cond & (d[c] == m[f"_m_{i}"])
+    joined = d.join(m, cond, "left")
     return (joined.withColumn(value_col, F.when(F.col("_m_0").isNotNull(), F.col("_m_value"))
                                            .otherwise(F.col(value_col)))
                   .select(*df.columns))
