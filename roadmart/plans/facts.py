@@ -135,6 +135,33 @@ def dated_crash_locations(staged_crashes: DataFrame) -> DataFrame:
         F.coalesce("zip_code", F.lit("")).alias("zipcode"))
 
 
+# Pairs one join task should produce at most; a location whose requests times
+# crashes exceed it is split into several salted sub-joins.
+PAIRS_PER_TASK = 200_000
+MAX_SALTS = 512
+
+
+def salted_pairs(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str = "line_no",
+                 pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Inner many-to-many join of ``left`` and ``right`` on ``keys`` that
+    splits crowded keys.
+
+    Per key, the expected output (left rows times right rows) sets a salt
+    count s; right rows take salt ``hash(spread_by) mod s`` and left rows are
+    repeated once per salt, so each sub-join yields about ``pairs_per_task``
+    rows.  Only keys present on both sides are counted, and the per-key
+    counts are partial aggregations.
+    """
+    left_n = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ln"))
+    right_n = right.join(left_n.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_rn"))
+    salts = left_n.join(right_n, keys).select(
+        *keys, F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(
+            F.col("_ln") * F.col("_rn") / F.lit(pairs_per_task)))).cast("int").alias("_salts"))
+    l = left.join(salts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    r = right.join(salts, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_salts")).cast("int"))
+    return l.drop("_salts").join(r.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+
+
 def street_request_crash_fact(rla: DataFrame, staged_crashes: DataFrame) -> DataFrame:
     """Every resolvable request paired with every dated crash at its location.
 
@@ -142,8 +169,7 @@ def street_request_crash_fact(rla: DataFrame, staged_crashes: DataFrame) -> Data
     resolved requests) and the crash's unique line_no give
     ``r * (max line_no + 1) + line_no``, unique and stable without sorting
     the pair table.  The fan-out per location is the product of its requests
-    and crashes; the hot location's crash side is split by adaptive skew
-    handling.
+    and crashes; crowded locations are split into salted sub-joins.
     """
     crashes = dated_crash_locations(staged_crashes)
     span = (crashes.agg(F.max("line_no")).first()[0] or 0) + 1
@@ -164,7 +190,7 @@ def street_request_crash_fact(rla: DataFrame, staged_crashes: DataFrame) -> Data
         datetimes.date_dim_id(F.to_date("crash_datetime")).alias("crashdate_dimid"),
         datetimes.time_dim_id("crash_datetime").alias("crashtime_dimid"),
         F.col("collision_id").cast("string").alias("crash_id"))
-    pairs = requests.join(crash_side, ["street", "borough", "zipcode"], "inner")
+    pairs = salted_pairs(requests, crash_side, ["street", "borough", "zipcode"])
     rows = pairs.withColumn("street_request_crash_fact_id", (F.col("_pair_base") + F.col("line_no")).cast("long"))
     return rows.select(*PAIR_FACT_COLUMNS)
 
