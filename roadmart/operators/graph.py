@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame, node_cols: Sequence[str], label_col:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     cols = list(node_cols)
+    edges = edges.checkpoint()
     src = [F.col(f"{src_prefix}{c}").alias(c) for c in cols]
     dst = [F.col(f"{dst_prefix}{c}").alias(c) for c in cols]
     both = (edges.select(*[F.col(f"{src_prefix}{c}").alias(f"a_{c}") for c in cols],
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, node_cols: Sequence[str], label_col:
             .unionByName(edges.select(*[F.col(f"{dst_prefix}{c}").alias(f"a_{c}") for c in cols],
                                       *[F.col(f"{src_prefix}{c}").alias(f"b_{c}") for c in cols]))
             .distinct()
-            .checkpoint())
+            .persist())
     nodes = edges.select(*src).unionByName(edges.select(*dst)).distinct()
     labels = nodes.withColumn("component", F.col(label_col)).checkpoint()
     rounds = 0
@@ -53,4 +54,5 @@ def connected_components(edges: DataFrame, node_cols: Sequence[str], label_col:
         labels = new
         rounds += 1
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+            both.unpersist()
             return labels
