@@ -67,7 +67,7 @@ def expand_direction(s: Column, whole_word: bool = False) -> Column:
     full compass word.
 
     By default there is no word boundary, so 'NORTHERN' becomes
-    'NORTH ORTHERN', as the source cleaning does; ``whole_word=True`` only
+    'NORTH ORTHERN', as the established cleaning rules do; ``whole_word=True`` only
     expands a standalone letter.
     """
     tail = "(?: |$)" if whole_word else " ?"

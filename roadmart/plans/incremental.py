@@ -97,8 +97,9 @@ def refresh_crash_fact(spark: SparkSession, store: SnapshotStore, new_raw: DataF
 
     Dimensions gain new members (stored keys kept).  Crash-fact rows are
     recomputed only for new crashes and for earlier crashes whose ZIP the new
-    rows supplied (requests, which borrow crash ZIPs, are restaged too); revised rows keep their ``crash_fact_id`` and new rows get
-    keys above every stored one.  The other facts are rebuilt from the new
+    rows supplied (requests, which borrow crash ZIPs, are restaged too);
+    revised rows keep their ``crash_fact_id`` and new rows get keys above
+    every stored one.  The other facts are rebuilt from the new
     staging, and everything is published as one snapshot.
     """
     from roadmart.plans import warehouse

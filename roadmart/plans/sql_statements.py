@@ -2,7 +2,7 @@
 
 Each statement reads the raw tables, registered as views under their own
 names (``collisions``, ``reducer_requests``, ``request_deltas``,
-``vehicle_mapping``), and applies the source's null tokens itself.
+``vehicle_mapping``), and applies the feed's null tokens itself.
 """
 
 from __future__ import annotations
