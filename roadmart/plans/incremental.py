@@ -12,7 +12,14 @@ are kept as state in the warehouse store:
   ZIP) so a later ZIP can still be filled in.
 
 An increment only cleans its own new records; earlier rows change only where
-the lookup gained an entry for their location.
+the lookup gained an entry for their location.  Records carry a hash of their
+fields: a new batch first picks the stored records sharing a hash with it
+(a broadcast semi-join, so stored records are scanned but never shuffled)
+and compares full rows only against those.
+
+A continuously fed stager can keep staging as append-only parts with the
+crash's own ZIP (``crash_rows``) and fill ZIPs when reading
+(:func:`staged_from_parts`), so a batch never rewrites earlier rows.
 """
 
 from __future__ import annotations
@@ -22,11 +29,31 @@ from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import dedup_records
 from roadmart.operators.keys import assign_keys, max_key
-from roadmart.operators.lookup import fill_from_lookup, null_safe_condition
+from roadmart.operators.lookup import broadcast_if_small, fill_from_lookup, null_safe_condition
 from roadmart.plans import facts, staging
 from roadmart.sources.store import SnapshotStore, Transaction
 
 ZIP_GIVEN = "zip_given"
+RECORD_HASH = "_record_hash"
+
+
+def with_record_hash(records: DataFrame) -> DataFrame:
+    data_cols = [c for c in records.columns if c not in ("line_no", RECORD_HASH)]
+    return records.withColumn(RECORD_HASH, F.xxhash64(*data_cols))
+
+
+def drop_known_records(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Rows of ``new`` (hashed) whose fields match no stored record, null
+    equal to null."""
+    if stored is None:
+        return new
+    data_cols = [c for c in new.columns if c not in ("line_no", RECORD_HASH)]
+    hashes = broadcast_if_small(new.select(RECORD_HASH).distinct())
+    candidates = stored.join(hashes, RECORD_HASH, "left_semi")
+    r = candidates.select(*[F.col(c).alias(f"_r_{c}") for c in [RECORD_HASH, *data_cols]])
+    cond = (new[RECORD_HASH] == r[f"_r_{RECORD_HASH}"]) & null_safe_condition(
+        new, r, data_cols, [f"_r_{c}" for c in data_cols])
+    return new.join(r, cond, "left_anti")
 
 
 def first_seen_zips(rows: DataFrame) -> DataFrame:
@@ -53,9 +80,9 @@ def staged_with_given(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 def initial_crash_state(tx: Transaction, collisions_raw: DataFrame, points: DataFrame,
                         mapping_latest: DataFrame) -> DataFrame:
     """Write crash_records, zip_first_seen and staging_crashes from scratch."""
-    records = tx.write("crash_records", staging.crash_records(collisions_raw))
+    records = tx.write("crash_records", with_record_hash(staging.crash_records(collisions_raw)))
     # Cleaning is the costly part; keep the rows for both the lookup and the fill.
-    rows = staging.clean_crashes(records, points, mapping_latest).persist()
+    rows = staging.clean_crashes(records.drop(RECORD_HASH), points, mapping_latest).persist()
     lookup = tx.write("zip_first_seen", first_seen_zips(rows))
     staged = tx.write("staging_crashes", staged_with_given(rows, lookup))
     rows.unpersist()
@@ -63,24 +90,24 @@ def initial_crash_state(tx: Transaction, collisions_raw: DataFrame, points: Data
 
 
 def apply_crash_increment(tx: Transaction, new_raw: DataFrame, points: DataFrame,
-                          mapping_latest: DataFrame) -> DataFrame:
+                          mapping_latest: DataFrame, rewrite_staging: bool = True) -> DataFrame:
     """Stage newly arrived raw crashes on top of the stored crash state.
 
     Returns the cleaned new rows (ZIP as given).  Writes the grown
-    ``crash_records``, the merged ``zip_first_seen`` and a new
-    ``staging_crashes`` snapshot to ``tx``.
+    ``crash_records`` and the merged ``zip_first_seen`` to ``tx``; then
+    either a new ``staging_crashes`` snapshot (``rewrite_staging``) or one
+    more part of the append-only ``crash_rows``.
     """
-    records = tx.read_or_none("crash_records")
-    new = dedup_records(new_raw, "line_no")
-    if records is not None:
-        data_cols = [c for c in new.columns if c != "line_no"]
-        r = records.select(*[F.col(c).alias(f"_r_{c}") for c in data_cols])
-        new = new.join(r, null_safe_condition(new, r, data_cols, [f"_r_{c}" for c in data_cols]), "left_anti")
+    new = drop_known_records(with_record_hash(dedup_records(new_raw, "line_no")), tx.read_or_none("crash_records"))
     new = new.persist()
-    new_rows = staging.clean_crashes(new, points, mapping_latest).persist()
+    new_rows = staging.clean_crashes(new.drop(RECORD_HASH), points, mapping_latest).persist()
     tx.append("crash_records", new)
     lookup = tx.write("zip_first_seen", merge_first_seen(tx.read_or_none("zip_first_seen"),
                                                          first_seen_zips(new_rows)))
+    if not rewrite_staging:
+        tx.append("crash_rows", new_rows.withColumn(ZIP_GIVEN, F.col("zip_code")))
+        new.unpersist()
+        return new_rows
     old = tx.read_or_none("staging_crashes")
     rows = new_rows
     if old is not None:
@@ -91,6 +118,12 @@ def apply_crash_increment(tx: Transaction, new_raw: DataFrame, points: DataFrame
     return new_rows
 
 
+def staged_from_parts(crash_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Staged crashes from append-only rows (own ZIP) and the ZIP lookup."""
+    rows = crash_rows.withColumn("zip_code", F.col(ZIP_GIVEN)).select(*staging.CRASH_STAGING_COLUMNS)
+    return staged_with_given(rows, lookup)
+
+
 def refresh_crash_fact(spark: SparkSession, store: SnapshotStore, new_raw: DataFrame,
                        prepared_requests: DataFrame, mapping_latest: DataFrame) -> DataFrame:
     """Bring the warehouse up to date with newly arrived raw crashes.

@@ -13,7 +13,7 @@ from roadmart.plans import facts, jobs, reports, staging, warehouse
 from roadmart.plans.incremental import refresh_crash_fact
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore
-from roadmart.streaming.crash_feed import run_crash_stream
+from roadmart.streaming.crash_feed import run_crash_stream, staged_crashes
 from roadmart.streaming.request_feed import run_request_stream
 
 
@@ -87,11 +87,11 @@ def test_crash_stream_equals_batch(spark, sf0001, loaded, scratch_dir):
     mapping = read_raw(spark, sf0001, "vehicle_mapping")
     args = (staging.prepare_requests(requests), staging.vehicle_mapping_latest(mapping), dims.dim_borough(spark))
     run_crash_stream(spark, feed, store, *args)
-    staged = store.read("staging_crashes").select(*staging.CRASH_STAGING_COLUMNS)
+    staged = staged_crashes(store).select(*staging.CRASH_STAGING_COLUMNS)
     assert same_rows(staged, loaded.read("staging_crashes").select(*staging.CRASH_STAGING_COLUMNS))
     assert same_rows(store.read("crash_borough_month"), jobs.crash_borough_month(spark, sf0001))
     run_crash_stream(spark, feed, store, *args)
-    assert same_rows(store.read("staging_crashes").select(*staging.CRASH_STAGING_COLUMNS), staged)
+    assert same_rows(staged_crashes(store).select(*staging.CRASH_STAGING_COLUMNS), staged)
 
 
 def test_request_history_laws(spark, sf0001, loaded, scratch_dir):
