@@ -88,15 +88,20 @@ def key_problems(table_name: str, df: DataFrame, key_cols: Sequence[str]) -> Dat
 
 def orphan_references(table_name: str, df: DataFrame, fk_cols: Sequence[str], parent: DataFrame,
                       parent_cols: Sequence[str]) -> DataFrame:
-    """Rows whose non-null foreign key has no parent row."""
+    """Rows whose non-null foreign key has no parent row.
+
+    Rows are counted per distinct key value first (a partial aggregation), so
+    only the distinct values, not the fact rows, meet the parent in the join.
+    """
     label = ",".join(fk_cols)
     nn = None
     for c in fk_cols:
         term = F.col(c).isNotNull()
         nn = term if nn is None else nn & term
     p = parent.select(*[F.col(pc).alias(fc) for pc, fc in zip(parent_cols, fk_cols)]).distinct()
-    orphans = df.where(nn).select(*fk_cols).join(p, list(fk_cols), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("offending_rows")).select(
+    per_value = df.where(nn).groupBy(*fk_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = per_value.join(p, list(fk_cols), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("offending_rows")).select(
         F.lit(table_name).alias("table_name"), F.lit(label).alias("column_name"),
         F.lit("orphan_reference").alias("problem"), "offending_rows")
 

@@ -108,3 +108,14 @@ def test_direction_history_and_street_members(spark):
     assert members[("X", "B", "1")].traffic_direction_current == "C"
     assert members[("W", "", "")].streetid == "STREETID_W__"
     assert members[("V", "B", "2")].traffic_direction_previous == ""
+
+
+def test_key_audit_finds_planted_problems(spark):
+    from roadmart.operators import quality
+    parent = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k long, name string")
+    child = spark.createDataFrame([("a",), ("a",), ("x",), ("x",), (None,)], "name string")
+    problems = quality.combine_problems(spark, [
+        quality.key_problems("parent", parent, ["k"]),
+        quality.orphan_references("child", child, ["name"], parent, ["name"])])
+    got = {(r.table_name, r.problem): r.offending_rows for r in problems.collect()}
+    assert got == {("parent", "null_key"): 1, ("parent", "duplicate_key"): 2, ("child", "orphan_reference"): 2}
