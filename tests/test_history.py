@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from roadmart.operators.history import scd2_initial, scd2_merge, scd3_merge
 from roadmart.operators.keys import assign_keys, keys_for_new_members

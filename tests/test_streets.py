@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadmart.functions import rules, streets
 from roadmart.plans import jobs
