@@ -71,19 +71,46 @@ _PROBLEM_SCHEMA = "table_name string, column_name string, problem string, offend
 
 
 def key_problems(table_name: str, df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Duplicate and null key rows of one table's key."""
+    """Rows with a null key part, and rows sharing a (non-null) key, in one
+    aggregation per key."""
     label = ",".join(key_cols)
     null_any = None
     for k in key_cols:
         term = F.col(k).isNull()
         null_any = term if null_any is None else null_any | term
-    nulls = df.agg(F.count_if(null_any).cast("long").alias("n"))
-    dups = (df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_c"))
-              .agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("long").alias("n")))
-    return (nulls.select(F.lit(table_name).alias("table_name"), F.lit(label).alias("column_name"),
-                         F.lit("null_key").alias("problem"), F.col("n").alias("offending_rows"))
-            .unionByName(dups.select(F.lit(table_name).alias("table_name"), F.lit(label).alias("column_name"),
-                                     F.lit("duplicate_key").alias("problem"), F.col("n").alias("offending_rows"))))
+    per_key = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_c"))
+    sums = per_key.agg(
+        F.coalesce(F.sum(F.when(null_any, F.col("_c"))), F.lit(0)).cast("long").alias("null_key"),
+        F.coalesce(F.sum(F.when(~null_any & (F.col("_c") > 1), F.col("_c"))), F.lit(0)).cast("long")
+         .alias("duplicate_key"))
+    return sums.select(F.lit(table_name).alias("table_name"), F.lit(label).alias("column_name"),
+                       F.explode(F.array(
+                           F.struct(F.lit("null_key").alias("problem"), F.col("null_key").alias("offending_rows")),
+                           F.struct(F.lit("duplicate_key").alias("problem"),
+                                    F.col("duplicate_key").alias("offending_rows")))).alias("_p")).select(
+        "table_name", "column_name", "_p.problem", "_p.offending_rows")
+
+
+def orphan_references_many(table_name: str, df: DataFrame,
+                           references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Orphan counts for several single-column foreign keys of one table.
+
+    The table is scanned once: its foreign-key values are unpivoted to
+    (column, value) pairs and counted per distinct pair, then anti-joined
+    with the parents' (column, value) pairs.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c, _, _ in references])).alias("_fk")
+    per_value = (df.select(pairs).select("_fk.*").where(F.col("value").isNotNull())
+                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_rows")))
+    parents = None
+    for c, parent, pc in references:
+        part = parent.select(F.lit(c).alias("column_name"), F.col(pc).cast("string").alias("value"))
+        parents = part if parents is None else parents.unionByName(part)
+    orphans = per_value.join(parents.distinct(), ["column_name", "value"], "left_anti")
+    return (orphans.groupBy("column_name").agg(F.sum("_rows").cast("long").alias("offending_rows"))
+                   .select(F.lit(table_name).alias("table_name"), "column_name",
+                           F.lit("orphan_reference").alias("problem"), "offending_rows"))
 
 
 def orphan_references(table_name: str, df: DataFrame, fk_cols: Sequence[str], parent: DataFrame,

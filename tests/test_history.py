@@ -118,3 +118,13 @@ def test_key_audit_finds_planted_problems(spark):
         quality.orphan_references("child", child, ["name"], parent, ["name"])])
     got = {(r.table_name, r.problem): r.offending_rows for r in problems.collect()}
     assert got == {("parent", "null_key"): 1, ("parent", "duplicate_key"): 2, ("child", "orphan_reference"): 2}
+
+
+def test_orphans_of_several_columns_in_one_pass(spark):
+    from roadmart.operators import quality
+    dim = spark.createDataFrame([("a",), ("b",)], "name string")
+    other = spark.createDataFrame([("x",)], "code string")
+    fact = spark.createDataFrame([("a", "x"), ("z", "x"), ("z", "y"), (None, None)], "n string, c string")
+    got = {r.column_name: r.offending_rows for r in quality.orphan_references_many(
+        "fact", fact, [("n", dim, "name"), ("c", other, "code")]).collect()}
+    assert got == {"n": 2, "c": 1}
