@@ -1,58 +1,50 @@
-"""Connected components of an undirected graph held as DataFrames.
-
-Min-label propagation: every node starts with its own label, and each round
-a node takes the smallest label among itself and its neighbours.  Rounds run
-until no label changes, however long the chains are.  Each round is two
-joins and one aggregation partitioned by node; the labels are checkpointed
-to the reliable checkpoint folder every round, so lineage stays short and a
-lost executor only repeats the current round.
+"""Connected components of an undirected graph held as a table of links.
+
+Every round moves each node's links to the smallest node around it, first
+those to larger neighbours, then those to smaller ones ("large star, small
+star").  Chains halve with each round, so the number of rounds grows with the
+logarithm of the longest chain.  The result is a star around the smallest node
+of every component.  Each round is written to the shared folder, so a lost
+executor only repeats the current one, and no link is ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.session import ensure_checkpoint_dir
+from roadmart.session import stored
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Tie every node's larger neighbours to the smallest node around it."""
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("_least"))
+    return (both.join(least, "a").where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("_least"))
+    moved = links.join(least, "a").where(F.col("b") != F.col("_least")).select(F.col("b").alias("a"), "_least")
+    return moved.union(least.select("a", "_least")).distinct().withColumnRenamed("_least", "b")
 
 
-def connected_components(edges: DataFrame, node_cols: Sequence[str], label_col: str,
-                         src_prefix: str = "src_", dst_prefix: str = "dst_",
-                         max_rounds: int | None = None) -> DataFrame:
-    """Label every node touched by ``edges`` with the smallest ``label_col``
-    value in its component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """Name the component of every node in ``links`` (columns ``a`` and ``b``).
 
-    ``edges`` has columns ``src_<c>`` and ``dst_<c>`` for each node column
-    ``c``; the label of a node is its ``label_col`` column (one of the node
-    columns).  Returns ``(*node_cols, component)``.
+    Nodes are of any type that Spark can order.  Links to nulls and from a
+    node to itself are ignored.  Returns one row per linked node: ``node`` and
+    ``component``, the smallest node of its component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    cols = list(node_cols)
-    edges = edges.checkpoint()
-    src = [F.col(f"{src_prefix}{c}").alias(c) for c in cols]
-    dst = [F.col(f"{dst_prefix}{c}").alias(c) for c in cols]
-    both = (edges.select(*[F.col(f"{src_prefix}{c}").alias(f"a_{c}") for c in cols],
-                         *[F.col(f"{dst_prefix}{c}").alias(f"b_{c}") for c in cols])
-            .unionByName(edges.select(*[F.col(f"{dst_prefix}{c}").alias(f"a_{c}") for c in cols],
-                                      *[F.col(f"{src_prefix}{c}").alias(f"b_{c}") for c in cols]))
-            .distinct()
-            .persist())
-    nodes = edges.select(*src).unionByName(edges.select(*dst)).distinct()
-    labels = nodes.withColumn("component", F.col(label_col)).checkpoint()
-    rounds = 0
+    links = stored(links.select("a", "b").where(F.col("a") != F.col("b")))
+    state = None
     while True:
-        msgs = (both.join(labels.select(*[F.col(c).alias(f"a_{c}") for c in cols], "component"),
-                          [f"a_{c}" for c in cols])
-                    .select(*[F.col(f"b_{c}").alias(c) for c in cols], "component"))
-        new = (labels.unionByName(msgs).groupBy(*cols).agg(F.min("component").alias("component"))
-                     .checkpoint())
-        changed = (new.join(labels.select(*cols, F.col("component").alias("_old")), cols)
-                      .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = new
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            both.unpersist()
-            return labels
+        links = stored(_small_star(_large_star(links)))
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return ends.union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

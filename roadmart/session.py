@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session running these jobs should carry.  Adaptive execution
 # coalesces small shuffles, splits skewed join partitions (one street holds
@@ -28,18 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     State that must survive lost executors (warehouse snapshots, streaming
-    progress, iteration checkpoints) lives there.  A cluster session must
-    name one; only a single-machine (``local``) session without one gets a
-    fresh folder of its own, since there the machine is the whole cluster.
+    progress, tables between the steps of an iteration) lives there.  A
+    cluster session must name one; only a single-machine (``local``) session
+    without one gets a fresh folder of its own, since there the machine is
+    the whole cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="roadmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadmart-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -47,3 +48,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept as a table in the shared folder.
+
+    Later steps read the files: nothing is computed again when an executor is
+    lost, and Spark knows the table's true size when it plans a join.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
