@@ -9,8 +9,8 @@ at least one whole paragraph.
 Each paragraph gets a few MinHash bands.  Only paragraphs that share a band with
 another one are looked at again and compared exactly: two count as the same if
 at least 0.8 of their shingles are common.  In texts of equal length that
-leaves room for two shingles at the ends, so both then contain the same run of
-18, and grouping by these runs finds all such pairs without listing them.
+leaves room for one shingle at an end, so both then contain the same run of 11,
+and grouping by these runs finds all such pairs without listing them.
 Linked paragraphs form components, of which the first occurrence stays.
 """
 
@@ -28,16 +28,17 @@ from roadmart.llm.text_features import BETWEEN_SPACES, blocks, mix, tokens
 from roadmart.operators.graph import component_labels
 from roadmart.session import stored
 
-PARAGRAPH_WORDS = 24
-ANCHOR_RUN = 28
-#: Two paragraphs with 0.8 of their shingles in common share one of two bands of
-#: one row each with a chance of 0.97, equal ones always.
-BANDS = 2
+PARAGRAPH_WORDS = 16
+ANCHOR_RUN = 36
+#: Bands of two rows each: two paragraphs that share 11 of 12 shingles have one in
+#: common with a chance of 0.98, equal ones always.  Single rows would find a few
+#: more, but in a large corpus almost every paragraph shares some shingle with another.
+BANDS = 3
 
 _SIZE = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 #: Shingles that a pair must share: i / (2 * size - i) >= 0.8.
 _COMMON = int(np.ceil(1.6 * _SIZE / 1.8))
-_MULTIPLIERS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+_MULTIPLIERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
@@ -55,7 +56,8 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
 def bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The MinHash bands of the paragraphs at ``starts``, one row each."""
     own = shingles[starts[:, None] + np.arange(_SIZE)]
-    return np.stack([mix((own * m).min(1) + np.uint64(i)) for i, m in enumerate(_MULTIPLIERS)], 1)
+    least = [(own * m).min(1) for m in _MULTIPLIERS]
+    return np.stack([mix(least[2 * i] * np.uint64(3) + mix(least[2 * i + 1])) for i in range(BANDS)], 1)
 
 
 def common_runs(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -121,8 +123,8 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     copies and near copies), ``copies`` (how many there are) and ``kept``: true for the
     first occurrence by ``doc_id`` and place, which stays when the others are
     removed.  Texts shorter than a paragraph, null and empty ones have none.
-    Rows without an id can't be named and are left out; rows that repeat an id
-    and a text count as one.
+    Rows without an id can't be named and are left out; rows that share an id
+    count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     banded = stored(docs.mapInArrow(_banded, "doc_id long, first_word int, bands array<long>"))
@@ -131,8 +133,9 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     colliding = (keyed.join(shared, "band", "left_semi").groupBy("doc_id")
                  .agg(F.collect_set("first_word").alias("starts")))
     found = stored(docs.join(colliding, "doc_id").select("doc_id", "text", "starts")
-                   .mapInArrow(_compared, "doc_id long, first_word int, runs array<long>").distinct())
-    contents = found.select(F.col("runs")[0].alias("content"), F.explode(F.slice("runs", 2, _SIZE)).alias("run")).distinct()
+                   .mapInArrow(_compared, "doc_id long, first_word int, runs array<long>"))
+    contents = (found.select(F.col("runs")[0].alias("content"), "runs").dropDuplicates(["content"])
+                .select("content", F.explode(F.slice("runs", 2, _SIZE)).alias("run")))
     near = contents.groupBy("run").agg(F.min("content").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     labels = component_labels(contents.join(near, "run").select(F.col("content").alias("a"), "b").distinct())
     placed = (found.select("doc_id", "first_word", F.col("runs")[0].alias("node")).join(labels, "node", "left")

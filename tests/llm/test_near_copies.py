@@ -139,9 +139,10 @@ def test_shared_passages_are_found_anywhere_in_a_text(spark):
 
 def test_paragraphs_that_differ_at_an_end_are_linked(spark):
     rng = random.Random(6)
-    shingles = np.array([rng.getrandbits(64) for _ in range(22)], np.uint64)
+    shingles = np.array([rng.getrandbits(64) for _ in range(14)], np.uint64)
     runs = paragraph_dedup.common_runs(shingles, np.array([0, 1, 2]))
-    assert set(runs[0][1:]) & set(runs[2][1:]) and runs[0][0] != runs[2][0]
+    assert set(runs[0][1:]) & set(runs[1][1:]) and runs[0][0] != runs[1][0]
+    assert not set(runs[0][1:]) & set(runs[2][1:])
 
 
 def test_passages_of_odd_rows(odd_documents, no_documents):
