@@ -129,7 +129,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     banded = stored(docs.mapInArrow(_banded, "doc_id long, first_word int, bands array<long>"))
     keyed = banded.select("doc_id", "first_word", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = stored(keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band"))
     colliding = (keyed.join(shared, "band", "left_semi").groupBy("doc_id")
                  .agg(F.collect_set("first_word").alias("starts")))
     found = stored(docs.join(colliding, "doc_id").select("doc_id", "text", "starts")
