@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 _US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
 # month/day/year with 12-hour time, seconds and AM/PM
-_US_12H = rf"^{_US_DATE} ([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}}) ([AaPp][Mm])$"
+_US_12H = rf"^{_US_DATE} ([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}}) ([AaPp][Mm])\z"
 # month/day/year with 24-hour hour:minute
-_US_24H = rf"^{_US_DATE} ([0-9]{{1,2}}):([0-9]{{2}})$"
+_US_24H = rf"^{_US_DATE} ([0-9]{{1,2}}):([0-9]{{2}})\z"
 # month/day/year alone (midnight)
-_US_DAY = rf"^{_US_DATE}$"
+_US_DAY = rf"^{_US_DATE}\z"
 # ISO year-month-day, optionally with a time
 _ISO = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-        r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?)?$")
+        r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?)?\z")
 # Crash dates: month/day/year, or ISO with a midnight time
-_CRASH_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00(?:\.0+)?$"
-_CRASH_TIME = r"^([0-9]{1,2}):([0-9]{2})$"
+_CRASH_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00(?:\.0+)?\z"
+_CRASH_TIME = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -38,7 +38,8 @@ def _part(c: Column, pattern: str, group: int) -> Column:
 
 
 def _ts(y, mo, d, h, mi, s) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    """The timestamp of these parts; null if there is none (year 0 and second 60 included)."""
+    return F.when((y > 0) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def default_buckets(df: DataFrame) -> int:
-    """Bucket count for key assignment: the session's shuffle partition
-    count, which a cluster sizes to its data."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+#: Number of buckets.  It is part of what decides a member's key, so it doesn't
+#: follow any session setting; a bucket of a billion members has 250,000 rows.
+BUCKETS = 4096
 
 
 def max_key(df: DataFrame | None, key_col: str) -> int:
@@ -29,13 +28,12 @@ def max_key(df: DataFrame | None, key_col: str) -> int:
 
 
 def assign_keys(members: DataFrame, natural_key: Sequence[str], key_col: str,
-                start: int = 0, buckets: int | None = None) -> DataFrame:
+                start: int = 0, buckets: int = BUCKETS) -> DataFrame:
     """Add ``key_col`` = ``start`` + 1 .. ``start`` + n to ``members``.
 
     ``members`` must be unique on ``natural_key``.  Keys are dense and their
     assignment does not depend on partitioning.
     """
-    buckets = buckets or default_buckets(members)
     keyed = members.withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in natural_key]), F.lit(buckets)).cast("int"))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -49,7 +47,7 @@ def assign_keys(members: DataFrame, natural_key: Sequence[str], key_col: str,
 
 
 def keys_for_new_members(stored: DataFrame | None, incoming: DataFrame, natural_key: Sequence[str],
-                         key_col: str, buckets: int | None = None) -> DataFrame:
+                         key_col: str, buckets: int = BUCKETS) -> DataFrame:
     """Stored members with their keys, plus incoming members not stored yet
     with fresh keys above every stored key (natural keys match null-safely)."""
     cols = [*natural_key]

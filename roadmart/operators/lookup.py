@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that may be shipped to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Rows that cannot match a lookup (null point, value already known) are
-# spread over this many salt values instead of sharing one join key, so a
-# crowd of them never lands in a single task.
-NON_MATCHING_SALTS = 1024
 
+def match_key(columns: Sequence[str], spread: Column | None = None, spread_by: str = "line_no") -> Column:
+    """One text key of all ``columns``, with null equal to null.
 
-def _salt(non_matching: Column, spread_by: Column) -> Column:
-    return F.when(non_matching, F.pmod(F.xxhash64(spread_by), F.lit(NON_MATCHING_SALTS)) + 1).otherwise(F.lit(0))
+    Rows for which ``spread`` holds don't need a match.  They get a key of
+    their own that equals no other, so a crowd of them is dealt over all tasks
+    instead of meeting in the one that holds their street or point.
+    """
+    parts = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in columns]
+    key = F.concat_ws("\u0001", *parts)
+    if spread is None:
+        return key
+    return F.when(spread, F.concat(F.lit("#"), F.col(spread_by).cast("string"))).otherwise(key)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -64,16 +69,12 @@ def fill_from_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], valu
                      spread_by: str = "line_no") -> DataFrame:
     """Fill null ``value_col`` values from ``lookup``; known values stay.
 
-    Rows that already hold a value do not need the lookup; they carry a salt
-    that matches nothing, so rows of a crowded key spread over many tasks.
+    Rows that already hold a value take no part in the match.
     """
-    lk = lookup.select(*[F.col(k).alias(f"_lk_{k}") for k in keys], F.col(value_col).alias("_looked_up"),
-                       F.lit(0).alias("_lk_salt"))
-    d = df.withColumn("_salt", _salt(F.col(value_col).isNotNull(), F.col(spread_by)))
-    cond = null_safe_condition(d, lk, keys, [f"_lk_{k}" for k in keys]) & (d["_salt"] == lk["_lk_salt"])
-    out = d.join(lk, cond, "left")
-    return (out.withColumn(value_col, F.coalesce(F.col(value_col), F.col("_looked_up")))
-               .select(*df.columns))
+    found = lookup.select(match_key(keys).alias("_lk_key"), F.col(value_col).alias("_looked_up"))
+    known = F.col(value_col).isNotNull()
+    joined = df.withColumn("_key", match_key(keys, known, spread_by)).join(found, F.col("_key") == F.col("_lk_key"), "left")
+    return joined.withColumn(value_col, F.coalesce(F.col(value_col), F.col("_looked_up"))).select(*df.columns)
 
 
 def latest_first_appearance(points: DataFrame, point_cols: Sequence[str], value_col: str,
@@ -88,22 +89,19 @@ def override_by_match(df: DataFrame, matches: DataFrame, df_point: Sequence[str]
                       match_point: Sequence[str], value_col: str, spread_by: str = "line_no") -> DataFrame:
     """Replace ``value_col`` where ``df_point`` equals a point of ``matches``
     exactly (null never matches); rows without a match keep their value.
-    Rows without a point carry a salt that matches nothing, so they spread
-    over many tasks instead of sharing the null key.
+    Rows without a point take no part in the match.
 
     ``matches`` must hold one row per point (see :func:`latest_first_appearance`).
     """
-    m = matches.select(*[F.col(s).alias(f"_m_{i}") for i, s in enumerate(match_point)],
-                       F.col(value_col).alias("_m_value"), F.lit(0).alias("_m_salt"))
-    no_point = None
-    for c in df_point:
-        term = F.col(c).isNull()
-        no_point = term if no_point is None else no_point | term
-    d = df.withColumn("_salt", _salt(no_point, F.col(spread_by)))
-    cond = d["_salt"] == m["_m_salt"]
-    for i, c in enumerate(df_point):
-        cond = cond & (d[c] == m[f"_m_{i}"])
-    joined = d.join(m, cond, "left")
-    return (joined.withColumn(value_col, F.when(F.col("_m_0").isNotNull(), F.col("_m_value"))
-                                           .otherwise(F.col(value_col)))
-                  .select(*df.columns))
+    # Adding 0.0 makes -0.0 and 0.0 one text, as they are one number.
+    own, theirs = ([F.col(c) + F.lit(0.0) for c in cols] for cols in (df_point, match_point))
+    m = matches.select(*[c.alias(f"_p{i}") for i, c in enumerate(theirs)], F.col(value_col).alias("_m_value"))
+    points = [f"_p{i}" for i in range(len(own))]
+    m = m.select(match_key(points).alias("_m_key"), "_m_value")
+    d = df.withColumns(dict(zip(points, own)))
+    no_point = F.lit(False)
+    for c in points:
+        no_point = no_point | F.col(c).isNull()
+    joined = d.withColumn("_key", match_key(points, no_point, spread_by)).join(m, F.col("_key") == F.col("_m_key"), "left")
+    return (joined.withColumn(value_col, F.when(F.col("_m_key").isNotNull(), F.col("_m_value"))
+                              .otherwise(F.col(value_col))).select(*df.columns))

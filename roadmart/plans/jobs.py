@@ -3,7 +3,7 @@
 ``source_dir`` holds the raw extracts as Parquet tables (``collisions``,
 ``reducer_requests``, ``request_deltas``, ``vehicle_mapping``).  Jobs that
 read the stored warehouse resolve it through :func:`warehouse_store`: the
-full load is run once per input folder and code version into a snapshot
+full load is run once per state of the input files and code version into a snapshot
 store under ``spark.checkpoint.dir`` and reused by later jobs, as reports in a
 warehouse read published tables.
 """
@@ -23,6 +23,7 @@ from roadmart.operators.dedup import dedup_records
 from roadmart.operators.keys import assign_keys
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts, reports, staging, warehouse
+from roadmart.plans.incremental import ZIP_GIVEN
 from roadmart.session import checkpoint_root
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore
@@ -46,9 +47,19 @@ def _code_version() -> str:
 _CODE_VERSION = _code_version()
 
 
-def store_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> str:
-    tag = hashlib.sha1(f"{os.path.abspath(source_dir)}|{_CODE_VERSION}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/roadmart/{purpose}-{tag}"
+WAREHOUSE_INPUTS = ("collisions", "reducer_requests", "vehicle_mapping")
+
+
+def input_state(spark: SparkSession, source_dir: str, tables=WAREHOUSE_INPUTS) -> str:
+    """Changes whenever a file of these tables is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load([f"{source_dir}/{t}.parquet" for t in tables]).select(
+        "path", "length", "modificationTime")
+    return "|".join(map(str, files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+
+
+def store_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse", tables=WAREHOUSE_INPUTS) -> str:
+    state = f"{os.path.abspath(source_dir)}|{input_state(spark, source_dir, tables)}|{_CODE_VERSION}"
+    return f"{checkpoint_root(spark)}/roadmart/{purpose}-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
 
 
 def warehouse_store(spark: SparkSession, source_dir: str) -> SnapshotStore:
@@ -330,7 +341,8 @@ def surrogate_keys(spark, source_dir):
 def request_history_load(spark, source_dir):
     """The request history after the initial extract and every later one."""
     wh = warehouse_store(spark, source_dir)
-    hist = SnapshotStore(spark, store_root(spark, source_dir, "request-history"))
+    hist = SnapshotStore(spark, store_root(spark, source_dir, "request-history",
+                                             (*WAREHOUSE_INPUTS, "request_deltas")))
     return warehouse.request_history_load(spark, hist, wh.read("staging_crashes"), wh.read("staging_requests"),
                                           _raw(spark, source_dir, "request_deltas"))
 
@@ -459,6 +471,16 @@ def vehicle_type_comparison(spark, source_dir):
     return reports.vehicle_type_comparison(_stored(spark, source_dir, "crash_fact"))
 
 
+def crash_trend_by_vehicle_month(spark, source_dir):
+    """Crashes and injuries per vehicle type and month."""
+    return reports.crash_trend_by_vehicle_month(*_fact_and_months(spark, source_dir, "crash_fact"))
+
+
+def request_zip_conflicts(spark, source_dir):
+    """Streets whose crashes carry several ZIPs, with the crashes per ZIP."""
+    return reports.zip_conflicts(_stored(spark, source_dir, "staging_crashes"), ZIP_GIVEN)
+
+
 def borough_collision_ranking(spark, source_dir):
     """Boroughs ranked by crashes each year."""
     s = warehouse_store(spark, source_dir)

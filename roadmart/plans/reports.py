@@ -91,6 +91,27 @@ def vehicle_type_comparison(crash_fact: DataFrame) -> DataFrame:
              .orderBy(F.desc("crashes"), "vehicle_type"))
 
 
+def crash_trend_by_vehicle_month(crash_fact: DataFrame, monthyeardim: DataFrame) -> DataFrame:
+    """Crashes and people injured per vehicle type and month; a type counts once per crash."""
+    involved = _distinct_slots(crash_fact.select("month_year_id", *FACT_VEHICLES, "total_injured"), FACT_VEHICLES,
+                               "vehicle_type")
+    g = involved.groupBy("month_year_id", "vehicle_type").agg(
+        F.count(F.lit(1)).cast("long").alias("crashes"), F.sum("total_injured").cast("long").alias("injured"))
+    return (with_month_year(g, monthyeardim).select("vehicle_type", "year", "month", "crashes", "injured")
+            .orderBy("vehicle_type", "year", _month_num()))
+
+
+def zip_conflicts(crashes: DataFrame, zip_col: str) -> DataFrame:
+    """Per street and borough with several ZIPs: the crashes of each, and which was seen first."""
+    place = ["street", "borough"]
+    counts = crashes.where(F.col(zip_col).isNotNull()).groupBy(*place, F.col(zip_col).alias("zip_code")).agg(
+        F.count(F.lit(1)).cast("long").alias("crashes"), F.min("line_no").alias("_first"))
+    here = Window.partitionBy(*place)
+    return (counts.withColumns({"_zips": F.count(F.lit(1)).over(here), "_least": F.min("_first").over(here)})
+            .where("_zips > 1")
+            .select(*place, "zip_code", "crashes", (F.col("_first") == F.col("_least")).alias("first_seen")))
+
+
 def borough_collision_ranking(crash_borough_month: DataFrame, monthyeardim: DataFrame) -> DataFrame:
     g = (with_month_year(crash_borough_month, monthyeardim)
          .groupBy("borough", "year")

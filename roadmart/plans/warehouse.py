@@ -13,6 +13,7 @@ publishing after each extract and resuming after the last published one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from roadmart.plans.incremental import initial_crash_state
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore, Transaction
 
+log = logging.getLogger(__name__)
+
 INITIAL_AS_OF = dt.date(2024, 1, 1)
 
 REQUESTDIM_COLUMNS = ("requestdimid", "requestid", "projectcode", "segmentid", "projectstatus",
@@ -177,28 +180,38 @@ def reconciliation(store: SnapshotStore) -> DataFrame:
 
 
 # -- request history over later extracts -------------------------------------
-def extract_dates(deltas: DataFrame) -> list[dt.date]:
-    """The distinct extract dates, in order (one row each, a small list)."""
-    return [r[0] for r in deltas.select("extract_date").distinct().orderBy("extract_date").collect()]
+def applied_extracts(store: SnapshotStore) -> dict[dt.date, int | None]:
+    """Extract dates in the stored history and the rows each had; null for the initial load."""
+    entries = (entry.partition("=") for entry in (store.note("requestdim") or "").split(";") if entry)
+    return {dt.date.fromisoformat(day): int(rows) if rows else None for day, _, rows in entries}
 
 
-def apply_request_extracts(store: SnapshotStore, deltas_raw: DataFrame, staged_crashes: DataFrame,
-                           dates: list[dt.date] | None = None) -> DataFrame:
+def apply_request_extracts(store: SnapshotStore, deltas_raw: DataFrame, staged_crashes: DataFrame) -> DataFrame:
     """Apply each extract of ``deltas_raw`` in date order as a type 2 merge.
 
-    After each extract the new ``requestdim`` snapshot is published with the
-    extract date as its note; extracts at or before the published note are
-    skipped, so a stopped run resumes and a replay changes nothing.
+    After each extract the new ``requestdim`` snapshot is published, with the
+    dates and row counts of all applied extracts as its note.  An extract with
+    the same count is not applied again, so a stopped run resumes and a replay
+    changes nothing.  If more rows of the latest extract have arrived since, it
+    is merged again as a whole, onto the history as it was before it.  An older
+    extract that comes late can't be merged any more; it is logged as a warning.
     """
-    for d in dates if dates is not None else extract_dates(deltas_raw):
-        last = store.note("requestdim")
-        if last is not None and dt.date.fromisoformat(last) >= d:
+    sizes = {r.extract_date: r["count"] for r in deltas_raw.groupBy("extract_date").count().collect()}
+    for d in sorted(sizes):
+        applied = applied_extracts(store)
+        if applied.get(d, 0) == sizes[d]:
+            continue
+        if applied and d < max(applied) or d in applied and applied[d] is None:
+            log.warning("request extract of %s was not applied: the history already holds %s", d, max(applied))
             continue
+        base = "requestdim_before" if d in applied else "requestdim"
         extract = deltas_raw.where(F.col("extract_date") == F.lit(d)).drop("extract_date")
         staged = staging.stage_request_extract(extract, staged_crashes)
         tx = store.transaction()
-        tx.write("requestdim", merge_request_extract(store.read("requestdim"), staged, d))
-        tx.set_note("requestdim", d.isoformat())
+        tx.write("requestdim", merge_request_extract(store.read(base), staged, d))
+        tx.keep_current(base, "requestdim_before")
+        applied[d] = sizes[d]
+        tx.set_note("requestdim", ";".join(f"{day}={rows}" if rows else f"{day}" for day, rows in sorted(applied.items())))
         tx.commit()
     return store.read("requestdim")
 

@@ -150,6 +150,10 @@ class Transaction:
         current = self.pending.get(name) or self.store.tables().get(name)
         self.pending[name] = path if current is None else f"{current}{PART_SEPARATOR}{path}"
 
+    def keep_current(self, name: str, kept_as: str) -> None:
+        """Publish the stored snapshot of ``name`` under a second name too, without copying it."""
+        self.pending[kept_as] = self.store.tables()[name]
+
     def set_note(self, name: str, note: str) -> None:
         self.notes[name] = note
 

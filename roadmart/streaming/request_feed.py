@@ -1,11 +1,9 @@
 """Request history as later extracts arrive (Structured Streaming).
 
-Extract files land in a feed folder; each micro-batch may hold one or more
-whole extracts.  Every extract in the batch is staged on its own and applied
-as a type 2 merge in extract-date order, publishing a ``requestdim``
-snapshot after each one.  The published note records the last applied
-extract, so a replayed batch or an extract seen twice changes nothing and a
-restart resumes after the last published extract.
+An extract may arrive in several files and in any order.  So a micro-batch of
+new files only says that something has come: all extracts in the feed folder
+are then compared with those in the stored history, and whatever is new or has
+grown is merged as a whole, in the order of extract dates.
 """
 
 from __future__ import annotations
@@ -17,30 +15,23 @@ from roadmart.sources.raw import REQUEST_DELTAS_SCHEMA, nullify_tokens
 from roadmart.sources.store import SnapshotStore
 
 
-class RequestHistoryApplier:
-    def __init__(self, store: SnapshotStore, staged_crashes: DataFrame):
-        self.store = store
-        self.staged_crashes = staged_crashes
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.refresh()
-        extracts = nullify_tokens(batch).persist()
-        warehouse.apply_request_extracts(self.store, extracts, self.staged_crashes)
-        extracts.unpersist()
-
-
 def run_request_stream(spark: SparkSession, feed_dir: str, store: SnapshotStore, staged_crashes: DataFrame,
-                       staged_requests: DataFrame, files_per_batch: int = 1) -> DataFrame:
+                       staged_requests: DataFrame, files_per_batch: int = 1000) -> DataFrame:
     """Load the initial history if the store has none, then apply every
-    extract file now in ``feed_dir``; returns the published dimension."""
+    extract now in ``feed_dir``; returns the published dimension."""
     warehouse.request_history_load(spark, store, staged_crashes, staged_requests,
                                    spark.createDataFrame([], REQUEST_DELTAS_SCHEMA))
-    applier = RequestHistoryApplier(store, staged_crashes)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
+        arrived = nullify_tokens(spark.read.schema(REQUEST_DELTAS_SCHEMA).parquet(feed_dir))
+        warehouse.apply_request_extracts(store, arrived, staged_crashes)
+
     stream = (spark.readStream.schema(REQUEST_DELTAS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(feed_dir))
     query = (stream.writeStream
-             .foreachBatch(applier.apply)
+             .foreachBatch(apply)
              .option("checkpointLocation", f"{store.root}/_stream_checkpoint")
              .trigger(availableNow=True)
              .start())

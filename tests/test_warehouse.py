@@ -100,16 +100,43 @@ def test_request_history_laws(spark, sf0001, loaded, scratch_dir):
     assert history.select("requestid").distinct().count() == history.where("current_flag").count()
     deltas = spark.read.parquet(os.path.join(sf0001, "request_deltas.parquet"))
     feed = os.path.join(scratch_dir, "feed")
-    for (d,) in deltas.select("extract_date").distinct().orderBy("extract_date").collect():
-        deltas.where(F.col("extract_date") == d).coalesce(1).write.mode("append").parquet(feed)
+    # Every extract comes in three files, the newest first, mixed with the others.
+    for part in range(3):
+        for (d,) in deltas.select("extract_date").distinct().orderBy(F.desc("extract_date")).collect():
+            deltas.where((F.col("extract_date") == d) & (F.col("line_no") % 3 == part)).coalesce(1).write.mode(
+                "append").parquet(feed)
     store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
-    streamed = run_request_stream(spark, feed, store, loaded.read("staging_crashes"), loaded.read("staging_requests"))
+    streamed = run_request_stream(spark, feed, store, loaded.read("staging_crashes"), loaded.read("staging_requests"), 2)
     assert same_rows(streamed, history, ["requestdimid"])
     replayed = warehouse.apply_request_extracts(store, read_raw(spark, sf0001, "request_deltas"),
                                                 loaded.read("staging_crashes"))
     assert same_rows(replayed, streamed)
 
 
+def test_a_growing_extract_is_merged_as_a_whole_and_a_late_one_is_reported(spark, sf0001, loaded, scratch_dir, caplog):
+    deltas, crashes = read_raw(spark, sf0001, "request_deltas"), loaded.read("staging_crashes")
+    first, second, _ = sorted(r[0] for r in deltas.select("extract_date").distinct().collect())
+    stores = [SnapshotStore(spark, os.path.join(scratch_dir, name)) for name in ("parts", "whole")]
+    for store in stores:
+        warehouse.request_history_load(spark, store, crashes, loaded.read("staging_requests"), deltas.limit(0))
+    extract = deltas.where(F.col("extract_date") == second)
+    warehouse.apply_request_extracts(stores[0], extract.where("line_no % 2 = 0"), crashes)
+    parts = warehouse.apply_request_extracts(stores[0], extract, crashes)
+    assert same_rows(parts, warehouse.apply_request_extracts(stores[1], extract, crashes))
+    late = warehouse.apply_request_extracts(stores[0], deltas.where(F.col("extract_date") == first), crashes)
+    assert same_rows(late, parts) and str(first) in caplog.text
+
+
+def test_stored_results_are_named_after_their_input(spark, sf0001, scratch_dir):
+    for table in jobs.WAREHOUSE_INPUTS:
+        spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).limit(5).write.parquet(f"{scratch_dir}/{table}.parquet")
+    before = jobs.store_root(spark, scratch_dir)
+    assert jobs.store_root(spark, scratch_dir) == before
+    spark.read.parquet(os.path.join(sf0001, "collisions.parquet")).limit(1).write.mode("append").parquet(
+        f"{scratch_dir}/collisions.parquet")
+    assert jobs.store_root(spark, scratch_dir) != before
+
+
 JOBS_WITHOUT_STATE = ("crash_staging_load", "crash_fact_load", "top_factor_per_month", "crashes_by_month_factor",
                       "factors_for_vehicle", "street_summary_by_year", "request_location_agg", "approval_rollup",
                       "street_from_coordinates", "request_zip_lookup", "vehicle_recode", "key_integrity")
