@@ -140,9 +140,9 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     labels = component_labels(contents.join(near, "run").select(F.col("content").alias("a"), "b").distinct())
     placed = (found.select("doc_id", "first_word", F.col("runs")[0].alias("node")).join(labels, "node", "left")
               .select("doc_id", "first_word", F.coalesce("component", "node").alias("component")))
-    groups = placed.groupBy("component").agg(
+    groups = stored(placed.groupBy("component").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first_word")).alias("first"),
-        F.max("doc_id").alias("last_doc")).where(F.col("first.doc_id") != F.col("last_doc"))
+        F.max("doc_id").alias("last_doc")).where(F.col("first.doc_id") != F.col("last_doc")))
     return placed.join(groups, "component").select(
         "doc_id", "first_word", F.lit(PARAGRAPH_WORDS).alias("words"), "component", "copies",
         (F.struct("doc_id", "first_word") == F.col("first")).alias("kept"))
