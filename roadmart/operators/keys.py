@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Number of buckets.  It is part of what decides a member's key, so it doesn't
@@ -27,6 +27,26 @@ def max_key(df: DataFrame | None, key_col: str) -> int:
     return int(value) if value is not None else 0
 
 
+def running_start(rows: DataFrame, natural_key: Sequence[str], size: Column, out: str,
+                  buckets: int = BUCKETS) -> DataFrame:
+    """Add ``out``: the total ``size`` of all rows that come before a row.
+
+    ``rows`` must be unique on ``natural_key``; their order is fixed by it and
+    does not depend on partitioning.
+    """
+    keyed = rows.withColumns({
+        "_bucket": F.pmod(F.xxhash64(*[F.col(k) for k in natural_key]), F.lit(buckets)).cast("int"),
+        "_size": size.cast("long")})
+    totals = keyed.groupBy("_bucket").agg(F.sum("_size").alias("_total"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    earlier = (Window.partitionBy("_bucket").orderBy(*[F.col(k).asc_nulls_first() for k in natural_key])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    inside = keyed.withColumn("_inside", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    return (inside.join(F.broadcast(offsets), "_bucket").withColumn(out, F.col("_offset") + F.col("_inside"))
+            .drop("_bucket", "_size", "_inside", "_offset"))
+
+
 def assign_keys(members: DataFrame, natural_key: Sequence[str], key_col: str,
                 start: int = 0, buckets: int = BUCKETS) -> DataFrame:
     """Add ``key_col`` = ``start`` + 1 .. ``start`` + n to ``members``.
@@ -34,16 +54,8 @@ def assign_keys(members: DataFrame, natural_key: Sequence[str], key_col: str,
     ``members`` must be unique on ``natural_key``.  Keys are dense and their
     assignment does not depend on partitioning.
     """
-    keyed = members.withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in natural_key]), F.lit(buckets)).cast("int"))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    order = [F.col(k).asc_nulls_first() for k in natural_key]
-    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-                    .withColumn(key_col, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("long"))
-                    .drop("_bucket", "_offset", "_rn"))
+    numbered = running_start(members, natural_key, F.lit(1), key_col, buckets)
+    return numbered.withColumn(key_col, F.col(key_col) + F.lit(start + 1).cast("long"))
 
 
 def keys_for_new_members(stored: DataFrame | None, incoming: DataFrame, natural_key: Sequence[str],

@@ -10,12 +10,13 @@ location, where adaptive execution splits the hot location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions import categories, datetimes
-from roadmart.operators.keys import assign_keys
+from roadmart.operators.keys import assign_keys, running_start
 from roadmart.plans.dimensions import FACTOR_SLOTS, VEHICLE_SLOTS
+from roadmart.session import stored
 
 CRASH_FACT_COLUMNS = (
     "crash_fact_id", "streetid", "date_dim_id", "time_dim_id", "month_year_id",
@@ -71,10 +72,9 @@ def crash_fact_rows(staged_crashes: DataFrame, streetdim: DataFrame, datedim: Da
     return c.select("line_no", *[x for x in CRASH_FACT_COLUMNS if x != "crash_fact_id"])
 
 
-def crash_fact(rows: DataFrame, start: int = 0) -> DataFrame:
-    """Crash fact rows with ``crash_fact_id`` keys; ``line_no`` kept for lineage."""
-    keyed = assign_keys(rows, ["line_no"], "crash_fact_id", start)
-    return keyed.select(*CRASH_FACT_COLUMNS, "line_no")
+def crash_fact(rows: DataFrame) -> DataFrame:
+    """Crash fact rows; the crash's feed position, unique already, is its key."""
+    return rows.withColumn("crash_fact_id", F.col("line_no")).select(*CRASH_FACT_COLUMNS, "line_no")
 
 
 REQUEST_FACT_COLUMNS = ("requestfactid", "requestid", "month_year_id", "borough", "total_approved",
@@ -135,71 +135,70 @@ def dated_crash_locations(staged_crashes: DataFrame) -> DataFrame:
         F.coalesce("zip_code", F.lit("")).alias("zipcode"))
 
 
-# Pairs one join task should produce at most; a location whose requests times
-# crashes exceed it is split into several salted sub-joins.
-PAIRS_PER_TASK = 200_000
-MAX_SALTS = 512
+#: Rows of either side that a block of a many-to-many join holds on average.
+BLOCK_ROWS = 500
 
 
-def salted_pairs(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str = "line_no",
-                 pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """Inner many-to-many join of ``left`` and ``right`` on ``keys`` that
-    splits crowded keys.
+def numbered_pairs(left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str,
+                   pair_id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Inner many-to-many join on ``keys`` with the pairs numbered 1 .. n in ``pair_id``.
 
-    Per key, the expected output (left rows times right rows) sets a salt
-    count s; right rows take salt ``hash(spread_by) mod s`` and left rows are
-    repeated once per salt, so each sub-join yields about ``pairs_per_task``
-    rows.  Only keys present on both sides are counted, and the per-key
-    counts are partial aggregations.
+    Both sides of a crowded key are dealt by their ids into groups of about
+    ``block_rows``, and every two groups form a block that is joined on its own,
+    so no task gets more than some blocks, however crowded the key.  Rows are
+    repeated once per group on the other side, which is little beside the
+    pairs they make.  Numbers follow from the blocks' sizes and the ids' order
+    in a block: the pairs are never sorted, and the numbers end where the pairs do.
     """
-    left_n = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ln"))
-    right_n = right.join(left_n.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_rn"))
-    salts = left_n.join(right_n, keys).select(
-        *keys, F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(
-            F.col("_ln") * F.col("_rn") / F.lit(pairs_per_task)))).cast("int").alias("_salts"))
-    l = left.join(salts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    r = right.join(salts, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_salts")).cast("int"))
-    return l.drop("_salts").join(r.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    def groups(count: str) -> Column:
+        return F.ceil(F.col(count) / F.lit(block_rows)).cast("int")
+
+    # Stored, so that Spark can split a crowded key when these are joined back.
+    shared = stored(left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ln"))
+                    .join(right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rn")), keys)
+                    .select(*keys, groups("_ln").alias("_rows"), groups("_rn").alias("_cols")))
+    dealt_left = left.join(shared, keys).withColumn("_row", F.pmod(F.xxhash64(left_id), F.col("_rows")))
+    dealt_right = right.join(shared, keys).withColumn("_col", F.pmod(F.xxhash64(right_id), F.col("_cols")))
+    block = [*keys, "_row", "_col"]
+    sizes = dealt_left.groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_height")).join(
+        dealt_right.groupBy(*keys, "_col").agg(F.count(F.lit(1)).alias("_width")), keys)
+    starts = stored(running_start(sizes, block, F.col("_height") * F.col("_width"), "_start")
+                    .select(*block, "_start", "_width"))
+
+    def place(own_id: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*block).orderBy(own_id)).cast("long")
+
+    l = (dealt_left.withColumn("_col", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cols") - F.lit(1).cast("long"))))
+         .drop("_rows", "_cols").join(starts, block).withColumn("_i", place(left_id) - 1))
+    r = (dealt_right.withColumn("_row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rows") - F.lit(1).cast("long"))))
+         .drop("_rows", "_cols").withColumn("_j", place(right_id)))
+    return (l.join(r, block).withColumn(pair_id, F.col("_start") + F.col("_i") * F.col("_width") + F.col("_j"))
+            .drop("_row", "_col", "_start", "_width", "_i", "_j"))
 
 
 def street_request_crash_fact(rla: DataFrame, staged_crashes: DataFrame) -> DataFrame:
-    """Every resolvable request paired with every dated crash at its location.
-
-    The pair key is derived, not numbered: request rank r (dense over the
-    resolved requests) and the crash's unique line_no give
-    ``r * (max line_no + 1) + line_no``, unique and stable without sorting
-    the pair table.  The fan-out per location is the product of its requests
-    and crashes; crowded locations are split into salted sub-joins.
-    """
-    crashes = dated_crash_locations(staged_crashes)
-    span = (crashes.agg(F.max("line_no")).first()[0] or 0) + 1
-    ranked = assign_keys(rla.select("requestid").distinct(), ["requestid"], "_request_rank")
-    n_requests = ranked.count()
-    if n_requests * span >= 2 ** 63:
-        raise OverflowError("pair keys would overflow 64 bits")
+    """Every resolvable request paired with every dated crash at its location."""
     # Every per-request and per-crash expression is computed before the join,
-    # so the pairing itself only concatenates prepared columns.
-    requests = rla.join(ranked, "requestid").select(
+    # so the pairing itself only puts prepared columns together.
+    requests = rla.select(
         "requestid", "street", "borough", "zipcode", "streetid",
         datetimes.date_dim_id("requestdate").alias("requestdate_dimid"),
         F.concat(F.lit("TIME"), F.regexp_replace("requesttime", ":", "")).alias("requesttime_dimid"),
-        "approved_speed_reducers", "denied_speed_reducers",
-        (F.col("_request_rank") * F.lit(span)).alias("_pair_base"))
-    crash_side = crashes.select(
+        "approved_speed_reducers", "denied_speed_reducers")
+    crashes = dated_crash_locations(staged_crashes).select(
         "street", "borough", "zipcode", "line_no",
         datetimes.date_dim_id(F.to_date("crash_datetime")).alias("crashdate_dimid"),
         datetimes.time_dim_id("crash_datetime").alias("crashtime_dimid"),
         F.col("collision_id").cast("string").alias("crash_id"))
-    pairs = salted_pairs(requests, crash_side, ["street", "borough", "zipcode"])
-    rows = pairs.withColumn("street_request_crash_fact_id", (F.col("_pair_base") + F.col("line_no")).cast("long"))
-    return rows.select(*PAIR_FACT_COLUMNS)
+    return numbered_pairs(requests, crashes, ["street", "borough", "zipcode"], "requestid", "line_no",
+                          "street_request_crash_fact_id").select(*PAIR_FACT_COLUMNS)
 
 
 CRASH_BOROUGH_MONTH_COLUMNS = ("borough", "month_year_id", "total_crashes", "total_injured", "total_killed",
                                "injury_rate_percentage", "killed_rate_percentage")
 
 
-def per_hundred(numerator: str, denominator: str) -> F.Column:
+def per_hundred(numerator: str, denominator: str) -> Column:
     """100 * numerator / denominator as a double; null for a zero denominator."""
     return F.when(F.col(denominator) != 0,
                   F.col(numerator).cast("double") * 100.0 / F.col(denominator).cast("double"))

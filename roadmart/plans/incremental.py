@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import dedup_records
-from roadmart.operators.keys import assign_keys, max_key
 from roadmart.operators.lookup import broadcast_if_small, fill_from_lookup, null_safe_condition
 from roadmart.plans import facts, staging
+from roadmart.session import stored
 from roadmart.sources.store import SnapshotStore, Transaction
 
 ZIP_GIVEN = "zip_given"
@@ -42,14 +42,14 @@ def with_record_hash(records: DataFrame) -> DataFrame:
     return records.withColumn(RECORD_HASH, F.xxhash64(*data_cols))
 
 
-def drop_known_records(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+def drop_known_records(new: DataFrame, known: DataFrame | None) -> DataFrame:
     """Rows of ``new`` (hashed) whose fields match no stored record, null
     equal to null."""
-    if stored is None:
+    if known is None:
         return new
     data_cols = [c for c in new.columns if c not in ("line_no", RECORD_HASH)]
     hashes = broadcast_if_small(new.select(RECORD_HASH).distinct())
-    candidates = stored.join(hashes, RECORD_HASH, "left_semi")
+    candidates = known.join(hashes, RECORD_HASH, "left_semi")
     r = candidates.select(*[F.col(c).alias(f"_r_{c}") for c in [RECORD_HASH, *data_cols]])
     cond = (new[RECORD_HASH] == r[f"_r_{RECORD_HASH}"]) & null_safe_condition(
         new, r, data_cols, [f"_r_{c}" for c in data_cols])
@@ -63,8 +63,8 @@ def first_seen_zips(rows: DataFrame) -> DataFrame:
                 .agg(F.min_by("zip_code", "line_no").alias("zip_code"), F.min("line_no").alias("line_no")))
 
 
-def merge_first_seen(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if stored is None else stored.unionByName(batch)
+def merge_first_seen(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+    both = batch if known is None else known.unionByName(batch)
     return both.groupBy(*staging.LOCATION_KEYS).agg(F.min_by("zip_code", "line_no").alias("zip_code"),
                                                     F.min("line_no").alias("line_no"))
 
@@ -77,16 +77,14 @@ def staged_with_given(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return filled.select(*staging.CRASH_STAGING_COLUMNS, ZIP_GIVEN)
 
 
-def initial_crash_state(tx: Transaction, collisions_raw: DataFrame, points: DataFrame,
-                        mapping_latest: DataFrame) -> DataFrame:
+def initial_crash_state(tx: Transaction, collisions_raw: DataFrame, points: DataFrame, mapping_latest: DataFrame,
+                        whole_word_directions: bool = False) -> DataFrame:
     """Write crash_records, zip_first_seen and staging_crashes from scratch."""
     records = tx.write("crash_records", with_record_hash(staging.crash_records(collisions_raw)))
     # Cleaning is the costly part; keep the rows for both the lookup and the fill.
-    rows = staging.clean_crashes(records.drop(RECORD_HASH), points, mapping_latest).persist()
+    rows = stored(staging.clean_crashes(records.drop(RECORD_HASH), points, mapping_latest, whole_word_directions))
     lookup = tx.write("zip_first_seen", first_seen_zips(rows))
-    staged = tx.write("staging_crashes", staged_with_given(rows, lookup))
-    rows.unpersist()
-    return staged
+    return tx.write("staging_crashes", staged_with_given(rows, lookup))
 
 
 def apply_crash_increment(tx: Transaction, new_raw: DataFrame, points: DataFrame,
@@ -130,9 +128,8 @@ def refresh_crash_fact(spark: SparkSession, store: SnapshotStore, new_raw: DataF
 
     Dimensions gain new members (stored keys kept).  Crash-fact rows are
     recomputed only for new crashes and for earlier crashes whose ZIP the new
-    rows supplied (requests, which borrow crash ZIPs, are restaged too);
-    revised rows keep their ``crash_fact_id`` and new rows get keys above
-    every stored one.  The other facts are rebuilt from the new
+    rows supplied or changed (requests, which borrow crash ZIPs, are restaged too);
+    a crash keeps its ``crash_fact_id``.  The other facts are rebuilt from the new
     staging, and everything is published as one snapshot.
     """
     from roadmart.plans import warehouse
@@ -150,21 +147,15 @@ def refresh_crash_fact(spark: SparkSession, store: SnapshotStore, new_raw: DataF
 
     sc = t["staging_crashes"]
     revised_zip = (sc.join(old_staged, "line_no", "inner")
-                     .where(F.col("_old_zip").isNull() & F.col("zip_code").isNotNull()))
+                     .where(~F.col("_old_zip").eqNullSafe(F.col("zip_code"))))
     changed_ids = (revised_zip.select("line_no")
                    .unionByName(new_rows.select("line_no"))
                    .distinct())
     changed_staged = sc.join(changed_ids, "line_no", "left_semi")
     rows = facts.crash_fact_rows(changed_staged, t["streetdim"], t["datedim"], t["timedim"],
                                  t["monthyeardim"], t["vehicletypedim"], t["contributingfactor_dim"])
-    old_fact = tx.read("crash_fact")
-    kept = old_fact.join(changed_ids, "line_no", "left_anti")
-    old_ids = old_fact.select("line_no", "crash_fact_id")
-    revised = rows.join(old_ids, "line_no", "inner")
-    fresh = assign_keys(rows.join(old_ids, "line_no", "left_anti"), ["line_no"], "crash_fact_id",
-                        max_key(old_fact, "crash_fact_id"))
-    cols = [*facts.CRASH_FACT_COLUMNS, "line_no"]
-    tx.write("crash_fact", kept.select(*cols).unionByName(revised.select(*cols)).unionByName(fresh.select(*cols)))
+    kept = tx.read("crash_fact").join(changed_ids, "line_no", "left_anti")
+    tx.write("crash_fact", kept.unionByName(facts.crash_fact(rows)))
 
     current = warehouse.current_requests(t["requestdim"])
     sr = t["staging_requests"]

@@ -22,7 +22,7 @@ from roadmart.operators import quality
 from roadmart.operators.dedup import dedup_records
 from roadmart.operators.keys import assign_keys
 from roadmart.plans import dimensions as dims
-from roadmart.plans import facts, reports, staging, warehouse
+from roadmart.plans import facts, reports, request_reports, staging, warehouse
 from roadmart.plans.incremental import ZIP_GIVEN
 from roadmart.session import checkpoint_root
 from roadmart.sources.raw import read_raw
@@ -481,6 +481,27 @@ def request_zip_conflicts(spark, source_dir):
     return reports.zip_conflicts(_stored(spark, source_dir, "staging_crashes"), ZIP_GIVEN)
 
 
+def location_crash_before_request(spark, source_dir):
+    """Crashes at each request's location in the year before and after it."""
+    s = warehouse_store(spark, source_dir)
+    return request_reports.crashes_around_requests(_rla(s), s.read("staging_crashes"))
+
+
+def request_backlog_by_month(spark, source_dir):
+    """Requests received, resolved and still open per borough and month."""
+    return request_reports.backlog_by_month(_stored(spark, source_dir, "staging_requests"))
+
+
+def corrected_street_load(spark, source_dir):
+    """Staged streets of both feeds in a warehouse loaded with corrected street names."""
+    store = SnapshotStore(spark, store_root(spark, source_dir, "corrected-streets"))
+    if not all(store.exists(t) for t in warehouse.WAREHOUSE_TABLES):
+        warehouse.full_load_from(spark, store, source_dir, corrected_streets=True)
+    crashes, requests = (store.read(t).select(F.lit(feed).alias("feed"), "line_no", "street", "borough", "zip_code")
+                         for feed, t in (("crash", "staging_crashes"), ("request", "staging_requests")))
+    return crashes.unionByName(requests)
+
+
 def borough_collision_ranking(spark, source_dir):
     """Boroughs ranked by crashes each year."""
     s = warehouse_store(spark, source_dir)

@@ -102,10 +102,11 @@ def first_request_per_segment(requests: DataFrame) -> DataFrame:
     return keep_first(requests, ["project_code", "segment_id"], "line_no")
 
 
-def prepare_requests(requests_raw: DataFrame) -> DataFrame:
+def prepare_requests(requests_raw: DataFrame, spelling: bool = False,
+                     whole_word_directions: bool = False) -> DataFrame:
     """Requests cleaned up to, but not including, the borrowed ZIP."""
     kept = streets.with_clean_street(first_request_per_segment(drop_admin_columns(requests_raw)),
-                                     "on_street", "street")
+                                     "on_street", "street", spelling, whole_word_directions)
     return kept.select(
         "line_no",
         categories.request_id("project_code", "segment_id").alias("request_id"),
@@ -134,9 +135,11 @@ def crash_records(collisions_raw: DataFrame) -> DataFrame:
     return dedup_records(collisions_raw, "line_no")
 
 
-def clean_crashes(records: DataFrame, points: DataFrame, mapping_latest: DataFrame) -> DataFrame:
+def clean_crashes(records: DataFrame, points: DataFrame, mapping_latest: DataFrame,
+                  whole_word_directions: bool = False) -> DataFrame:
     """Crash rows cleaned up to, but not including, ZIP imputation."""
-    df = streets.with_clean_street(records, "on_street_name", "street", spelling=True)
+    df = streets.with_clean_street(records, "on_street_name", "street", spelling=True,
+                                   whole_word_directions=whole_word_directions)
     df = df.withColumns({
         "borough": streets.normalize_borough("borough"),
         "crash_datetime": datetimes.crash_timestamp("crash_date", "crash_time"),

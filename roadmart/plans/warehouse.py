@@ -27,6 +27,7 @@ from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import staging
 from roadmart.plans.incremental import initial_crash_state
+from roadmart.sources.csv_extract import read_csv_extract
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore, Transaction
 
@@ -133,13 +134,18 @@ def build_facts(tx: Transaction, t: dict[str, DataFrame]) -> dict[str, DataFrame
 
 
 def full_load(spark: SparkSession, store: SnapshotStore, collisions_raw: DataFrame,
-              requests_raw: DataFrame, mapping_raw: DataFrame, as_of=INITIAL_AS_OF) -> LoadResult:
-    """Raw extracts to a published warehouse snapshot (see module docstring)."""
+              requests_raw: DataFrame, mapping_raw: DataFrame, as_of=INITIAL_AS_OF,
+              corrected_streets: bool = False) -> LoadResult:
+    """Raw extracts to a published warehouse snapshot (see module docstring).
+
+    With ``corrected_streets``, only a standalone compass letter is expanded, and
+    request streets get the spelling corrections that crash streets always get.
+    """
     tx = store.transaction()
     t: dict[str, DataFrame] = {}
-    prepared = staging.prepare_requests(requests_raw)
+    prepared = staging.prepare_requests(requests_raw, corrected_streets, corrected_streets)
     t["staging_crashes"] = initial_crash_state(tx, collisions_raw, staging.request_points(prepared),
-                                               staging.vehicle_mapping_latest(mapping_raw))
+                                               staging.vehicle_mapping_latest(mapping_raw), corrected_streets)
     t["staging_requests"] = tx.write(
         "staging_requests", staging.stage_requests(prepared, staging.zip_lookup(t["staging_crashes"])))
     t.update(load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
@@ -151,10 +157,19 @@ def full_load(spark: SparkSession, store: SnapshotStore, collisions_raw: DataFra
     return LoadResult(version, t)
 
 
-def full_load_from(spark: SparkSession, store: SnapshotStore, source_dir: str, as_of=INITIAL_AS_OF) -> LoadResult:
+def full_load_from(spark: SparkSession, store: SnapshotStore, source_dir: str, as_of=INITIAL_AS_OF,
+                   corrected_streets: bool = False) -> LoadResult:
     return full_load(spark, store, read_raw(spark, source_dir, "collisions"),
                      read_raw(spark, source_dir, "reducer_requests"),
-                     read_raw(spark, source_dir, "vehicle_mapping"), as_of)
+                     read_raw(spark, source_dir, "vehicle_mapping"), as_of, corrected_streets)
+
+
+def full_load_from_csv(spark: SparkSession, store: SnapshotStore, collisions: str, requests: str, mapping: str,
+                       as_of=INITIAL_AS_OF, corrected_streets: bool = False) -> LoadResult:
+    """The full load from headed CSV extracts; each path names a file or a folder of files."""
+    return full_load(spark, store, read_csv_extract(spark, collisions, "collisions"),
+                     read_csv_extract(spark, requests, "reducer_requests"),
+                     read_csv_extract(spark, mapping, "vehicle_mapping"), as_of, corrected_streets)
 
 
 def table_counts(spark: SparkSession, store: SnapshotStore) -> DataFrame:
