@@ -347,6 +347,17 @@ def request_history_load(spark, source_dir):
                                           _raw(spark, source_dir, "request_deltas"))
 
 
+def warehouse_request_refresh(spark, source_dir):
+    """The request fact after every later extract went through a warehouse of its own."""
+    store = SnapshotStore(spark, store_root(spark, source_dir, "refreshed", (*WAREHOUSE_INPUTS, "request_deltas")))
+    if not store.exists("requestfact"):
+        loaded, tx = warehouse_store(spark, source_dir), store.transaction()
+        for table in warehouse.WAREHOUSE_TABLES:
+            tx.write(table, loaded.read(table))
+        tx.commit()
+    return warehouse.refresh_requests(store, _raw(spark, source_dir, "request_deltas")).select(*facts.REQUEST_FACT_COLUMNS)
+
+
 def request_status_transitions(spark, source_dir):
     """Moves between outcome categories from one request version to the next."""
     from roadmart.plans.history_reports import status_transitions
@@ -476,6 +487,11 @@ def crash_trend_by_vehicle_month(spark, source_dir):
     return reports.crash_trend_by_vehicle_month(*_fact_and_months(spark, source_dir, "crash_fact"))
 
 
+def crash_dashboard_cube(spark, source_dir):
+    """Crashes and casualties by year, borough, vehicle type and factor, totals included."""
+    return reports.crash_cube(*_fact_and_months(spark, source_dir, "crash_fact"), _stored(spark, source_dir, "streetdim"))
+
+
 def request_zip_conflicts(spark, source_dir):
     """Streets whose crashes carry several ZIPs, with the crashes per ZIP."""
     return reports.zip_conflicts(_stored(spark, source_dir, "staging_crashes"), ZIP_GIVEN)
@@ -487,6 +503,12 @@ def location_crash_before_request(spark, source_dir):
     return request_reports.crashes_around_requests(_rla(s), s.read("staging_crashes"))
 
 
+def speed_reducer_effect(spark, source_dir, radius: float = 50.0):
+    """Crashes near each installed speed reducer in the year before and after it."""
+    s = warehouse_store(spark, source_dir)
+    return request_reports.speed_reducer_effect(s.read("staging_requests"), s.read("staging_crashes"), radius)
+
+
 def request_backlog_by_month(spark, source_dir):
     """Requests received, resolved and still open per borough and month."""
     return request_reports.backlog_by_month(_stored(spark, source_dir, "staging_requests"))

@@ -101,6 +101,37 @@ def crash_trend_by_vehicle_month(crash_fact: DataFrame, monthyeardim: DataFrame)
             .orderBy("vehicle_type", "year", _month_num()))
 
 
+def crash_cube(crash_fact: DataFrame, monthyeardim: DataFrame, streetdim: DataFrame) -> DataFrame:
+    """Crashes and casualties for every combination of year, borough, vehicle type and factor.
+
+    Null stands for all values.  Crashes that involve the same types and factors
+    are added up before they are spread over the combinations, and years and
+    boroughs, which a crash has one of, are only then rolled up.
+    """
+    def involved(slots: Sequence[str]) -> Column:
+        return F.array_sort(F.array_distinct(F.filter(F.array(*slots), lambda x: x.isNotNull())))
+
+    def or_all(values: str) -> Column:
+        return F.explode(F.concat(F.col(values), F.array(F.lit(None).cast("string"))))
+
+    figures = [F.sum(c).cast("long").alias(c) for c in ("crashes", "injured", "killed")]
+    alike = (crash_fact.groupBy("month_year_id", "streetid", involved(FACT_VEHICLES).alias("vehicles"),
+                                involved(FACT_FACTORS).alias("factors"))
+             .agg(F.count(F.lit(1)).alias("crashes"), F.sum("total_injured").alias("injured"),
+                  F.sum("total_killed").alias("killed")))
+    boroughs = streetdim.groupBy("streetid").agg(F.min("borough").alias("borough"))
+    placed = (with_month_year(alike, monthyeardim).join(boroughs, "streetid")
+              .groupBy("year", "borough", "vehicles", "factors").agg(*figures))
+    detail = (placed.withColumn("vehicle_type", or_all("vehicles")).withColumn("contributing_factor", or_all("factors"))
+              .groupBy("year", "borough", "vehicle_type", "contributing_factor").agg(*figures))
+    year, borough = F.col("year").cast("int"), F.col("borough")
+    any_year, any_borough = F.lit(None).cast("int"), F.lit(None).cast("string")
+    combinations = F.array(*[F.struct(y.alias("year"), b.alias("borough"))
+                             for y in (year, any_year) for b in (borough, any_borough)])
+    return (detail.withColumn("_at", F.explode(combinations))
+            .groupBy("_at.year", "_at.borough", "vehicle_type", "contributing_factor").agg(*figures))
+
+
 def zip_conflicts(crashes: DataFrame, zip_col: str) -> DataFrame:
     """Per street and borough with several ZIPs: the crashes of each, and which was seen first."""
     place = ["street", "borough"]

@@ -1,4 +1,4 @@
-"""Reports on speed-reducer requests: crashes around them, and the backlog."""
+"""Reports on speed-reducer requests: crashes around them, what installed ones changed, and the backlog."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roadmart.plans.facts import dated_crash_locations
 
+#: Metres in one degree of latitude.
+DEGREE = 111195.0
+
 
 def crashes_around_requests(located_requests: DataFrame, staged_crashes: DataFrame) -> DataFrame:
     """Distinct crashes at each request's location in the 12 months before and after its day.
@@ -61,3 +64,84 @@ def backlog_by_month(staged_requests: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("borough").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select("borough", F.year("start").alias("year"), F.month("start").alias("month"), "received",
                          "resolved", F.sum(F.col("received") - F.col("resolved")).over(so_far).alias("open_at_end"))
+
+
+def _on_earth(latitude: str, longitude: str) -> Column:
+    return (F.abs(latitude) <= 89) & (F.abs(longitude) <= 180)
+
+
+def _cells_along(size: float, radius: float) -> Column:
+    """Grid cells within ``radius`` metres of a segment, which is cut into pieces of a cell's length."""
+    ends = ("from_latitude", "to_latitude"), ("from_longitude", "to_longitude")
+    margin = radius * 1.001 / DEGREE
+    margins = F.lit(margin), margin / F.cos(F.radians("from_latitude"))
+    pieces = F.greatest(F.lit(1), *[F.ceil(F.abs(F.col(b) - F.col(a)) / size) for a, b in ends]).cast("int")
+
+    def cells(piece: Column, axis: int) -> Column:
+        a, b = map(F.col, ends[axis])
+        one, other = a + (b - a) * piece / pieces, a + (b - a) * (piece + 1) / pieces
+        return F.sequence(F.floor((F.least(one, other) - margins[axis]) / size),
+                          F.floor((F.greatest(one, other) + margins[axis]) / size))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.flatten(F.transform(
+        cells(i, 0), lambda row: F.transform(cells(i, 1), lambda column: _cell(row, column)))))))
+
+
+def _cell(row: Column, column: Column) -> Column:
+    return row * 100_000_000 + column
+
+
+def speed_reducer_effect(staged_requests: DataFrame, staged_crashes: DataFrame, radius: float = 50.0) -> DataFrame:
+    """Distinct crashes within ``radius`` metres of each installed speed reducer, 12 months before and after.
+
+    Crashes meet segments through cells of a grid and their year.  Those at the same
+    point and day are added up first, so a point shared by many costs little;
+    only crashes recorded at several points or days are told apart by their id.
+    Segments with a finite end off the map (beyond 89 degrees of latitude or 180
+    of longitude) have no crashes.
+    """
+    numbers = ("from_latitude", "from_longitude", "to_latitude", "to_longitude")
+    installed = staged_requests.where(F.col("installation_date").isNotNull())
+    for c in numbers:
+        installed = installed.where(F.abs(c) < float("inf"))
+    installed = installed.select("line_no", "request_id", "borough", *numbers, F.to_date("installation_date").alias("installed"))
+
+    size = max(0.002, 4 * radius / DEGREE)
+    seen = staged_crashes.where(F.col("crash_datetime").isNotNull() & F.col("collision_id").isNotNull()
+                                & _on_earth("latitude", "longitude")).select(
+        "collision_id", "latitude", "longitude", F.to_date("crash_datetime").alias("day")).distinct()
+    records = seen.groupBy("collision_id").agg(F.count(F.lit(1)).alias("records"),
+                                               F.min(F.struct("latitude", "longitude", "day")).alias("at"))
+    once = records.where("records = 1").groupBy("at").agg(F.count(F.lit(1)).alias("n"))
+    moved = seen.join(records.where("records > 1"), "collision_id", "left_semi")
+    crashes = (once.select(F.lit(None).cast("long").alias("crash"), "at.*", "n")
+               .unionByName(moved.select(F.col("collision_id").alias("crash"), "latitude", "longitude", "day",
+                                         F.lit(1).cast("long").alias("n")))
+               .withColumn("year", F.year("day"))
+               .withColumn("cell", _cell(F.floor(F.col("latitude") / size), F.floor(F.col("longitude") / size))))
+
+    year_before, year_after = F.add_months("installed", -12), F.add_months("installed", 12)
+    segments = (installed.where(_on_earth(*numbers[:2]) & _on_earth(*numbers[2:]))
+                .select("line_no", "installed", *numbers, F.explode(_cells_along(size, radius)).alias("cell"))
+                .withColumn("year", F.explode(F.sequence(F.year(year_before), F.year(year_after)))))
+
+    def metres(latitude: str, longitude: str) -> tuple[Column, Column]:
+        return ((F.col(latitude) - F.col("from_latitude")) * DEGREE,
+                (F.col(longitude) - F.col("from_longitude")) * DEGREE * F.cos(F.radians("from_latitude")))
+
+    (up, right), (end_up, end_right) = metres("latitude", "longitude"), metres("to_latitude", "to_longitude")
+    length = end_up * end_up + end_right * end_right
+    along = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (up * end_up + right * end_right) / length))).otherwise(0.0)
+    distance = F.hypot(up - along * end_up, right - along * end_right)
+    before = F.col("day").between(year_before, F.date_sub("installed", 1))
+    after = F.col("day").between(F.date_add("installed", 1), year_after)
+
+    def crashes_in(period: Column) -> Column:
+        return (F.coalesce(F.sum(F.when(period & F.col("crash").isNull(), F.col("n"))), F.lit(0))
+                + F.count_distinct(F.when(period, F.col("crash"))))
+
+    near = (segments.join(crashes, ["cell", "year"]).where((before | after) & (distance <= radius)).groupBy("line_no")
+            .agg(crashes_in(before).alias("before"), crashes_in(after).alias("after")))
+    return installed.join(near, "line_no", "left").select(
+        "line_no", "request_id", "borough", "installed", F.coalesce("before", F.lit(0)).cast("long").alias("crashes_before"),
+        F.coalesce("after", F.lit(0)).cast("long").alias("crashes_after"))

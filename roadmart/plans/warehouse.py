@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from roadmart.operators.history import scd2_initial, scd2_merge, scd3_merge
 from roadmart.operators.keys import assign_keys
 from roadmart.operators.loads import append_members, append_new_keys
+from roadmart.operators.lookup import null_safe_condition
 from roadmart.operators.quality import row_reconciliation
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
@@ -116,12 +118,18 @@ def load_request_history(tx: Transaction, staged_requests: DataFrame, as_of=INIT
 
 
 def build_facts(tx: Transaction, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    sc, sr = t["staging_crashes"], t["staging_requests"]
-    current = current_requests(t["requestdim"])
     out = {}
-    rows = facts.crash_fact_rows(sc, t["streetdim"], t["datedim"], t["timedim"], t["monthyeardim"],
+    rows = facts.crash_fact_rows(t["staging_crashes"], t["streetdim"], t["datedim"], t["timedim"], t["monthyeardim"],
                                  t["vehicletypedim"], t["contributingfactor_dim"])
     out["crash_fact"] = tx.write("crash_fact", facts.crash_fact(rows))
+    return out | build_request_facts(tx, t)
+
+
+def build_request_facts(tx: Transaction, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three facts that hold requests."""
+    sc, sr = t["staging_crashes"], t["staging_requests"]
+    current = current_requests(t["requestdim"])
+    out = {}
     out["requestfact"] = tx.write("requestfact", facts.request_fact(sr, t["boroughdim"], t["monthyeardim"], current))
     rla = facts.request_location_agg(sr, t["streetdim"], current)
     out["street_request_crash_fact"] = tx.write("street_request_crash_fact",
@@ -201,9 +209,13 @@ def applied_extracts(store: SnapshotStore) -> dict[dt.date, int | None]:
     return {dt.date.fromisoformat(day): int(rows) if rows else None for day, _, rows in entries}
 
 
-def apply_request_extracts(store: SnapshotStore, deltas_raw: DataFrame, staged_crashes: DataFrame) -> DataFrame:
+def apply_request_extracts(store: SnapshotStore, deltas_raw: DataFrame, staged_crashes: DataFrame,
+                           follow_up: Callable[[Transaction, DataFrame], None] | None = None) -> DataFrame:
     """Apply each extract of ``deltas_raw`` in date order as a type 2 merge.
 
+    ``follow_up`` gets the transaction and the staged extract, to write tables
+    that are published together with the history.
+
     After each extract the new ``requestdim`` snapshot is published, with the
     dates and row counts of all applied extracts as its note.  An extract with
     the same count is not applied again, so a stopped run resumes and a replay
@@ -227,6 +239,8 @@ def apply_request_extracts(store: SnapshotStore, deltas_raw: DataFrame, staged_c
         tx.keep_current(base, "requestdim_before")
         applied[d] = sizes[d]
         tx.set_note("requestdim", ";".join(f"{day}={rows}" if rows else f"{day}" for day, rows in sorted(applied.items())))
+        if follow_up:
+            follow_up(tx, staged)
         tx.commit()
     return store.read("requestdim")
 
@@ -240,3 +254,24 @@ def request_history_load(spark: SparkSession, store: SnapshotStore, staged_crash
         tx.set_note("requestdim", as_of.isoformat())
         tx.commit()
     return apply_request_extracts(store, deltas_raw, staged_crashes)
+
+
+def refresh_requests(store: SnapshotStore, deltas_raw: DataFrame) -> DataFrame:
+    """Carry later request extracts through a loaded warehouse, one published snapshot each.
+
+    A request of an extract replaces the staged one with the same project and
+    segment, or is added; the others stay.  Calendar, streets, request history and
+    all facts that hold requests follow.  Returns the request fact.
+    """
+    def follow_up(tx: Transaction, extract: DataFrame) -> None:
+        same_request = ["project_code", "segment_id"]
+        staged, new = tx.read("staging_requests"), extract.select(*[F.col(c).alias(f"_{c}") for c in same_request])
+        kept = staged.join(new, null_safe_condition(staged, new, same_request, new.columns), "left_anti")
+        t = {name: tx.read(name) for name in ("staging_crashes", "boroughdim", "requestdim")}
+        t["staging_requests"] = tx.write("staging_requests", kept.unionByName(extract))
+        t.update(load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
+        t["streetdim"] = load_street_dimension(tx, t["staging_crashes"], t["staging_requests"])
+        build_request_facts(tx, t)
+
+    apply_request_extracts(store, deltas_raw, store.read("staging_crashes"), follow_up)
+    return store.read("requestfact")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 from roadmart.plans import request_reports
 
@@ -38,3 +40,33 @@ def test_backlog_counts_every_month(spark):
         ("B", 2020, 1, 2, 1, 1), ("B", 2020, 2, 0, 0, 1), ("B", 2020, 3, 1, 1, 1), ("B", 2020, 4, 0, 0, 1),
         ("C", 2020, 4, 1, 0, 1)]
     assert request_reports.backlog_by_month(staged.limit(0)).count() == 0
+
+
+def test_crashes_near_installed_reducers_equal_a_plain_comparison(spark):
+    # Made-up points around a slanted segment, a point-like one and one with an end off the map.
+    ends = [(40.7, -73.9, 40.7031, -73.8963), (40.7, -73.9, 40.7, -73.9), (40.7, -73.9, 1e9, -73.9), (40.7, -73.9, None, -73.9),
+            (40.7, -73.9, float("nan"), -73.9), (0.0, 0.0, 40.7, -73.9)]
+    requests = [(i, f"R{i}", "B", *four, dt.datetime(2020, 2, 29, 5)) for i, four in enumerate(ends)] + [
+        (99, "R99", "B", *ends[0], None)]
+    rng = random.Random(3)
+    points = [(40.7 + rng.uniform(-0.001, 0.004), -73.9 + rng.uniform(-0.001, 0.005)) for _ in range(300)] + [(40.7, -73.9)] * 60
+    crashes = [(i % 320, D(2019, 2, 20) + dt.timedelta(rng.randrange(760)), *at) for i, at in enumerate(points)]
+    crashes += [(5000, D(2020, 1, 1), None, None), (None, D(2020, 1, 1), 40.7, -73.9), (5001, None, 40.7, -73.9)]
+
+    def near(four, at):
+        scale = 111195 * math.cos(math.radians(four[0]))
+        x, y, ex, ey = ((at[1] - four[1]) * scale, (at[0] - four[0]) * 111195, (four[3] - four[1]) * scale, (four[2] - four[0]) * 111195)
+        t = min(1, max(0, (x * ex + y * ey) / (ex * ex + ey * ey))) if ex or ey else 0
+        return math.hypot(x - t * ex, y - t * ey) <= 50
+
+    def count(four, first, last):
+        return len({c for c, day, *at in crashes if c is not None and day and at[0] and first <= day <= last and near(four, at)})
+
+    expected = {i: (count(ends[i], D(2019, 2, 28), D(2020, 2, 28)), count(ends[i], D(2020, 3, 1), D(2021, 2, 28))) for i in (0, 1, 5)}
+    found = request_reports.speed_reducer_effect(
+        spark.createDataFrame(requests, "line_no long, request_id string, borough string, from_latitude double, from_longitude double, "
+                                        "to_latitude double, to_longitude double, installation_date timestamp_ntz"),
+        spark.createDataFrame([(c, day and dt.datetime(day.year, day.month, day.day, 8), *at) for c, day, *at in crashes],
+                              "collision_id long, crash_datetime timestamp_ntz, latitude double, longitude double"))
+    assert {r.line_no: (r.crashes_before, r.crashes_after) for r in found.collect()} == expected | {2: (0, 0)}
+    assert min(expected[0]) > 20

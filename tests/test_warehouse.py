@@ -6,10 +6,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts, jobs, reports, staging, warehouse
+from roadmart.plans.audits import warehouse_key_problems
 from roadmart.plans.incremental import refresh_crash_fact
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore
@@ -147,3 +149,31 @@ def test_plans_avoid_python_rows_and_nested_loops(spark, sf0001, loaded, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan, (name, bad)
+
+
+def test_later_extracts_reach_the_request_fact(spark, sf0001, loaded):
+    refreshed = jobs.warehouse_request_refresh(spark, sf0001)
+    deltas, same_request = read_raw(spark, sf0001, "request_deltas"), ["project_code", "segment_id"]
+    rows = loaded.read("staging_requests").withColumn("taken", F.lit("2023-01-01").cast("date"))
+    for day in [r[0] for r in deltas.select("extract_date").distinct().collect()]:
+        extract = deltas.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
+        rows = rows.unionByName(staging.stage_request_extract(extract, loaded.read("staging_crashes")).withColumn("taken", F.lit(day)))
+    newest = Window.partitionBy(*same_request).orderBy(F.desc("taken"))
+    latest = rows.withColumn("place", F.row_number().over(newest)).where("place = 1")
+    months = latest.select(F.concat_ws("_", F.month("date_added"), F.year("date_added")).alias("month_year_id"))
+    current = warehouse.current_requests(jobs.request_history_load(spark, sf0001))
+    expected = facts.request_fact(latest, loaded.read("boroughdim"), months, current)
+    assert same_rows(refreshed, expected, ["requestfactid"])
+    assert not same_rows(refreshed, loaded.read("requestfact"), ["requestfactid"])
+    store = SnapshotStore(spark, jobs.store_root(spark, sf0001, "refreshed", (*jobs.WAREHOUSE_INPUTS, "request_deltas")))
+    published = store.version()
+    assert same_rows(warehouse.refresh_requests(store, deltas), refreshed) and store.version() == published
+    assert warehouse_key_problems(spark, store).count() == 0
+
+
+def test_new_reports_run_on_the_loaded_warehouse(spark, sf0001, loaded):
+    total = jobs.crash_dashboard_cube(spark, sf0001).where(
+        "year is null and borough is null and vehicle_type is null and contributing_factor is null").first()
+    assert total.crashes == loaded.read("crash_fact").count()
+    effect = jobs.speed_reducer_effect(spark, sf0001)
+    assert effect.count() == effect.select("line_no").distinct().count() > 0
