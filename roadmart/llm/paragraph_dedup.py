@@ -1,17 +1,16 @@
-"""Passages repeated across documents, found by MinHash banding.
+"""Passages repeated across documents, found by MinHash banding and reported whole.
 
-A copied passage seldom begins and ends where a line does, so paragraphs are
-cut by content: in every run of ``ANCHOR_RUN`` word shingles the one with the
+A copied passage seldom begins and ends where a line does, so places to compare
+are chosen by content: in every run of ``ANCHOR_RUN`` word shingles the one with the
 smallest hash starts a paragraph of ``PARAGRAPH_WORDS`` words.  The same passage
 is so cut alike whatever surrounds it, and any passage of 51 words or more holds
-at least one whole paragraph.
-
-Each paragraph gets a few MinHash bands.  Only paragraphs that share a band with
-another one are looked at again and compared exactly: two count as the same if
-at least 0.8 of their shingles are common.  In texts of equal length that
-leaves room for one shingle at an end, so both then contain the same run of 11,
-and grouping by these runs finds all such pairs without listing them.
-Linked paragraphs form components, of which the first occurrence stays.
+at least one whole paragraph, as does every text that is long enough for one.
+
+Each paragraph gets a few MinHash bands.  Around those that share a band with
+another one, every run of ``RUN_WORDS`` words is compared exactly, as far as the
+next paragraph could be.  Paragraphs with 0.8 of their shingles in common share
+such a run.  Neighbouring runs with the same copies are put together again, so a
+passage is reported from its first to its last repeated word.
 """
 
 from __future__ import annotations
@@ -20,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.llm.fingerprints import SHINGLE_WORDS, shingle_hashes
 from roadmart.llm.text_features import BETWEEN_SPACES, blocks, mix, tokens
-from roadmart.operators.graph import component_labels
 from roadmart.session import stored
 
 PARAGRAPH_WORDS = 16
@@ -38,6 +36,8 @@ BANDS = 3
 _SIZE = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 #: Shingles that a pair must share: i / (2 * size - i) >= 0.8.
 _COMMON = int(np.ceil(1.6 * _SIZE / 1.8))
+#: In paragraphs of equal length they leave room for one shingle at an end, so they adjoin.
+RUN_WORDS = _COMMON + SHINGLE_WORDS - 1
 _MULTIPLIERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -45,12 +45,13 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     """First words of all paragraphs of a text, given its shingles' hashes."""
     if len(shingles) < _SIZE:
         return np.zeros(0, np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(shingles, min(ANCHOR_RUN, len(shingles)))
-    starts = np.zeros(len(shingles), bool)
+    able = shingles[:len(shingles) - _SIZE + 1]
+    runs = np.lib.stride_tricks.sliding_window_view(able, min(ANCHOR_RUN, len(able)))
+    starts = np.zeros(len(able), bool)
     for first in range(0, len(runs), 4096):
         part = runs[first:first + 4096]
         starts[part.argmin(1) + np.arange(first, first + len(part))] = True
-    return np.flatnonzero(starts[:len(shingles) - _SIZE + 1])
+    return np.flatnonzero(starts)
 
 
 def bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -60,15 +61,22 @@ def bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([mix(least[2 * i] * np.uint64(3) + mix(least[2 * i + 1])) for i in range(BANDS)], 1)
 
 
-def common_runs(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per paragraph: a hash of all of it, and of each run of shingles it may share with a near copy."""
-    def run(first: int, size: int) -> np.ndarray:
-        total = np.zeros(len(starts), np.uint64)
-        for i in range(first, first + size):
-            total = mix(total + shingles[starts + i])
-        return total
+def run_hashes(shingles: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of ``RUN_WORDS`` words of a text."""
+    n = len(shingles) - _COMMON + 1
+    total = np.zeros(n, np.uint64)
+    for i in [*range(0, _COMMON - 1, SHINGLE_WORDS), _COMMON - 1]:
+        total = mix(total * np.uint64(3) + shingles[i:i + n])
+    return total
+
 
-    return np.stack([run(0, _SIZE), *(run(i, _COMMON) for i in range(_SIZE - _COMMON + 1))], 1)
+def surroundings(starts: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """Stretches (first, end) of a text's ``n`` runs where a passage with one of these paragraphs can lie."""
+    near = np.zeros(n + 1, np.int64)
+    np.add.at(near, np.maximum(starts - ANCHOR_RUN, 0), 1)
+    np.add.at(near, np.minimum(starts + ANCHOR_RUN + 1, n), -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(near[:n]) > 0, prepend=False, append=False))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,15 +89,6 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
                 yield first + i, shingle_hashes(words[a:b])
 
 
-def _rows(ids: list, starts: list[np.ndarray], hashes: list[np.ndarray], name: str) -> pa.RecordBatch:
-    flat = np.concatenate(hashes)
-    width = flat.shape[1]
-    lists = pa.ListArray.from_arrays(np.arange(0, flat.size + 1, width, dtype=np.int32), flat.reshape(-1).view(np.int64))
-    doc_ids = np.repeat(np.array(ids, np.int64), [len(s) for s in starts])
-    return pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(np.concatenate(starts).astype(np.int32)), lists],
-                                      ["doc_id", "first_word", name])
-
-
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, starts, hashes = [], [], []
@@ -99,32 +98,42 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts.append(at)
             hashes.append(bands(shingles, at))
         if ids:
-            yield _rows(ids, starts, hashes, "bands")
+            flat = np.concatenate(hashes).reshape(-1).view(np.int64)
+            lists = pa.ListArray.from_arrays(np.arange(0, flat.size + 1, BANDS, dtype=np.int32), flat)
+            doc_ids = np.repeat(np.array(ids, np.int64), [len(s) for s in starts])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids), pa.array(np.concatenate(starts).astype(np.int32)), lists],
+                ["doc_id", "first_word", "bands"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, starts, hashes = [], [], []
+        ids, firsts, hashes = [], [], []
         for row, shingles in _texts(batch):
-            at = np.sort(np.array(batch["starts"][row].as_py(), np.int64))
-            at = at[at <= len(shingles) - _SIZE]
-            ids.append(batch["doc_id"][row].as_py())
-            starts.append(at)
-            hashes.append(common_runs(shingles, at))
+            at = np.array(batch["starts"][row].as_py(), np.int64)
+            runs = run_hashes(shingles)
+            for first, end in surroundings(at[at < len(runs)], len(runs)):
+                ids.append(batch["doc_id"][row].as_py())
+                firsts.append(first)
+                hashes.append(runs[first:end].view(np.int64))
         if ids:
-            yield _rows(ids, starts, hashes, "runs")
+            bounds = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()),
+                 pa.ListArray.from_arrays(bounds, np.concatenate(hashes))], ["doc_id", "first_word", "runs"])
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of ``docs`` (``doc_id``, ``text``) that several documents share.
-
-    Returns ``doc_id``, ``first_word`` and ``words`` (where the paragraph is,
-    counted in words between white space), ``component`` (the same for all
-    copies and near copies), ``copies`` (how many there are) and ``kept``: true for the
-    first occurrence by ``doc_id`` and place, which stays when the others are
-    removed.  Texts shorter than a paragraph, null and empty ones have none.
-    Rows without an id can't be named and are left out; rows that share an id
-    count as one document.
+    """Passages of ``docs`` (``doc_id``, ``text``) that several documents share.
+
+    Returns ``doc_id``, ``first_word`` and ``words`` (where the passage is and how
+    long, counted in words between white space), ``component`` (the same for all
+    copies), ``copies`` (how many there are) and ``kept``: true for the first
+    occurrence by ``doc_id`` and place, which stays when the others are removed.
+    Where other documents join or leave, a new passage begins; it may overlap the
+    one before by less than ``RUN_WORDS`` words.  Texts shorter than a paragraph,
+    null and empty ones have none.  Rows without an id can't be named and are left
+    out; rows that share an id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     banded = stored(docs.mapInArrow(_banded, "doc_id long, first_word int, bands array<long>"))
@@ -133,16 +142,25 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     colliding = (keyed.join(shared, "band", "left_semi").groupBy("doc_id")
                  .agg(F.collect_set("first_word").alias("starts")))
     found = stored(docs.join(colliding, "doc_id").select("doc_id", "text", "starts")
-                   .mapInArrow(_compared, "doc_id long, first_word int, runs array<long>"))
-    contents = (found.select(F.col("runs")[0].alias("content"), "runs").dropDuplicates(["content"])
-                .select("content", F.explode(F.slice("runs", 2, _SIZE)).alias("run")))
-    near = contents.groupBy("run").agg(F.min("content").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    labels = component_labels(contents.join(near, "run").select(F.col("content").alias("a"), "b").distinct())
-    placed = (found.select("doc_id", "first_word", F.col("runs")[0].alias("node")).join(labels, "node", "left")
-              .select("doc_id", "first_word", F.coalesce("component", "node").alias("component")))
-    groups = stored(placed.groupBy("component").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first_word")).alias("first"),
-        F.max("doc_id").alias("last_doc")).where(F.col("first.doc_id") != F.col("last_doc")))
-    return placed.join(groups, "component").select(
-        "doc_id", "first_word", F.lit(PARAGRAPH_WORDS).alias("words"), "component", "copies",
-        (F.struct("doc_id", "first_word") == F.col("first")).alias("kept"))
+                   .mapInArrow(_compared, "doc_id long, first_word int, runs array<long>")
+                   .withColumn("stretch", F.monotonically_increasing_id()))
+    runs = found.select("stretch", "doc_id", "first_word", F.posexplode("runs").alias("i", "run")).select(
+        "stretch", "doc_id", (F.col("first_word") + F.col("i")).alias("at"), "run")
+    # Who holds a run, and where: equal sums for neighbouring runs mean the same copies.
+    groups = stored(runs.groupBy("run").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc"),
+        F.sum(F.hash("doc_id").cast("long")).alias("holders"), F.sum(F.col("at").cast("long")).alias("places"))
+        .where(F.col("first.doc_id") != F.col("last_doc"))
+        .select("run", "copies", "first", F.xxhash64(
+            "copies", "first.doc_id", "holders", F.col("places") - F.col("copies") * F.col("first.at")).alias("holders")))
+    in_text = Window.partitionBy("stretch").orderBy("at")
+    follows = ((F.lag("at").over(in_text) == F.col("at") - 1) & (F.lag("holders").over(in_text) == F.col("holders"))
+               & (F.lag("first.at").over(in_text) == F.col("first.at") - 1))
+    passage = runs.join(groups, "run").withColumn("new", F.when(follows, 0).otherwise(1)).withColumn(
+        "passage", F.sum("new").over(in_text)).groupBy("stretch", "passage").agg(
+        F.first("doc_id").alias("doc_id"), F.min("at").alias("first_word"), F.count(F.lit(1)).alias("runs"),
+        F.min("first").alias("first"), F.first("copies").alias("copies"))
+    return passage.select(
+        "doc_id", "first_word", (F.col("runs") + RUN_WORDS - 1).cast("int").alias("words"),
+        F.xxhash64("first.doc_id", "first.at").alias("component"), "copies",
+        (F.struct("doc_id", F.col("first_word").alias("at")) == F.col("first")).alias("kept"))

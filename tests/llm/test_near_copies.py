@@ -137,12 +137,31 @@ def test_shared_passages_are_found_anywhere_in_a_text(spark):
     assert all(holders[i] in together for i in range(12))
 
 
-def test_paragraphs_that_differ_at_an_end_are_linked(spark):
+def test_paragraphs_that_differ_at_an_end_are_linked():
     rng = random.Random(6)
     shingles = np.array([rng.getrandbits(64) for _ in range(14)], np.uint64)
-    runs = paragraph_dedup.common_runs(shingles, np.array([0, 1, 2]))
-    assert set(runs[0][1:]) & set(runs[1][1:]) and runs[0][0] != runs[1][0]
-    assert not set(runs[0][1:]) & set(runs[2][1:])
+    whole = [paragraph_dedup.run_hashes(shingles[i:i + 12]).tolist() for i in range(3)]
+    assert set(whole[0]) & set(whole[1]) and whole[0] != whole[1]
+    assert not set(whole[0]) & set(whole[2])
+
+
+def test_every_word_of_a_repeated_passage_is_reported(spark):
+    rng = random.Random(7)
+    docs, places = [], {}
+    for i, size in enumerate([51, 52, 60, 100, 100, 230, 500, 500]):
+        passage = random_text(rng, size)
+        for doc_id in (2 * i, 2 * i + 1):
+            before = rng.randrange(90)
+            docs.append((doc_id, f"{random_text(rng, before)} x{doc_id} {passage} y{doc_id} {random_text(rng, 70)}"))
+            places[doc_id] = set(range(before + 1, before + 1 + size))
+    for doc_id, size in enumerate(range(16, 46), 100):  # whole texts
+        text = random_text(rng, size)
+        docs += [(doc_id, text), (doc_id + 100, text)]
+        places[doc_id] = places[doc_id + 100] = set(range(size))
+    covered = {doc_id: set() for doc_id in places}
+    for r in paragraph_dedup.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        covered[r.doc_id] |= set(range(r.first_word, r.first_word + r.words))
+    assert covered == places
 
 
 def test_passages_of_odd_rows(odd_documents, no_documents):
