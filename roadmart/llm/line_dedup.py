@@ -1,5 +1,8 @@
 """Boilerplate lines: removed where they appear on many different sites.
 
+Only the number of sites decides, as much boilerplate ("Read more") is short.
+Blank lines are layout and stay.
+
 How widely a line is spread is estimated with one HyperLogLog sketch per line,
 merged by aggregation, so that no task ever holds a line's occurrences.  Only
 for lines whose estimate is too close to the threshold to tell are the distinct
@@ -14,8 +17,6 @@ from pyspark.sql import functions as F
 from roadmart.session import stored
 
 MIN_SITES = 8
-#: Shorter lines (single words, headings) recur by chance and are left alone.
-MIN_CHARS = 20
 #: A sketch has 2 ** SKETCH_BITS registers; its standard error is 1.04 / sqrt(registers).
 SKETCH_BITS = 8
 #: The estimate decides alone where it is further than this share from the threshold.
@@ -26,20 +27,19 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _long_lines(text: Column, min_chars: int) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line)) >= min_chars)
+def _filled_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
-def _occurrences(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
+def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     return docs.where(F.col(site).isNotNull()).select(
-        F.col(site).cast("string").alias("site"), F.explode_outer(_long_lines(F.col("text"), min_chars)).alias("line")
+        F.col(site).cast("string").alias("site"), F.explode_outer(_filled_lines(F.col("text"))).alias("line")
     ).where(F.col("line").isNotNull()).select("site", _line_key(F.col("line")).alias("line"))
 
 
-def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                     min_chars: int = MIN_CHARS) -> DataFrame:
+def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Keys (``line``) of all lines found on at least ``min_sites`` distinct sites."""
-    seen = _occurrences(docs, site, min_chars)
+    seen = _occurrences(docs, site)
     spread = seen.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     likely = stored(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)))
     clear = F.col("sites") > min_sites * (1 + MARGIN)
@@ -49,8 +49,7 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN
     return likely.where(clear).select("line").union(exact.select("line"))
 
 
-def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                            min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines found on at least ``min_sites`` sites.
 
     Lines are equal if they are so apart from blanks at both ends.  All rows
@@ -60,12 +59,12 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
     line's spread but lose it as well.  Repeated or null ids (``doc_id``) do no
     harm, since a line is judged by its content.
     """
-    lines = stored(widespread_lines(docs, site, min_sites, min_chars))
+    lines = stored(widespread_lines(docs, site, min_sites))
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
     found = docs.select(key.alias("_row"), F.explode_outer(F.array_distinct(F.transform(
-        _long_lines(F.col("text"), min_chars), _line_key))).alias("line"))
+        _filled_lines(F.col("text")), _line_key))).alias("line"))
     found = found.join(lines, "line", "left_semi").groupBy("_row").agg(F.collect_set("line").alias("_widespread"))
-    kept = F.filter(F.split("text", "\n"), lambda line: (F.length(F.trim(line)) < min_chars)
+    kept = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(r"\S")
                     | ~F.array_contains("_widespread", _line_key(line)))
     own = [c for c in docs.columns if c not in ("text", "removed_lines")]
     marked = docs.withColumn("_row", key).join(found, "_row", "left").withColumn(

@@ -90,8 +90,16 @@ def test_only_widespread_lines_go(spark):
     for r in rows:
         i, s = r.doc_id % 100, r.doc_id // 100
         gone = spread[lines[i]] >= line_dedup.MIN_SITES
-        assert r.removed_lines == gone
-        assert r.text == f"own text of document {s} {i}\n" + ("" if gone else f" {lines[i]} \n") + "short"
+        assert r.removed_lines == gone + 1  # "short" stands on all sites
+        assert r.text == f"own text of document {s} {i}" + ("" if gone else f"\n {lines[i]} ")
+
+
+def test_short_lines_go_and_blank_ones_stay(spark):
+    docs = [(s, f"Read more\n\n \t\r\nown {s}\nOk", f"site{s % 8}") for s in range(16)]
+    docs += [(s, "Home\n\nOk", f"site{s % 7}") for s in range(16, 30)]
+    rows = line_dedup.remove_widespread_lines(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in rows} == {
+        s: (f"\n \t\r\nown {s}", 2) if s < 16 else ("Home\n", 1) for s in range(30)}
 
 
 def test_lines_of_odd_rows(odd_documents, no_documents):
