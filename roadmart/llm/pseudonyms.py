@@ -23,7 +23,12 @@ IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 ISO_DATE = r"\d{4}[-/]\d{2}[-/]\d{2}"
 US_DATE = r"\d{2}[-/]\d{2}[-/]\d{4}"
 SSN = r"\d{3}-\d{2}-\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: Usual ways to write a card number.  After four groups of four, three more digits may
+#: belong to the number or be a security code.
+CARD_LAYOUT = (r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![ .-]?\d))?|\d{4}[ -]\d{6}[ -]\d{4,5})"
+               r"(?![\w]|[.-]\d)")
+#: Or any other groups, unless one of the usual ways begins within them.
+CARD = rf"{CARD_LAYOUT}|(?!(?:\d{{1,12}}[ -]){{1,12}}{CARD_LAYOUT})\d(?:[ -]?\d){{12,18}}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
 #: Values stand alone: no letter, digit or part of a longer number next to them.
@@ -58,6 +63,11 @@ def feistel(value: Column, left_size: int | Column, right_size: int | Column, ke
     return F.aggregate(rounds, start, step, lambda s: s.l * right_size + s.r)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"[^0-9]", "")
 
@@ -134,7 +144,12 @@ def _phone(text: Column, key: str, back: bool) -> Column:
     return F.when((area >= 200) & (exchange >= 200), _written_like(text, changed))
 
 
-def _card(text: Column, key: str, back: bool) -> Column:
+def _check_digit(payload: Column, total: Column | int = 0) -> Column:
+    """The digit that brings the Luhn sum of ``payload`` to ``total``, modulo 10."""
+    return F.pmod(total - _luhn_sum(payload, 1), F.lit(10)).cast("string")
+
+
+def _one_card(text: Column, key: str, back: bool) -> Column:
     """The first digit (the kind of card) stays, the last is the check digit."""
     digits = _digits(text)
     free = F.length(digits) - 2
@@ -142,9 +157,31 @@ def _card(text: Column, key: str, back: bool) -> Column:
     value = F.substring(digits, F.lit(2), free).cast("long")
     new = feistel(value, F.pow(F.lit(10.0), half).cast("long"), F.pow(F.lit(10.0), free - half).cast("long"), key,
                   "card", back)
-    payload = F.concat(F.substring(digits, 1, 1), _padded(new, free))
-    check = (10 - _luhn_sum(payload, 1) % 10) % 10
-    return F.when(_luhn_sum(digits, 0) % 10 == 0, _written_like(text, F.concat(payload, check.cast("string"))))
+    changed = _with(F.concat(F.substring(digits, 1, 1), _padded(new, free)), lambda payload: F.concat(
+        payload, _check_digit(payload)))
+    return F.when(_luhn_sum(digits, 0) % 10 == 0, _with(changed, lambda new: _written_like(text, new)))
+
+
+def _long_card(text: Column, key: str, back: bool) -> Column:
+    """A number of 19 digits whose first 16 are no card number, and don't become one."""
+    digits = _digits(text)
+    value = F.concat(F.substring(digits, 2, 14), F.substring(digits, 17, 2)).cast("long")
+
+    def changed(new: Column) -> Column:
+        start = _with(F.concat(F.substring(digits, 1, 1), F.substring(new, 1, 14)), lambda start: F.concat(
+            start, _check_digit(start, _luhn_sum(F.substring(digits, 1, 16), 0))))
+        return _with(F.concat(start, F.substring(new, 15, 2)), lambda payload: F.concat(payload, _check_digit(payload)))
+
+    new = _with(_padded(feistel(value, 10 ** 8, 10 ** 8, key, "long card", back), 16), changed)
+    return F.when(_luhn_sum(digits, 0) % 10 == 0, _with(new, lambda new: _written_like(text, new)))
+
+
+def _card(text: Column, key: str, back: bool) -> Column:
+    four_groups = F.substring(text, 1, 19)
+    with_code = _luhn_sum(_digits(four_groups), 0) % 10 == 0
+    return F.when(text.rlike(r"^\d{4}([ -]\d{4}){3}[ -]\d{3}$"), F.when(with_code, F.concat(
+        _with(four_groups, lambda card: _one_card(card, key, back)), F.substring(text, 20, 4))).otherwise(
+        _long_card(text, key, back))).otherwise(_one_card(text, key, back))
 
 
 _KINDS: tuple[tuple[str, Callable[[Column, str, bool], Column]], ...] = (

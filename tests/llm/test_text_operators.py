@@ -66,6 +66,24 @@ def test_pseudonyms_keep_their_format_and_can_be_turned_back(spark):
     assert [again[i] for i in range(len(texts) - 1)] == texts[:-1]
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Numbers made up for this test; none belongs to anyone.
+    card, amex, long_card = "4539 5787 6362 1486", "3782 822463 10005", "6304 5787 6362 1486 120"
+    long_card = next(c for i in range(10) if luhn(re.sub(r"\D", "", c := long_card[:-1] + str(i))))
+    cases = [(before, c, after) for c in (card, card.replace(" ", ""), card.replace(" ", "-"), amex)
+             for before, after in (("", " 12/27"), ("", " 123"), ("3 ", ""), ("2 ", " 123 12/27"), ("12 345 ", " 6"), ("", " " + card))]
+    cases += [("", long_card, ""), ("", "45395 78763 621486", "")]
+    docs = spark.createDataFrame([(i, f"pay {''.join(c)}.") for i, c in enumerate(cases)], "doc_id long, text string")
+    hidden = pseudonyms.pseudonymise(docs, "key")
+    for r in hidden.collect():
+        before, value, after = cases[r.doc_id]
+        new = r.text[4 + len(before):][:len(value)]
+        assert r.text.startswith(f"pay {before}") and new != value and luhn(re.sub(r"\D", "", new)), (cases[r.doc_id], r.text)
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", value)
+        assert r.text.endswith(f"{after}.") != (after == " " + card), r.text
+    assert pseudonyms.pseudonymise(hidden, "key", back=True).select(*docs.columns).exceptAll(docs).count() == 0
+
+
 def test_feistel_is_a_permutation(spark):
     rows = spark.range(77).select(pseudonyms.feistel(F.col("id"), 7, 11, "k", "test").alias("new")).collect()
     values = [r.new for r in rows]
