@@ -20,8 +20,8 @@ ROUNDS = 10
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
-ISO_DATE = r"\d{4}[-/]\d{2}[-/]\d{2}"
-US_DATE = r"\d{2}[-/]\d{2}[-/]\d{4}"
+#: Year first; month or day first (the day if the first number can't be a month); day first.
+DATE = r"\d{4}[-/]\d{1,2}[-/]\d{1,2}|\d{1,2}[-/]\d{1,2}[-/]\d{4}|\d{1,2}\.\d{1,2}\.\d{4}"
 SSN = r"\d{3}-\d{2}-\d{4}"
 #: Usual ways to write a card number.  After four groups of four, three more digits may
 #: belong to the number or be a security code.
@@ -32,12 +32,15 @@ CARD = rf"{CARD_LAYOUT}|(?!(?:\d{{1,12}}[ -]){{1,12}}{CARD_LAYOUT})\d(?:[ -]?\d)
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
 #: Values stand alone: no letter, digit or part of a longer number next to them.
-PERSONAL = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\w.+-])(?:{IPV4}|{ISO_DATE}|{US_DATE}|{SSN}|{PHONE}|{CARD})"
+PERSONAL = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\w.+-])(?:{IPV4}|{DATE}|{SSN}|{PHONE}|{CARD})"
             r"(?![\w]|[.-]\d)")
 
 #: Days permuted among themselves: (first day, size as a product) of three centuries.
 _CENTURIES = (("1801-01-01", 92, 397), ("1901-01-01", 75, 487), ("2001-01-01", 92, 397))
 
+#: At least 7 of 100 dates are written like any given one, so that a walk this long always meets one.
+_LONGEST_WALK = 600
+
 
 def feistel(value: Column, left_size: int | Column, right_size: int | Column, key: str, kind: str,
             back: bool = False) -> Column:
@@ -110,17 +113,53 @@ def _ipv4(text: Column, key: str, back: bool) -> Column:
 
 
 def _date(text: Column, key: str, back: bool) -> Column:
-    iso = F.length(F.regexp_extract(text, r"^(\d{4})", 1)) == 4
-    digits = _digits(text)
-    day = F.try_to_date(F.when(iso, digits).otherwise(F.concat(F.substring(digits, 5, 4), F.substring(digits, 1, 4))),
-                        "yyyyMMdd")
-    new = F.lit(None).cast("date")
-    for first, left, right in _CENTURIES:
-        since = F.datediff(day, F.lit(first).cast("date"))
-        moved = F.date_add(F.lit(first).cast("date"), feistel(since, left, right, key, first, back).cast("int"))
-        new = F.when(since.between(0, left * right - 1), moved).otherwise(new)
-    return F.when(new.isNotNull(), _written_like(text, F.when(iso, F.date_format(new, "yyyyMMdd")).otherwise(
-        F.date_format(new, "MMddyyyy"))))
+    """Another date of the same century that is written, and read, the same way.
+
+    Where not all dates are, the permutation is repeated until it comes to one that is.
+    """
+    dotted = text.contains(".")
+
+    def read(parts: Column) -> Column:
+        iso = F.length(parts[0]) == 4
+        month_first = ~iso & ~dotted & (parts[0].cast("int") <= 12)
+        year, month, day = (F.when(iso, parts[a]).when(month_first, parts[b]).otherwise(parts[c])
+                            for a, b, c in ((0, 2, 2), (1, 0, 1), (2, 1, 0)))
+        date = F.try_to_date(F.concat(year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyyMMdd")
+        # Without dots, only a day over 12 shows that it comes first.
+        return F.struct(date.alias("date"), F.when(iso, "iso").when(month_first, "month").when(dotted, "day")
+                        .otherwise("late day").alias("order"))
+
+    def permuted(seen: Column) -> Column:
+        date, late, short = seen["date"], seen["order"] == "late day", F.length(text) < 10
+
+        def fits(new: Column) -> Column:
+            same_sizes = ((F.month(new) < 10) == (F.month(date) < 10)) & (
+                (F.dayofmonth(new) < 10) == (F.dayofmonth(date) < 10))
+            return (~short | same_sizes) & (~late | (F.dayofmonth(new) > 12))
+
+        new = F.lit(None).cast("date")
+        for first, left, right in _CENTURIES:
+            start = F.lit(first).cast("date")
+
+            def moved(at: Column) -> Column:
+                return F.date_add(start, feistel(F.datediff(at, start), left, right, key, first, back).cast("int"))
+
+            walked = F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), date,
+                                 lambda at, i: F.when((i > 0) & fits(at), at).otherwise(moved(at)))
+            new = F.when(F.datediff(date, start).between(0, left * right - 1),
+                         F.when(short | late, walked).otherwise(moved(date))).otherwise(new)
+        return F.struct(new.alias("date"), seen["order"].alias("order"))
+
+    def written(new: Column) -> Column:
+        day = F.when(new["order"] == "iso", F.date_format(new["date"], "yyyy-MM-dd")).when(
+            new["order"] == "month", F.date_format(new["date"], "MM-dd-yyyy")).otherwise(
+            F.date_format(new["date"], "dd-MM-yyyy"))
+        # As many digits in each part as before.
+        return F.concat_ws("", F.zip_with(F.split(day, "-"), F.split(text, r"[-/.]"), lambda part, old: F.substring(
+            part, F.length(part) - F.length(old) + 1, F.length(old))))
+
+    return _with(_with(_with(F.split(text, r"[-/.]"), read), permuted), lambda new: F.when(
+        new["date"].isNotNull(), _with(written(new), lambda digits: _written_like(text, digits))))
 
 
 def _ssn(text: Column, key: str, back: bool) -> Column:
@@ -185,7 +224,7 @@ def _card(text: Column, key: str, back: bool) -> Column:
 
 
 _KINDS: tuple[tuple[str, Callable[[Column, str, bool], Column]], ...] = (
-    (EMAIL, _email), (IPV4, _ipv4), (f"(?:{ISO_DATE}|{US_DATE})", _date), (SSN, _ssn), (PHONE, _phone), (CARD, _card))
+    (EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (SSN, _ssn), (PHONE, _phone), (CARD, _card))
 
 
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:

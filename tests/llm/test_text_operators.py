@@ -84,6 +84,19 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert pseudonyms.pseudonymise(hidden, "key", back=True).select(*docs.columns).exceptAll(docs).count() == 0
 
 
+def test_dates_of_all_formats_are_replaced(spark):
+    dates = ["31.12.2020", "31/12/2020", "31-12-2020", "3/4/2020", "3.4.2020", "13/4/1999", "4/13/1999", "03.04.2020",
+             "1.10.1950", "12/3/2020", "2020-3-4", "29.2.2000", "30/9/1850"]
+    wrong = ["31.02.2020", "32/12/2020", "13/13/2020", "0.4.2020", "29/2/2001", "1.2.2020.5"]
+    docs = spark.createDataFrame([(i, f"am {v}.") for i, v in enumerate(dates + wrong)], "doc_id long, text string")
+    hidden = pseudonyms.pseudonymise(docs, "key")
+    for r in hidden.collect():
+        value = (dates + wrong)[r.doc_id]
+        assert (r.text != f"am {value}.") == (value in dates) == r.replaced_values, (value, r.text)
+        assert re.sub(r"\d", "9", r.text) == re.sub(r"\d", "9", f"am {value}.")
+    assert pseudonyms.pseudonymise(hidden, "key", back=True).select(*docs.columns).exceptAll(docs).count() == 0
+
+
 def test_feistel_is_a_permutation(spark):
     rows = spark.range(77).select(pseudonyms.feistel(F.col("id"), 7, 11, "k", "test").alias("new")).collect()
     values = [r.new for r in rows]
