@@ -3,7 +3,7 @@
 Five stages, each written as a table and read again by the next: low-quality
 documents go, lines repeated across many sources are cut out, one document of each
 group of near copies stays, documents with benchmark items go, and what is left
-is encoded as token ids.
+is encoded as token ids and decoded again.
 
 A stage is a function of (spark, docs, source_dir).  ``docs`` has the columns of the
 ``documents`` table, and so has the result of every stage but the last.
@@ -50,9 +50,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each document's token ids, in ``tokens``."""
+    """Each document's token ids, in ``tokens``, and the digest of the text they decode to."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
-    return docs.select("doc_id", "lang", "source", byte_bpe.token_ids(docs, ranks).alias("tokens"))
+    coded = docs.select("doc_id", "lang", "source", byte_bpe.tokens_and_check(docs, ranks).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.*")
 
 
 STAGES = [

@@ -162,6 +162,26 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> C
     return encoded(F.col(text))
 
 
+def tokens_and_check(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Column:
+    """Column with each text's token ids and what they decode to.
+
+    A struct of ``tokens`` (array of int) and ``decoded_sha256`` (of the bytes
+    decoded from the ids).
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<tokens: array<int>, decoded_sha256: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        coder = _coder_for(shared)
+        found = [coder.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.zeros(0, "<u4")]).astype(np.int32))
+        decoded = pa.array([hashlib.sha256(coder.decode(f)).hexdigest() for f in found], pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["tokens", "decoded_sha256"])
+
+    return coded(F.col(text))
+
+
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Column:
     """Column that sums up each text's encoding and decoding.
 

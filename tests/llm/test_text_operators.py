@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadmart.llm import byte_bpe, decontamination, line_dedup, pseudonyms, url_filter
 
 
@@ -37,6 +38,17 @@ def test_token_columns(ranks, odd_documents, no_documents):
     assert no_documents.select(byte_bpe.token_ids(no_documents, ranks)).count() == 0
 
 
+def test_pipeline_decodes_its_tokens(spark, ranks, odd_documents, no_documents):
+    def rows(docs, *columns):
+        return sorted(map(repr, docs.select("doc_id", *columns).collect()))
+
+    done = corpus_pipeline.to_tokens(spark, odd_documents, "")
+    assert rows(done, "decoded_sha256") == rows(
+        odd_documents, F.sha2(F.coalesce("text", F.lit("")), 256).alias("decoded_sha256"))
+    assert rows(done, "tokens") == rows(odd_documents, byte_bpe.token_ids(odd_documents, ranks).alias("tokens"))
+    assert corpus_pipeline.to_tokens(spark, no_documents, "").count() == 0
+
+
 # Numbers made up for this test; none belongs to anyone.
 PERSONAL = ["4539578763621486", "4539 5787 6362 1486", "378282246310005", "+1 (606) 555-7814", "606-555-7814", "10.0.255.7",
             "123-45-6789", "2019-02-28", "2000/02/29", "12/31/1999", "1850-06-01", "2100-12-31"]
