@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import (byte_bpe, decontamination, edited_copies, line_dedup, paragraph_dedup, pseudonyms, quality,
-                          simhash, toxicity, url_filter)
+from roadmart.llm import (byte_bpe, decontamination, edited_copies, language, line_dedup, paragraph_dedup, pseudonyms,
+                          quality, simhash, toxicity, url_filter)
 
 #: Host and beginning of the path, and the verdict; the longest that fits wins.
 URL_RULES = (
@@ -97,3 +97,12 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     summed = byte_bpe.round_trip(docs, byte_bpe.read_ranks(byte_bpe.default_rank_file()))
     return docs.select("doc_id", summed.alias("sums")).select("doc_id", "sums.*")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; a third of the known ones is held out of training."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = _fold("doc_id", 3) == 1
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
