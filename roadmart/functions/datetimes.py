@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 _US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
-# month/day/year with 12-hour time, seconds and AM/PM
-_US_12H = rf"^{_US_DATE} ([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}}) ([AaPp][Mm])\z"
-# month/day/year with 24-hour hour:minute
-_US_24H = rf"^{_US_DATE} ([0-9]{{1,2}}):([0-9]{{2}})\z"
+# month/day/year alone, with 24-hour hour:minute, or with 12-hour time, seconds and AM/PM
+_US = rf"^{_US_DATE}(?: ([0-9]{{1,2}}):([0-9]{{2}})(?::([0-9]{{2}}) ([AaPp])[Mm])?)?\z"
 # month/day/year alone (midnight)
 _US_DAY = rf"^{_US_DATE}\z"
 # ISO year-month-day, optionally with a time
 _ISO = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
         r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?)?\z")
+_MARK = "\u0001"
 # Crash dates: month/day/year, or ISO with a midnight time
 _CRASH_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00(?:\.0+)?\z"
 _CRASH_TIME = r"^([0-9]{1,2}):([0-9]{2})\z"
@@ -45,24 +44,19 @@ def _ts(y, mo, d, h, mi, s) -> Column:
 def parse_timestamp(c: Column | str) -> Column:
     """Parse a request date column into ``timestamp_ntz``; null when unreadable."""
     c = _as_col(c)
-    h12 = _part(c, _US_12H, 4)
-    pm = F.upper(F.regexp_extract(c, _US_12H, 7)) == "PM"
-    hour12 = F.when((h12 >= 1) & (h12 <= 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
-    zero = F.lit(0)
-    return (
-        F.when(c.rlike(_US_12H),
-               _ts(_part(c, _US_12H, 3), _part(c, _US_12H, 1), _part(c, _US_12H, 2),
-                   hour12, _part(c, _US_12H, 5), _part(c, _US_12H, 6)))
-        .when(c.rlike(_US_24H),
-              _ts(_part(c, _US_24H, 3), _part(c, _US_24H, 1), _part(c, _US_24H, 2),
-                  _part(c, _US_24H, 4), _part(c, _US_24H, 5), zero))
-        .when(c.rlike(_US_DAY),
-              _ts(_part(c, _US_DAY, 3), _part(c, _US_DAY, 1), _part(c, _US_DAY, 2), zero, zero, zero))
-        .when(c.rlike(_ISO),
-              _ts(_part(c, _ISO, 1), _part(c, _ISO, 2), _part(c, _ISO, 3),
-                  F.coalesce(_part(c, _ISO, 4), zero), F.coalesce(_part(c, _ISO, 5), zero),
-                  F.coalesce(_part(c, _ISO, 6), zero)))
-    )
+    # Each pattern puts its parts in one order: year, month, day, hour, minute, second, A or P.
+    marked = F.regexp_replace(F.when(~F.contains(c, F.lit(_MARK)), c), _US, _MARK.join(f"${i}" for i in (3, 1, 2, 4, 5, 6, 7)))
+    marked = F.regexp_replace(marked, _ISO, _MARK.join(f"${i}" for i in range(1, 7)) + _MARK)
+
+    def timestamp(part: Column) -> Column:
+        year, month, day, hour, minute, second = (part[i].try_cast("int") for i in range(6))
+        half = F.upper(part[6])
+        hour = F.when(half == "", F.coalesce(hour, F.lit(0))).when(
+            hour.between(1, 12), hour % 12 + F.when(half == "P", 12).otherwise(0))
+        return F.when(F.size(part) == 7, _ts(year, month, day, hour, F.coalesce(minute, F.lit(0)), F.coalesce(second, F.lit(0))))
+
+    # Inside ``transform`` the parts are found once, not again wherever one is used.
+    return F.transform(F.array(F.split(marked, _MARK)), timestamp)[0]
 
 
 def crash_timestamp(date_col: Column | str, time_col: Column | str) -> Column:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions import rules
@@ -76,6 +78,27 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, business_key: str, tracke
     return kept.select(*stored.columns).unionByName(fresh.select(*stored.columns))
 
 
+def versions_from_observations(observations: DataFrame, key: str, observed: str, order: str,
+                               tracked: Sequence[str]) -> DataFrame:
+    """Type 2 history that follows from what was seen when, in whatever order it became known.
+
+    ``observations`` says what a ``key`` was like on a date.  In the order of dates,
+    each run of equal ``tracked`` values (null equal to null) is one version, from
+    the run's first date to the next run's.  Of several rows of a key for one date
+    the first by ``order`` counts.  Other columns are those of a run's first row.
+    """
+    rest = [c for c in observations.columns if c not in (key, observed)]
+    seen = observations.groupBy(key, observed).agg(F.min_by(F.struct(*rest), order).alias("_seen")).select(
+        key, observed, "_seen.*")
+    by_date = Window.partitionBy(key).orderBy(observed)
+    same = reduce(and_, [F.col(t).eqNullSafe(F.lag(t).over(by_date)) for t in tracked])
+    first = F.row_number().over(by_date) == 1
+    runs = seen.withColumn("_starts", first | ~same).where("_starts").drop("_starts", order)
+    following = F.lead(observed).over(by_date)
+    return runs.withColumns({END: F.coalesce(following, _date(rules.OPEN_END_DATE)), CURRENT: following.isNull()}).withColumnRenamed(
+        observed, START)
+
+
 def scd3_merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], current: str,
                previous: str, key_col: str | None = None) -> DataFrame:
     """Apply incoming members as type 3 history.

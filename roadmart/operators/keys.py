@@ -10,6 +10,8 @@ on the natural keys, so a rerun over the same members gives the same keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,19 +60,40 @@ def assign_keys(members: DataFrame, natural_key: Sequence[str], key_col: str,
     return numbered.withColumn(key_col, F.col(key_col) + F.lit(start + 1).cast("long"))
 
 
+def new_members(stored: DataFrame | None, incoming: DataFrame, natural_key: Sequence[str], key_col: str,
+                buckets: int = BUCKETS) -> DataFrame:
+    """Incoming members that aren't stored yet (null equal to null), with keys above every stored one."""
+    new = incoming.select(*natural_key).distinct()
+    if stored is not None:
+        s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in natural_key])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in natural_key])
+        new = new.join(s, same, "left_anti")
+    return assign_keys(new, natural_key, key_col, max_key(stored, key_col), buckets)
+
+
 def keys_for_new_members(stored: DataFrame | None, incoming: DataFrame, natural_key: Sequence[str],
                          key_col: str, buckets: int = BUCKETS) -> DataFrame:
-    """Stored members with their keys, plus incoming members not stored yet
-    with fresh keys above every stored key (natural keys match null-safely)."""
-    cols = [*natural_key]
-    if stored is None:
-        return assign_keys(incoming.select(*cols).distinct(), natural_key, key_col, 0, buckets)
-    start = max_key(stored, key_col)
-    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        cond = term if cond is None else cond & term
-    new = incoming.select(*cols).distinct().join(s, cond, "left_anti")
-    fresh = assign_keys(new, natural_key, key_col, start, buckets)
-    return stored.select(*cols, key_col).unionByName(fresh)
+    """Stored members with their keys, plus incoming members not stored yet with fresh keys."""
+    fresh = new_members(stored, incoming, natural_key, key_col, buckets)
+    return fresh if stored is None else stored.select(*natural_key, key_col).unionByName(fresh)
+
+
+#: Largest dimension, in members, whose names are sent to every task as one array.
+NAMES_LIMIT = 100_000
+
+
+def with_names(rows: DataFrame, key_columns: dict[str, str], members: DataFrame, key_col: str, name_col: str,
+               limit: int = NAMES_LIMIT) -> DataFrame:
+    """Add the members' names to ``rows``, for each ``{column of keys: new column}``.
+
+    Keys count from 1 without gaps, so the names of a dimension of checked size form an
+    array with a name at each key's place, and no join is needed however many columns
+    there are.  Larger dimensions are joined.
+    """
+    if members.limit(limit + 1).count() <= limit:
+        entries = F.array_sort(F.collect_list(F.struct(key_col, name_col)))
+        names = members.agg(F.transform(entries, lambda e: e[name_col])).scalar()
+        return rows.withColumns({name: F.get(names, (F.col(key) - 1).cast("int")) for key, name in key_columns.items()})
+    for key, name in key_columns.items():
+        rows = rows.join(members.select(F.col(key_col).alias(key), F.col(name_col).alias(name)), key, "left")
+    return rows

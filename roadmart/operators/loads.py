@@ -1,4 +1,4 @@
-"""Dimension loading policies over a snapshot-store transaction."""
+"""Loading policies for dimensions: what is stored stays, and only new rows are written."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators.keys import keys_for_new_members
+from roadmart.operators.keys import new_members
+from roadmart.session import stored
 from roadmart.sources.store import Transaction
 
 
@@ -15,18 +16,13 @@ def append_new_keys(tx: Transaction, table: str, incoming: DataFrame, key_cols:
                     extra: dict | None = None) -> DataFrame:
     """Append to ``table`` the incoming rows whose key it does not hold yet.
 
-    Stored rows are untouched; a missing table is created (never replaced).
-    ``extra`` adds literal columns to the appended rows only.  Returns the
-    table as written.
+    A missing table is created.  ``extra`` adds literal columns to the appended
+    rows.  Returns the whole table.
     """
-    incoming = incoming.dropDuplicates(list(key_cols))
-    if extra:
-        incoming = incoming.withColumns({k: F.lit(v) for k, v in extra.items()})
-    stored = tx.read_or_none(table)
-    if stored is None:
-        return tx.write(table, incoming)
-    new = incoming.join(stored.select(*key_cols), list(key_cols), "left_anti")
-    return tx.write(table, stored.unionByName(new.select(*stored.columns)))
+    new = incoming.dropDuplicates(list(key_cols))
+    if tx.exists(table):
+        new = new.join(tx.read(table).select(*key_cols), list(key_cols), "left_anti")
+    return tx.append(table, new.withColumns({k: F.lit(v) for k, v in (extra or {}).items()}))
 
 
 def seed_if_empty(tx: Transaction, table: str, incoming: DataFrame) -> DataFrame:
@@ -42,8 +38,16 @@ def append_members(tx: Transaction, table: str, incoming: DataFrame, natural_key
                    key_col: str) -> DataFrame:
     """Append new members with fresh surrogate keys; stored members keep theirs.
 
-    The table holds the natural key columns and ``key_col``.
+    The table holds ``key_col`` and the natural key columns.
     """
-    stored = tx.read_or_none(table)
-    keyed = keys_for_new_members(stored, incoming, natural_key, key_col)
-    return tx.write(table, keyed.select(key_col, *natural_key))
+    fresh = new_members(tx.read_or_none(table), incoming, natural_key, key_col)
+    return tx.append(table, fresh.select(key_col, *natural_key))
+
+
+def replace_rows(tx: Transaction, table: str, key: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to ``table`` in place of those with the same ``key``; returns the whole table."""
+    rows = stored(rows)
+    if rows.isEmpty():
+        return tx.read(table)
+    tx.remove(table, rows.select(key))
+    return tx.append(table, rows)

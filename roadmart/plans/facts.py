@@ -1,8 +1,7 @@
 """Fact tables built from staging and the stored dimensions.
 
-Facts keep natural keys of their dimension members (street id, calendar
-ids, vehicle and factor names, request id); every natural key is unique in
-its dimension, so the stored facts join back to them directly.  Lookups to
+The crash fact holds surrogate keys of streets, vehicle types and factors;
+calendar ids and request ids are natural keys everywhere.  Lookups to
 small dimensions become broadcast joins when Spark sees their stored size is
 small; the street lookup and the request-crash pairing shuffle on the
 location, where adaptive execution splits the hot location.
@@ -14,16 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions import categories, datetimes
-from roadmart.operators.keys import assign_keys, running_start
+from roadmart.operators.keys import assign_keys, running_start, with_names
 from roadmart.plans.dimensions import FACTOR_SLOTS, VEHICLE_SLOTS
 from roadmart.session import stored
 
-CRASH_FACT_COLUMNS = (
-    "crash_fact_id", "streetid", "date_dim_id", "time_dim_id", "month_year_id",
-    *[f"vehicle_type_{i}" for i in range(1, 6)], *[f"contributing_factor_{i}" for i in range(1, 6)],
-    "total_injured", "total_killed", "pedestrians_injured", "pedestrians_killed",
-    "cyclists_injured", "cyclists_killed", "motorists_injured", "motorists_killed",
-)
+#: What the crash fact stores of the five vehicle types and factors: their members' surrogate keys.
+VEHICLE_KEYS = {f"vehicle_type_{i}_id": f"vehicle_type_{i}" for i in range(1, 6)}
+FACTOR_KEYS = {f"contributing_factor_{i}_id": f"contributing_factor_{i}" for i in range(1, 6)}
 
 _MEASURES = {
     "total_injured": "number_of_persons_injured",
@@ -36,6 +32,12 @@ _MEASURES = {
     "motorists_killed": "number_of_motorist_killed",
 }
 
+#: The crash fact as stored, and with natural keys in place of surrogate ones.
+CRASH_FACT_STORED = ("crash_fact_id", "street_dim_id", "date_dim_id", "time_dim_id", "month_year_id", *VEHICLE_KEYS,
+                     *FACTOR_KEYS, *_MEASURES)
+CRASH_FACT_COLUMNS = ("crash_fact_id", "streetid", "date_dim_id", "time_dim_id", "month_year_id",
+                      *VEHICLE_KEYS.values(), *FACTOR_KEYS.values(), *_MEASURES)
+
 
 def _filled_location(df: DataFrame) -> list:
     return [F.coalesce("street", F.lit("")).alias("_sn"),
@@ -43,38 +45,47 @@ def _filled_location(df: DataFrame) -> list:
             F.coalesce("zip_code", F.lit("")).alias("_sz")]
 
 
-def crash_fact_rows(staged_crashes: DataFrame, streetdim: DataFrame, datedim: DataFrame,
-                    timedim: DataFrame, monthyeardim: DataFrame, vehicletypedim: DataFrame,
-                    factordim: DataFrame) -> DataFrame:
-    """One row per dated staged crash whose 14 dimension lookups succeed,
-    keyed by its ``line_no`` (no surrogate key yet)."""
+def crash_fact(staged_crashes: DataFrame, streetdim: DataFrame, datedim: DataFrame, timedim: DataFrame,
+               monthyeardim: DataFrame, vehicletypedim: DataFrame, factordim: DataFrame) -> DataFrame:
+    """One row per dated staged crash whose 14 dimension lookups succeed.
+
+    Streets, vehicle types and factors are held by their surrogate keys.  The
+    crash's feed position, unique already, is the row's own key.
+    """
+    vehicles, factors = dict(zip(VEHICLE_SLOTS, VEHICLE_KEYS)), dict(zip(FACTOR_SLOTS, FACTOR_KEYS))
     c = staged_crashes.where(F.col("crash_datetime").isNotNull()).select(
-        "line_no", *_filled_location(staged_crashes),
+        F.col("line_no").alias("crash_fact_id"), *_filled_location(staged_crashes),
         datetimes.date_dim_id(F.to_date("crash_datetime")).alias("date_dim_id"),
         datetimes.time_dim_id("crash_datetime").alias("time_dim_id"),
-        datetimes.month_year_id("crash_datetime").alias("month_year_id"),
-        *[F.col(s).alias(f"vehicle_type_{i}") for i, s in enumerate(VEHICLE_SLOTS, 1)],
-        *[F.col(s).alias(f"contributing_factor_{i}") for i, s in enumerate(FACTOR_SLOTS, 1)],
-        *[F.col(src).alias(dst) for dst, src in _MEASURES.items()],
-    )
+        datetimes.month_year_id("crash_datetime").alias("month_year_id"), *vehicles, *factors,
+        *[F.col(src).alias(dst) for dst, src in _MEASURES.items()])
     s = streetdim.select(F.col("streetname").alias("_sn"), F.col("borough").alias("_sb"),
-                         F.col("zipcode").alias("_sz"), "streetid")
-    c = c.join(s, ["_sn", "_sb", "_sz"], "inner")
-    c = c.join(datedim.select("date_dim_id"), "date_dim_id", "left_semi")
-    c = c.join(timedim.select("time_dim_id"), "time_dim_id", "left_semi")
-    c = c.join(monthyeardim.select("month_year_id"), "month_year_id", "left_semi")
-    for i in range(1, 6):
-        v = vehicletypedim.select(F.col("vehiclename").alias(f"vehicle_type_{i}"))
-        c = c.join(v, f"vehicle_type_{i}", "left_semi")
-    for i in range(1, 6):
-        f = factordim.select(F.col("contributing_factor").alias(f"contributing_factor_{i}"))
-        c = c.join(f, f"contributing_factor_{i}", "left_semi")
-    return c.select("line_no", *[x for x in CRASH_FACT_COLUMNS if x != "crash_fact_id"])
+                         F.col("zipcode").alias("_sz"), "street_dim_id")
+    c = c.join(s, ["_sn", "_sb", "_sz"])
+    for dim, key in ((datedim, "date_dim_id"), (timedim, "time_dim_id"), (monthyeardim, "month_year_id")):
+        c = c.join(dim.select(key), key, "left_semi")
+    for slots, dim, key, name in ((vehicles, vehicletypedim, "vehicletype_dim_id", "vehiclename"),
+                                  (factors, factordim, "contributing_factor_id", "contributing_factor")):
+        for slot, slot_key in slots.items():
+            c = c.join(dim.select(F.col(name).alias(slot), F.col(key).alias(slot_key)), slot)
+    return c.select(*CRASH_FACT_STORED)
+
+
+def with_vehicles(fact: DataFrame, vehicletypedim: DataFrame) -> DataFrame:
+    """The stored crash fact with the names of the five vehicle types."""
+    return with_names(fact, VEHICLE_KEYS, vehicletypedim, "vehicletype_dim_id", "vehiclename")
 
 
-def crash_fact(rows: DataFrame) -> DataFrame:
-    """Crash fact rows; the crash's feed position, unique already, is its key."""
-    return rows.withColumn("crash_fact_id", F.col("line_no")).select(*CRASH_FACT_COLUMNS, "line_no")
+def with_factors(fact: DataFrame, factordim: DataFrame) -> DataFrame:
+    """The stored crash fact with the names of the five contributing factors."""
+    return with_names(fact, FACTOR_KEYS, factordim, "contributing_factor_id", "contributing_factor")
+
+
+def crash_fact_with_natural_keys(fact: DataFrame, streetdim: DataFrame, vehicletypedim: DataFrame,
+                                 factordim: DataFrame) -> DataFrame:
+    """The stored crash fact as people read it."""
+    named = with_factors(with_vehicles(fact, vehicletypedim), factordim)
+    return named.join(streetdim.select("street_dim_id", "streetid"), "street_dim_id").select(*CRASH_FACT_COLUMNS)
 
 
 REQUEST_FACT_COLUMNS = ("requestfactid", "requestid", "month_year_id", "borough", "total_approved",
@@ -82,8 +93,11 @@ REQUEST_FACT_COLUMNS = ("requestfactid", "requestid", "month_year_id", "borough"
 
 
 def request_fact(staged_requests: DataFrame, boroughdim: DataFrame, monthyeardim: DataFrame,
-                 current_requests: DataFrame) -> DataFrame:
-    """Approved, denied and in-review counts per request, borough and month added."""
+                 current_requests: DataFrame, last_key: int = 0) -> DataFrame:
+    """Approved, denied and in-review counts per request, borough and month added.
+
+    Rows are numbered from ``last_key`` + 1.
+    """
     r = staged_requests.where(F.col("date_added").isNotNull() & F.col("borough").isNotNull())
     g = (r.groupBy(F.col("request_id").alias("requestid"),
                    datetimes.month_year_id("date_added").alias("month_year_id"), "borough")
@@ -94,7 +108,7 @@ def request_fact(staged_requests: DataFrame, boroughdim: DataFrame, monthyeardim
     g = g.join(boroughdim.select("borough"), "borough", "left_semi")
     g = g.join(monthyeardim.select("month_year_id"), "month_year_id", "left_semi")
     g = g.join(current_requests.select("requestid"), "requestid", "left_semi")
-    keyed = assign_keys(g, ["requestid", "month_year_id", "borough"], "requestfactid")
+    keyed = assign_keys(g, ["requestid", "month_year_id", "borough"], "requestfactid", last_key)
     return keyed.select(*REQUEST_FACT_COLUMNS)
 
 
@@ -106,13 +120,18 @@ def request_location_agg(staged_requests: DataFrame, streetdim: DataFrame,
                          current_requests: DataFrame) -> DataFrame:
     """Each current, dated request resolved to its street member (plain
     equality: a null part never matches) with approved and denied flags."""
+    return located_requests(staged_requests, streetdim, current_requests).select(*RLA_COLUMNS)
+
+
+def located_requests(staged_requests: DataFrame, streetdim: DataFrame, current_requests: DataFrame) -> DataFrame:
+    """``request_location_agg`` with the requests' feed positions."""
     r = (staged_requests.where(F.col("date_added").isNotNull())
          .join(current_requests.select(F.col("requestid").alias("request_id")), "request_id", "left_semi"))
     s = streetdim.select(F.col("streetname").alias("street"), "borough", F.col("zipcode").alias("zip_code"),
                          "streetid")
     j = r.join(s, ["street", "borough", "zip_code"], "inner")
     return j.select(
-        F.col("request_id").alias("requestid"),
+        "line_no", F.col("request_id").alias("requestid"),
         F.to_date("date_added").alias("requestdate"),
         datetimes.time_text("date_added").alias("requesttime"),
         "streetid", "street", F.col("zip_code").alias("zipcode"), "borough",
@@ -176,22 +195,35 @@ def numbered_pairs(left: DataFrame, right: DataFrame, keys: list[str], left_id:
             .drop("_row", "_col", "_start", "_width", "_i", "_j"))
 
 
-def street_request_crash_fact(rla: DataFrame, staged_crashes: DataFrame) -> DataFrame:
-    """Every resolvable request paired with every dated crash at its location."""
-    # Every per-request and per-crash expression is computed before the join,
-    # so the pairing itself only puts prepared columns together.
-    requests = rla.select(
-        "requestid", "street", "borough", "zipcode", "streetid",
-        datetimes.date_dim_id("requestdate").alias("requestdate_dimid"),
-        F.concat(F.lit("TIME"), F.regexp_replace("requesttime", ":", "")).alias("requesttime_dimid"),
-        "approved_speed_reducers", "denied_speed_reducers")
-    crashes = dated_crash_locations(staged_crashes).select(
-        "street", "borough", "zipcode", "line_no",
+#: A request's side of its pairs, and a crash's.
+PAIR_REQUEST_COLUMNS = ("request_line", "requestid", "street", "borough", "zipcode", "streetid", "requestdate_dimid",
+                        "requesttime_dimid", "approved_speed_reducers", "denied_speed_reducers")
+PLACE = ("street", "borough", "zipcode")
+
+
+def pair_requests(located: DataFrame) -> DataFrame:
+    """What the pairs of each request say about it, from ``located_requests``."""
+    return located.withColumns({
+        "request_line": F.col("line_no"), "requestdate_dimid": datetimes.date_dim_id("requestdate"),
+        "requesttime_dimid": F.concat(F.lit("TIME"), F.regexp_replace("requesttime", ":", ""))}).select(*PAIR_REQUEST_COLUMNS)
+
+
+def pair_crashes(staged_crashes: DataFrame) -> DataFrame:
+    """What the pairs of each dated crash say about it."""
+    return dated_crash_locations(staged_crashes).select(
+        F.col("line_no").alias("crash_line"), *PLACE,
         datetimes.date_dim_id(F.to_date("crash_datetime")).alias("crashdate_dimid"),
         datetimes.time_dim_id("crash_datetime").alias("crashtime_dimid"),
         F.col("collision_id").cast("string").alias("crash_id"))
-    return numbered_pairs(requests, crashes, ["street", "borough", "zipcode"], "requestid", "line_no",
-                          "street_request_crash_fact_id").select(*PAIR_FACT_COLUMNS)
+
+
+def street_request_crash_fact(requests: DataFrame, crashes: DataFrame, keys: tuple[str, ...] = PLACE) -> DataFrame:
+    """Every one of ``pair_requests`` with every one of ``pair_crashes`` at its place.
+
+    ``request_line`` and ``crash_line`` say which rows a pair comes from.
+    """
+    return numbered_pairs(requests, crashes, [*keys], "request_line", "crash_line", "street_request_crash_fact_id").select(
+        *PAIR_FACT_COLUMNS, "request_line", "crash_line")
 
 
 CRASH_BOROUGH_MONTH_COLUMNS = ("borough", "month_year_id", "total_crashes", "total_injured", "total_killed",
@@ -217,6 +249,28 @@ def crash_borough_month(staged_crashes: DataFrame, boroughdim: DataFrame) -> Dat
                     per_hundred("total_killed", "total_crashes").alias("killed_rate_percentage"))
 
 
+def merge_borough_month(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Add per-(borough, month) sums of a batch to the running sums."""
+    keys = ["borough", "month_year_id"]
+    sums = ["total_crashes", "total_injured", "total_killed"]
+    if old is None:
+        merged = new.select(*keys, *sums)
+    else:
+        o = old.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in sums])
+        n = new.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in sums])
+        j = o.join(n, keys, "full_outer")
+
+        def add(c):
+            a, b = F.col(f"_o_{c}"), F.col(f"_n_{c}")
+            return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
+                F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast("long").alias(c)
+
+        merged = j.select(*keys, *[add(c) for c in sums])
+    return merged.select(*keys, *sums,
+                         per_hundred("total_injured", "total_crashes").alias("injury_rate_percentage"),
+                         per_hundred("total_killed", "total_crashes").alias("killed_rate_percentage"))
+
+
 REQUEST_BOROUGH_MONTH_COLUMNS = ("borough", "month_year_id", "request_in_review", "approved_requests",
                                  "denied_requests")
 

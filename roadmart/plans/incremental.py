@@ -1,4 +1,4 @@
-"""Incremental crash staging and crash-fact refresh.
+"""Crash staging that can be continued as more of the feed arrives.
 
 Staged crashes depend on the whole feed in two ways: a record repeated later
 is dropped against its first copy, and a crash without a ZIP takes the first
@@ -24,14 +24,14 @@ crash's own ZIP (``crash_rows``) and fill ZIPs when reading
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import dedup_records
 from roadmart.operators.lookup import broadcast_if_small, fill_from_lookup, null_safe_condition
-from roadmart.plans import facts, staging
+from roadmart.plans import staging
 from roadmart.session import stored
-from roadmart.sources.store import SnapshotStore, Transaction
+from roadmart.sources.store import Transaction
 
 ZIP_GIVEN = "zip_given"
 RECORD_HASH = "_record_hash"
@@ -87,32 +87,21 @@ def initial_crash_state(tx: Transaction, collisions_raw: DataFrame, points: Data
     return tx.write("staging_crashes", staged_with_given(rows, lookup))
 
 
-def apply_crash_increment(tx: Transaction, new_raw: DataFrame, points: DataFrame,
-                          mapping_latest: DataFrame, rewrite_staging: bool = True) -> DataFrame:
-    """Stage newly arrived raw crashes on top of the stored crash state.
+def new_crash_records(tx: Transaction, new_raw: DataFrame) -> DataFrame:
+    """Records of ``new_raw`` that aren't stored yet; they are now."""
+    new = stored(drop_known_records(with_record_hash(dedup_records(new_raw, "line_no")), tx.read_or_none("crash_records")))
+    tx.append("crash_records", new)
+    return new.drop(RECORD_HASH)
+
 
-    Returns the cleaned new rows (ZIP as given).  Writes the grown
-    ``crash_records`` and the merged ``zip_first_seen`` to ``tx``; then
-    either a new ``staging_crashes`` snapshot (``rewrite_staging``) or one
-    more part of the append-only ``crash_rows``.
+def apply_crash_increment(tx: Transaction, new_raw: DataFrame, points: DataFrame, mapping_latest: DataFrame) -> DataFrame:
+    """Add newly arrived raw crashes to the stored records, rows and ZIP lookup.
+
+    Returns the cleaned new rows, with their ZIPs as given.
     """
-    new = drop_known_records(with_record_hash(dedup_records(new_raw, "line_no")), tx.read_or_none("crash_records"))
-    new = new.persist()
-    new_rows = staging.clean_crashes(new.drop(RECORD_HASH), points, mapping_latest).persist()
-    tx.append("crash_records", new)
-    lookup = tx.write("zip_first_seen", merge_first_seen(tx.read_or_none("zip_first_seen"),
-                                                         first_seen_zips(new_rows)))
-    if not rewrite_staging:
-        tx.append("crash_rows", new_rows.withColumn(ZIP_GIVEN, F.col("zip_code")))
-        new.unpersist()
-        return new_rows
-    old = tx.read_or_none("staging_crashes")
-    rows = new_rows
-    if old is not None:
-        old_rows = old.withColumn("zip_code", F.col(ZIP_GIVEN)).select(*staging.CRASH_STAGING_COLUMNS)
-        rows = old_rows.unionByName(new_rows)
-    tx.write("staging_crashes", staged_with_given(rows, lookup))
-    new.unpersist()
+    new_rows = stored(staging.clean_crashes(new_crash_records(tx, new_raw), points, mapping_latest))
+    tx.write("zip_first_seen", merge_first_seen(tx.read_or_none("zip_first_seen"), first_seen_zips(new_rows)))
+    tx.append("crash_rows", new_rows.withColumn(ZIP_GIVEN, F.col("zip_code")))
     return new_rows
 
 
@@ -120,50 +109,3 @@ def staged_from_parts(crash_rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Staged crashes from append-only rows (own ZIP) and the ZIP lookup."""
     rows = crash_rows.withColumn("zip_code", F.col(ZIP_GIVEN)).select(*staging.CRASH_STAGING_COLUMNS)
     return staged_with_given(rows, lookup)
-
-
-def refresh_crash_fact(spark: SparkSession, store: SnapshotStore, new_raw: DataFrame,
-                       prepared_requests: DataFrame, mapping_latest: DataFrame) -> DataFrame:
-    """Bring the warehouse up to date with newly arrived raw crashes.
-
-    Dimensions gain new members (stored keys kept).  Crash-fact rows are
-    recomputed only for new crashes and for earlier crashes whose ZIP the new
-    rows supplied or changed (requests, which borrow crash ZIPs, are restaged too);
-    a crash keeps its ``crash_fact_id``.  The other facts are rebuilt from the new
-    staging, and everything is published as one snapshot.
-    """
-    from roadmart.plans import warehouse
-
-    tx = store.transaction()
-    old_staged = tx.read("staging_crashes").select("line_no", F.col("zip_code").alias("_old_zip"))
-    new_rows = apply_crash_increment(tx, new_raw, staging.request_points(prepared_requests), mapping_latest)
-    t = {"staging_crashes": tx.read("staging_crashes")}
-    t["staging_requests"] = tx.write("staging_requests", staging.stage_requests(
-        prepared_requests, staging.zip_lookup(t["staging_crashes"])))
-    t.update(warehouse.load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
-    t["streetdim"] = warehouse.load_street_dimension(tx, t["staging_crashes"], t["staging_requests"])
-    t.update(warehouse.load_small_dimensions(tx, spark, t["staging_crashes"]))
-    t["requestdim"] = tx.read("requestdim")
-
-    sc = t["staging_crashes"]
-    revised_zip = (sc.join(old_staged, "line_no", "inner")
-                     .where(~F.col("_old_zip").eqNullSafe(F.col("zip_code"))))
-    changed_ids = (revised_zip.select("line_no")
-                   .unionByName(new_rows.select("line_no"))
-                   .distinct())
-    changed_staged = sc.join(changed_ids, "line_no", "left_semi")
-    rows = facts.crash_fact_rows(changed_staged, t["streetdim"], t["datedim"], t["timedim"],
-                                 t["monthyeardim"], t["vehicletypedim"], t["contributingfactor_dim"])
-    kept = tx.read("crash_fact").join(changed_ids, "line_no", "left_anti")
-    tx.write("crash_fact", kept.unionByName(facts.crash_fact(rows)))
-
-    current = warehouse.current_requests(t["requestdim"])
-    sr = t["staging_requests"]
-    rla = facts.request_location_agg(sr, t["streetdim"], current)
-    tx.write("street_request_crash_fact", facts.street_request_crash_fact(rla, sc))
-    cbm = facts.crash_borough_month(sc, t["boroughdim"])
-    rbm = facts.request_borough_month(sr, t["boroughdim"], current)
-    tx.write("crash_request_borough_month_fact", facts.borough_month_fact(cbm, rbm))
-    tx.commit()
-    new_rows.unpersist()
-    return store.read("crash_fact")

@@ -22,7 +22,7 @@ from roadmart.operators import quality
 from roadmart.operators.dedup import dedup_records
 from roadmart.operators.keys import assign_keys
 from roadmart.plans import dimensions as dims
-from roadmart.plans import facts, reports, request_reports, staging, warehouse
+from roadmart.plans import facts, refresh, reports, request_history, request_reports, staging, warehouse
 from roadmart.plans.incremental import ZIP_GIVEN
 from roadmart.session import checkpoint_root
 from roadmart.sources.raw import read_raw
@@ -340,22 +340,23 @@ def surrogate_keys(spark, source_dir):
 
 def request_history_load(spark, source_dir):
     """The request history after the initial extract and every later one."""
-    wh = warehouse_store(spark, source_dir)
-    hist = SnapshotStore(spark, store_root(spark, source_dir, "request-history",
-                                             (*WAREHOUSE_INPUTS, "request_deltas")))
-    return warehouse.request_history_load(spark, hist, wh.read("staging_crashes"), wh.read("staging_requests"),
-                                          _raw(spark, source_dir, "request_deltas"))
+    hist = SnapshotStore(spark, store_root(spark, source_dir, "request-history", ("reducer_requests", "request_deltas")))
+    return request_history.request_history_load(
+        hist, staging.prepare_requests(_raw(spark, source_dir, "reducer_requests")), _raw(spark, source_dir, "request_deltas"))
 
 
-def warehouse_request_refresh(spark, source_dir):
-    """The request fact after every later extract went through a warehouse of its own."""
+def refreshed_store(spark, source_dir) -> SnapshotStore:
+    """A warehouse of its own that every later request extract went through."""
     store = SnapshotStore(spark, store_root(spark, source_dir, "refreshed", (*WAREHOUSE_INPUTS, "request_deltas")))
     if not store.exists("requestfact"):
-        loaded, tx = warehouse_store(spark, source_dir), store.transaction()
-        for table in warehouse.WAREHOUSE_TABLES:
-            tx.write(table, loaded.read(table))
-        tx.commit()
-    return warehouse.refresh_requests(store, _raw(spark, source_dir, "request_deltas")).select(*facts.REQUEST_FACT_COLUMNS)
+        warehouse.full_load_from(spark, store, source_dir)
+    refresh.refresh_requests(store, _raw(spark, source_dir, "request_deltas"))
+    return store
+
+
+def warehouse_request_refresh(spark, source_dir):
+    """The request fact after every later extract went through the warehouse."""
+    return refreshed_store(spark, source_dir).read("requestfact").select(*facts.REQUEST_FACT_COLUMNS)
 
 
 def request_status_transitions(spark, source_dir):
@@ -364,6 +365,14 @@ def request_status_transitions(spark, source_dir):
     return status_transitions(request_history_load(spark, source_dir))
 
 
+def request_outcomes_as_of(spark, source_dir, dates=None):
+    """Each borough's request outcomes as they stood on earlier dates: by default those of all extracts."""
+    from roadmart.plans.history_reports import outcomes_as_of
+    store = refreshed_store(spark, source_dir)
+    dates = dates or [request_history.INITIAL_AS_OF, *request_history.extract_dates(_raw(spark, source_dir, "request_deltas"))]
+    return outcomes_as_of(store.read("requestdim"), store.read("staging_requests"), dates)
+
+
 # -- facts -----------------------------------------------------------------------------
 def warehouse_full_load(spark, source_dir):
     """Row counts of every stored warehouse table after the full load."""
@@ -372,7 +381,13 @@ def warehouse_full_load(spark, source_dir):
 
 def crash_fact_load(spark, source_dir):
     """The crash fact with natural keys."""
-    return _stored(spark, source_dir, "crash_fact").select(*facts.CRASH_FACT_COLUMNS)
+    return crash_fact_as_read(warehouse_store(spark, source_dir))
+
+
+def crash_fact_as_read(store: SnapshotStore) -> DataFrame:
+    """The stored crash fact with natural keys in place of surrogate ones."""
+    return facts.crash_fact_with_natural_keys(*map(store.read, ("crash_fact", "streetdim", "vehicletypedim",
+                                                                "contributingfactor_dim")))
 
 
 def request_fact_load(spark, source_dir):
@@ -392,7 +407,7 @@ def borough_month_fact_load(spark, source_dir):
 
 def _rla(store: SnapshotStore) -> DataFrame:
     return facts.request_location_agg(store.read("staging_requests"), store.read("streetdim"),
-                                      warehouse.current_requests(store.read("requestdim")))
+                                      request_history.current_requests(store.read("requestdim")))
 
 
 def request_location_agg(spark, source_dir):
@@ -410,7 +425,7 @@ def request_borough_month(spark, source_dir):
     """Current request outcomes per borough and month added."""
     s = warehouse_store(spark, source_dir)
     return facts.request_borough_month(s.read("staging_requests"), s.read("boroughdim"),
-                                       warehouse.current_requests(s.read("requestdim")))
+                                       request_history.current_requests(s.read("requestdim")))
 
 
 # -- quality -----------------------------------------------------------------------------
@@ -457,9 +472,23 @@ def crashes_by_month(spark, source_dir):
     return reports.crashes_by_month(*_fact_and_months(spark, source_dir, "crash_fact"))
 
 
+def _factors(spark, source_dir) -> DataFrame:
+    s = warehouse_store(spark, source_dir)
+    return facts.with_factors(s.read("crash_fact"), s.read("contributingfactor_dim"))
+
+
+def _vehicles(spark, source_dir) -> DataFrame:
+    s = warehouse_store(spark, source_dir)
+    return facts.with_vehicles(s.read("crash_fact"), s.read("vehicletypedim"))
+
+
+def _vehicles_and_factors(spark, source_dir) -> DataFrame:
+    return facts.with_factors(_vehicles(spark, source_dir), _stored(spark, source_dir, "contributingfactor_dim"))
+
+
 def crashes_by_month_factor(spark, source_dir):
     """Crashes per month and contributing factor."""
-    return reports.crashes_by_month_factor(*_fact_and_months(spark, source_dir, "crash_fact"))
+    return reports.crashes_by_month_factor(_factors(spark, source_dir), _stored(spark, source_dir, "monthyeardim"))
 
 
 def top_factor_per_month(spark, source_dir):
@@ -469,27 +498,28 @@ def top_factor_per_month(spark, source_dir):
 
 def crashes_by_factor(spark, source_dir):
     """Contributing factors ranked by crashes naming them."""
-    return reports.crashes_by_factor(_stored(spark, source_dir, "crash_fact"))
+    return reports.crashes_by_factor(_factors(spark, source_dir))
 
 
 def factors_for_vehicle(spark, source_dir, vehicle: str = "SEDAN"):
     """Contributing factors among crashes involving one vehicle type."""
-    return reports.factors_for_vehicle(_stored(spark, source_dir, "crash_fact"), vehicle)
+    return reports.factors_for_vehicle(_vehicles_and_factors(spark, source_dir), vehicle)
 
 
 def vehicle_type_comparison(spark, source_dir):
     """Crash counts and casualties by vehicle type involved."""
-    return reports.vehicle_type_comparison(_stored(spark, source_dir, "crash_fact"))
+    return reports.vehicle_type_comparison(_vehicles(spark, source_dir))
 
 
 def crash_trend_by_vehicle_month(spark, source_dir):
     """Crashes and injuries per vehicle type and month."""
-    return reports.crash_trend_by_vehicle_month(*_fact_and_months(spark, source_dir, "crash_fact"))
+    return reports.crash_trend_by_vehicle_month(_vehicles(spark, source_dir), _stored(spark, source_dir, "monthyeardim"))
 
 
 def crash_dashboard_cube(spark, source_dir):
     """Crashes and casualties by year, borough, vehicle type and factor, totals included."""
-    return reports.crash_cube(*_fact_and_months(spark, source_dir, "crash_fact"), _stored(spark, source_dir, "streetdim"))
+    return reports.crash_cube(_vehicles_and_factors(spark, source_dir), _stored(spark, source_dir, "monthyeardim"),
+                              _stored(spark, source_dir, "streetdim"))
 
 
 def request_zip_conflicts(spark, source_dir):
@@ -617,6 +647,24 @@ def approx_distinct_locations(spark, source_dir):
     return distinct_locations(_stored(spark, source_dir, "staging_crashes"))
 
 
+def distinct_crash_rollup(spark, source_dir):
+    """Estimated number of different crashes per borough and year, from stored summaries."""
+    from roadmart.plans.locations import crash_summaries, distinct_crash_rollup as rollup
+    store = warehouse_store(spark, source_dir)
+    if not store.exists("crash_summaries"):
+        tx = store.transaction()
+        tx.write("crash_summaries", crash_summaries(store.read("staging_crashes")), partition_by=["year"])
+        tx.commit()
+    return rollup(store.read("crash_summaries"))
+
+
+def crash_hotspots(spark, source_dir):
+    """Places where crashes cluster significantly, with the speed reducers installed and requested there."""
+    from roadmart.plans.locations import crash_hotspots as hotspots
+    s = warehouse_store(spark, source_dir)
+    return hotspots(s.read("staging_crashes"), s.read("staging_requests"))
+
+
 def heavy_hitter_streets(spark, source_dir):
     """Streets holding at least one percent of all crashes."""
     from roadmart.plans.locations import heavy_hitter_streets as hot_streets

@@ -115,12 +115,11 @@ def crash_cube(crash_fact: DataFrame, monthyeardim: DataFrame, streetdim: DataFr
         return F.explode(F.concat(F.col(values), F.array(F.lit(None).cast("string"))))
 
     figures = [F.sum(c).cast("long").alias(c) for c in ("crashes", "injured", "killed")]
-    alike = (crash_fact.groupBy("month_year_id", "streetid", involved(FACT_VEHICLES).alias("vehicles"),
+    alike = (crash_fact.groupBy("month_year_id", "street_dim_id", involved(FACT_VEHICLES).alias("vehicles"),
                                 involved(FACT_FACTORS).alias("factors"))
              .agg(F.count(F.lit(1)).alias("crashes"), F.sum("total_injured").alias("injured"),
                   F.sum("total_killed").alias("killed")))
-    boroughs = streetdim.groupBy("streetid").agg(F.min("borough").alias("borough"))
-    placed = (with_month_year(alike, monthyeardim).join(boroughs, "streetid")
+    placed = (with_month_year(alike, monthyeardim).join(streetdim.select("street_dim_id", "borough"), "street_dim_id")
               .groupBy("year", "borough", "vehicles", "factors").agg(*figures))
     detail = (placed.withColumn("vehicle_type", or_all("vehicles")).withColumn("contributing_factor", or_all("factors"))
               .groupBy("year", "borough", "vehicle_type", "contributing_factor").agg(*figures))
@@ -261,10 +260,9 @@ def street_summary_by_year(rla: DataFrame, dated_crashes: DataFrame,
                    F.sum("denied_speed_reducers").cast("long").alias("denied_speed_reducers")))
     crashes = (dated_crashes.select(F.year("crash_datetime").cast("int").alias("year"), "street", "zipcode",
                                     "borough", F.col("collision_id").cast("string").alias("crash_id"))
-               .where(F.col("crash_id").isNotNull())
                .distinct()
                .groupBy("street", "zipcode", "borough", "year")
-               .agg(F.count(F.lit(1)).cast("long").alias("total_crashes")))
+               .agg(F.count("crash_id").cast("long").alias("total_crashes")))
     j = req.join(crashes, ["street", "zipcode", "borough", "year"], "inner")
     if excluded_years:
         j = j.where(~F.col("year").isin(*excluded_years))

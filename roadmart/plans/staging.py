@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from roadmart.functions import categories, datetimes, rules, streets
 from roadmart.operators.dedup import dedup_records, keep_first
-from roadmart.operators.lookup import (attach_lookup, broadcast_if_small, fill_from_lookup,
-                                       first_value_lookup, latest_first_appearance, override_by_match)
+from roadmart.operators.lookup import (attach_lookup, fill_from_lookup, first_value_lookup,
+                                       latest_first_appearance, override_by_match)
 from roadmart.sources.raw import ADMIN_COLUMNS, CASUALTY_COLUMNS, FACTOR_COLUMNS, VEHICLE_COLUMNS, read_raw
 
 CRASH_STAGING_COLUMNS = (
@@ -67,20 +67,24 @@ def vehicle_mapping_latest(mapping: DataFrame) -> DataFrame:
                    .agg(F.max_by("convert_to", "line_no").alias("convert_to")))
 
 
+#: Largest vehicle mapping, in rows, that is looked up inside the row instead of joined.
+MAPPING_LIMIT = 500
+
+
 def recode_vehicles(df: DataFrame, mapping_latest: DataFrame,
                     slots=VEHICLE_COLUMNS, out=tuple(f"vehicle_{i}" for i in range(1, 6))) -> DataFrame:
     """Recode vehicle slots: null -> 'UNKNOWN'; an exact mapping hit -> its
     target, or 'No_Vehicle' for a null target; anything else unchanged."""
-    m = broadcast_if_small(mapping_latest.select("vehicle_type", "convert_to"))
-    for i, (slot, name) in enumerate(zip(slots, out)):
-        mi = m.select(F.col("vehicle_type").alias(f"_vt{i}"), F.col("convert_to").alias(f"_ct{i}"))
-        df = df.join(mi, df[slot] == mi[f"_vt{i}"], "left")
-        df = df.withColumn(name, F.when(F.col(slot).isNull(), F.lit(rules.EMPTY_VEHICLE_LABEL))
-                                  .when(F.col(f"_vt{i}").isNotNull(),
-                                        F.coalesce(F.col(f"_ct{i}"), F.lit(rules.UNMAPPED_TARGET_LABEL)))
-                                  .otherwise(F.col(slot)))
-        df = df.drop(f"_vt{i}", f"_ct{i}")
-    return df
+    m = mapping_latest.select("vehicle_type", F.coalesce("convert_to", F.lit(rules.UNMAPPED_TARGET_LABEL)).alias("convert_to"))
+    targets = {r.vehicle_type: r.convert_to for r in m.limit(MAPPING_LIMIT + 1).collect()}
+    if 0 < len(targets) <= MAPPING_LIMIT:
+        found = {slot: F.try_element_at(streets.literal_map(targets), F.col(slot)) for slot in slots}
+    else:
+        found = {slot: F.col(f"_to_{slot}") for slot in slots}
+        for slot in slots:
+            df = df.join(m.select(F.col("vehicle_type").alias(slot), F.col("convert_to").alias(f"_to_{slot}")), slot, "left")
+    return df.withColumns({name: F.when(F.col(slot).isNull(), F.lit(rules.EMPTY_VEHICLE_LABEL)).otherwise(
+        F.coalesce(found[slot], slot)) for slot, name in zip(slots, out)}).drop(*[f"_to_{slot}" for slot in slots])
 
 
 def clean_factors(df: DataFrame, slots=FACTOR_COLUMNS,

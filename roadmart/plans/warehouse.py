@@ -1,44 +1,34 @@
 """Warehouse loads: raw extracts to a published, consistent snapshot.
 
 ``full_load`` writes both staging tables, appends new members to the eight
-dimensions, rebuilds the four facts from staging and publishes everything in
-one manifest version.  Rerunning it on the same inputs, or after a stop,
-publishes identical tables: dimensions only gain members they lack, facts are
-rebuilt rather than appended, and surrogate keys depend only on natural keys.
-
-``request_history_load`` applies later request extracts as type 2 history,
-publishing after each extract and resuming after the last published one.
+dimensions, builds the four facts from staging and publishes everything at once.
+Rerunning it on the same inputs, or after a stop, gives identical tables:
+dimensions only gain members they lack, facts are rebuilt rather than appended,
+and surrogate keys depend only on natural keys.  ``plans.refresh`` keeps a
+loaded warehouse up to date.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators.history import scd2_initial, scd2_merge, scd3_merge
+from roadmart.operators.history import scd2_merge, scd3_merge
 from roadmart.operators.keys import assign_keys
-from roadmart.operators.loads import append_members, append_new_keys
-from roadmart.operators.lookup import null_safe_condition
+from roadmart.operators.loads import append_members, append_new_keys, replace_rows
 from roadmart.operators.quality import row_reconciliation
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import staging
 from roadmart.plans.incremental import initial_crash_state
+from roadmart.plans.request_history import (INITIAL_AS_OF, REQUESTDIM_COLUMNS, current_requests, observe_requests,
+                                            request_versions_input)
 from roadmart.sources.csv_extract import read_csv_extract
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore, Transaction
 
-log = logging.getLogger(__name__)
-
-INITIAL_AS_OF = dt.date(2024, 1, 1)
-
-REQUESTDIM_COLUMNS = ("requestdimid", "requestid", "projectcode", "segmentid", "projectstatus",
-                      "statuscategory", "effective_start_date", "effective_end_date", "current_flag")
 REQUEST_TRACKED = ("projectstatus", "statuscategory")
 
 WAREHOUSE_TABLES = (
@@ -48,24 +38,8 @@ WAREHOUSE_TABLES = (
 )
 
 
-def request_versions_input(staged_requests: DataFrame) -> DataFrame:
-    """Staged requests as request-dimension attributes."""
-    return staged_requests.select(
-        F.col("request_id").alias("requestid"), F.col("project_code").alias("projectcode"),
-        F.col("segment_id").alias("segmentid"), F.col("project_status").alias("projectstatus"),
-        F.col("status_category").alias("statuscategory"))
-
-
-def current_requests(requestdim: DataFrame) -> DataFrame:
-    return requestdim.where(F.col("current_flag"))
-
-
-def initial_request_history(staged_requests: DataFrame, as_of=INITIAL_AS_OF) -> DataFrame:
-    return scd2_initial(request_versions_input(staged_requests), as_of, ["requestid"],
-                        "requestdimid").select(*REQUESTDIM_COLUMNS)
-
-
 def merge_request_extract(requestdim: DataFrame, staged_extract: DataFrame, as_of) -> DataFrame:
+    """The history after one more extract, which must be later than all before."""
     return scd2_merge(requestdim, request_versions_input(staged_extract), "requestid", REQUEST_TRACKED,
                       as_of, "requestdimid").select(*REQUESTDIM_COLUMNS)
 
@@ -85,8 +59,9 @@ class LoadResult:
     tables: dict[str, DataFrame]
 
 
-def load_calendar(tx: Transaction, staged_crashes: DataFrame, staged_requests: DataFrame) -> dict[str, DataFrame]:
-    observed = dims.observed_timestamps(staged_crashes, staged_requests)
+def load_calendar(tx: Transaction, *staged: DataFrame) -> dict[str, DataFrame]:
+    """Add the dates and times that staged crashes and requests mention."""
+    observed = dims.observed_timestamps(*staged)
     datedim = append_new_keys(tx, "datedim", dims.dim_date(observed), ["date_dim_id"])
     timedim = append_new_keys(tx, "timedim", dims.dim_time(observed), ["time_dim_id"])
     monthyeardim = append_new_keys(tx, "monthyeardim", dims.dim_month_year(datedim), ["month_year_id"])
@@ -94,8 +69,13 @@ def load_calendar(tx: Transaction, staged_crashes: DataFrame, staged_requests: D
 
 
 def load_street_dimension(tx: Transaction, staged_crashes: DataFrame, staged_requests: DataFrame) -> DataFrame:
+    """Merge the streets of staged crashes and requests; only members that are new or change are written."""
     incoming = dims.dim_street(dims.street_direction_history(staged_requests), staged_crashes)
-    return tx.write("streetdim", merge_streets(tx.read_or_none("streetdim"), incoming))
+    known = tx.read_or_none("streetdim")
+    merged = merge_streets(known, incoming)
+    if known is None:
+        return tx.write("streetdim", merged)
+    return replace_rows(tx, "streetdim", "street_dim_id", merged.subtract(known.select(*merged.columns)))
 
 
 def load_small_dimensions(tx: Transaction, spark: SparkSession, staged_crashes: DataFrame) -> dict[str, DataFrame]:
@@ -109,38 +89,28 @@ def load_small_dimensions(tx: Transaction, spark: SparkSession, staged_crashes:
     }
 
 
-def load_request_history(tx: Transaction, staged_requests: DataFrame, as_of=INITIAL_AS_OF) -> DataFrame:
-    """First load when the dimension is empty; otherwise merge the extract."""
-    stored = tx.read_or_none("requestdim")
-    if stored is None or stored.isEmpty():
-        return tx.write("requestdim", initial_request_history(staged_requests, as_of))
-    return tx.write("requestdim", merge_request_extract(stored, staged_requests, as_of))
-
-
 def build_facts(tx: Transaction, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    out = {}
-    rows = facts.crash_fact_rows(t["staging_crashes"], t["streetdim"], t["datedim"], t["timedim"], t["monthyeardim"],
-                                 t["vehicletypedim"], t["contributingfactor_dim"])
-    out["crash_fact"] = tx.write("crash_fact", facts.crash_fact(rows))
-    return out | build_request_facts(tx, t)
-
-
-def build_request_facts(tx: Transaction, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three facts that hold requests."""
+    """Write the four facts, and what later refreshes of them start from."""
     sc, sr = t["staging_crashes"], t["staging_requests"]
     current = current_requests(t["requestdim"])
-    out = {}
+    out = {"crash_fact": tx.write("crash_fact", facts.crash_fact(
+        sc, *[t[d] for d in ("streetdim", "datedim", "timedim", "monthyeardim", "vehicletypedim", "contributingfactor_dim")]))}
     out["requestfact"] = tx.write("requestfact", facts.request_fact(sr, t["boroughdim"], t["monthyeardim"], current))
-    rla = facts.request_location_agg(sr, t["streetdim"], current)
+    requests = tx.write("pair_requests", facts.pair_requests(facts.located_requests(sr, t["streetdim"], current)))
     out["street_request_crash_fact"] = tx.write("street_request_crash_fact",
-                                                facts.street_request_crash_fact(rla, sc))
-    cbm = facts.crash_borough_month(sc, t["boroughdim"])
-    rbm = facts.request_borough_month(sr, t["boroughdim"], current)
-    out["crash_request_borough_month_fact"] = tx.write("crash_request_borough_month_fact",
-                                                       facts.borough_month_fact(cbm, rbm))
+                                                facts.street_request_crash_fact(requests, facts.pair_crashes(sc)))
+    tx.write("crash_borough_month", facts.crash_borough_month(sc, t["boroughdim"]))
+    out["crash_request_borough_month_fact"] = build_borough_month_fact(tx)
     return out
 
 
+def build_borough_month_fact(tx: Transaction) -> DataFrame:
+    """Write the borough-month fact from the stored crash counts and the staged requests."""
+    requests = facts.request_borough_month(tx.read("staging_requests"), tx.read("boroughdim"),
+                                           current_requests(tx.read("requestdim")))
+    return tx.write("crash_request_borough_month_fact", facts.borough_month_fact(tx.read("crash_borough_month"), requests))
+
+
 def full_load(spark: SparkSession, store: SnapshotStore, collisions_raw: DataFrame,
               requests_raw: DataFrame, mapping_raw: DataFrame, as_of=INITIAL_AS_OF,
               corrected_streets: bool = False) -> LoadResult:
@@ -159,7 +129,8 @@ def full_load(spark: SparkSession, store: SnapshotStore, collisions_raw: DataFra
     t.update(load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
     t["streetdim"] = load_street_dimension(tx, t["staging_crashes"], t["staging_requests"])
     t.update(load_small_dimensions(tx, spark, t["staging_crashes"]))
-    t["requestdim"] = load_request_history(tx, t["staging_requests"], as_of)
+    observe_requests(tx, t["staging_requests"], as_of)
+    t["requestdim"] = tx.read("requestdim")
     t.update(build_facts(tx, t))
     version = tx.commit()
     return LoadResult(version, t)
@@ -200,78 +171,3 @@ def reconciliation(store: SnapshotStore) -> DataFrame:
         ("street_request_crash_fact", sr, store.read("street_request_crash_fact")),
         ("crash_request_borough_month_fact", cbm, store.read("crash_request_borough_month_fact")),
     ])
-
-
-# -- request history over later extracts -------------------------------------
-def applied_extracts(store: SnapshotStore) -> dict[dt.date, int | None]:
-    """Extract dates in the stored history and the rows each had; null for the initial load."""
-    entries = (entry.partition("=") for entry in (store.note("requestdim") or "").split(";") if entry)
-    return {dt.date.fromisoformat(day): int(rows) if rows else None for day, _, rows in entries}
-
-
-def apply_request_extracts(store: SnapshotStore, deltas_raw: DataFrame, staged_crashes: DataFrame,
-                           follow_up: Callable[[Transaction, DataFrame], None] | None = None) -> DataFrame:
-    """Apply each extract of ``deltas_raw`` in date order as a type 2 merge.
-
-    ``follow_up`` gets the transaction and the staged extract, to write tables
-    that are published together with the history.
-
-    After each extract the new ``requestdim`` snapshot is published, with the
-    dates and row counts of all applied extracts as its note.  An extract with
-    the same count is not applied again, so a stopped run resumes and a replay
-    changes nothing.  If more rows of the latest extract have arrived since, it
-    is merged again as a whole, onto the history as it was before it.  An older
-    extract that comes late can't be merged any more; it is logged as a warning.
-    """
-    sizes = {r.extract_date: r["count"] for r in deltas_raw.groupBy("extract_date").count().collect()}
-    for d in sorted(sizes):
-        applied = applied_extracts(store)
-        if applied.get(d, 0) == sizes[d]:
-            continue
-        if applied and d < max(applied) or d in applied and applied[d] is None:
-            log.warning("request extract of %s was not applied: the history already holds %s", d, max(applied))
-            continue
-        base = "requestdim_before" if d in applied else "requestdim"
-        extract = deltas_raw.where(F.col("extract_date") == F.lit(d)).drop("extract_date")
-        staged = staging.stage_request_extract(extract, staged_crashes)
-        tx = store.transaction()
-        tx.write("requestdim", merge_request_extract(store.read(base), staged, d))
-        tx.keep_current(base, "requestdim_before")
-        applied[d] = sizes[d]
-        tx.set_note("requestdim", ";".join(f"{day}={rows}" if rows else f"{day}" for day, rows in sorted(applied.items())))
-        if follow_up:
-            follow_up(tx, staged)
-        tx.commit()
-    return store.read("requestdim")
-
-
-def request_history_load(spark: SparkSession, store: SnapshotStore, staged_crashes: DataFrame,
-                         staged_requests: DataFrame, deltas_raw: DataFrame, as_of=INITIAL_AS_OF) -> DataFrame:
-    """Initial load of the request history, then every later extract."""
-    if not store.exists("requestdim"):
-        tx = store.transaction()
-        tx.write("requestdim", initial_request_history(staged_requests, as_of))
-        tx.set_note("requestdim", as_of.isoformat())
-        tx.commit()
-    return apply_request_extracts(store, deltas_raw, staged_crashes)
-
-
-def refresh_requests(store: SnapshotStore, deltas_raw: DataFrame) -> DataFrame:
-    """Carry later request extracts through a loaded warehouse, one published snapshot each.
-
-    A request of an extract replaces the staged one with the same project and
-    segment, or is added; the others stay.  Calendar, streets, request history and
-    all facts that hold requests follow.  Returns the request fact.
-    """
-    def follow_up(tx: Transaction, extract: DataFrame) -> None:
-        same_request = ["project_code", "segment_id"]
-        staged, new = tx.read("staging_requests"), extract.select(*[F.col(c).alias(f"_{c}") for c in same_request])
-        kept = staged.join(new, null_safe_condition(staged, new, same_request, new.columns), "left_anti")
-        t = {name: tx.read(name) for name in ("staging_crashes", "boroughdim", "requestdim")}
-        t["staging_requests"] = tx.write("staging_requests", kept.unionByName(extract))
-        t.update(load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
-        t["streetdim"] = load_street_dimension(tx, t["staging_crashes"], t["staging_requests"])
-        build_request_facts(tx, t)
-
-    apply_request_extracts(store, deltas_raw, store.read("staging_crashes"), follow_up)
-    return store.read("requestfact")

@@ -1,180 +1,174 @@
-"""Snapshot store: Parquet tables published together through a manifest.
-
-Parquet has no transactions, so a table is never rewritten in place.  Each
-write goes to a fresh snapshot directory; a *manifest version* maps table
-names to snapshot directories, and readers always resolve tables through the
-newest complete manifest.  A load writes all of its snapshots first and
-publishes one manifest at the end, so readers see either the old warehouse or
-the new one, never a half-applied load.  A stopped load leaves only
-unpublished snapshot directories behind; rerunning it publishes fresh ones
-with the same contents.
-
-The manifest itself is a tiny JSON table written by Spark, so the store works
-on any file system Spark can write to (local, HDFS, object stores).
+"""The warehouse's stored tables: Parquet tables partitioned by load.
+
+Each write adds a partition ``load=<number>`` to its table's folder and touches
+no other file.  When everything of a run is written, the table
+``finished_loads`` gets a row for each of its writes, all in one file.  Readers only take
+partitions named there, so they see a run whole or not at all, and a run that
+was stopped leaves nothing but partitions nobody reads.
+
+Rows that a run changes are replaced one by one: their keys are noted in a table
+of their own, and readers leave out what was written under these keys before.
+So a small change to a large table writes a few rows.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
+import json
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# An append-only table is published as the list of its part directories.
-PART_SEPARATOR = "|"
+_LOADS_SCHEMA = "load long, table_name string, replaces boolean, schema string, note string"
+_LOAD = "load"
+
 
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("path", T.StringType(), False),
-    T.StructField("note", T.StringType(), True),
-])
+@dataclass(frozen=True)
+class _Write:
+    """One partition of a table; with ``replaces``, earlier partitions no longer count."""
+
+    load: int
+    table_name: str
+    replaces: bool
+    schema: str
+    note: str | None = None
 
 
 class SnapshotStore:
-    """Tables under ``root``, published atomically by manifest versions."""
+    """Tables in the folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifest_cache: tuple[int, dict[str, tuple[str, str | None]]] | None = None
-
-    # -- manifest -----------------------------------------------------------
-    @property
-    def _manifest_dir(self) -> str:
-        return f"{self.root}/_manifests"
-
-    def _load_manifest(self) -> tuple[int, dict[str, tuple[str, str | None]]]:
-        if self._manifest_cache is not None:
-            return self._manifest_cache
-        try:
-            df = self.spark.read.schema(
-                T.StructType(_MANIFEST_SCHEMA.fields + [T.StructField("v", T.IntegerType())])
-            ).json(self._manifest_dir)
-            rows = df.collect()
-        except Exception as exc:  # no manifest written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        self._finished: list[_Write] | None = None
+
+    def finished(self) -> list[_Write]:
+        """All writes of finished runs, in order."""
+        if self._finished is None:
+            try:
+                rows = self.spark.read.schema(_LOADS_SCHEMA).parquet(f"{self.root}/finished_loads").collect()
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
-            else:
-                raise
-        if not rows:
-            self._manifest_cache = (0, {})
-            return self._manifest_cache
-        version = max(r["v"] for r in rows)
-        tables = {r["table_name"]: (r["path"], r["note"]) for r in rows if r["v"] == version}
-        self._manifest_cache = (version, tables)
-        return self._manifest_cache
+            self._finished = sorted((_Write(**r.asDict()) for r in rows), key=lambda w: w.load)
+        return self._finished
 
-    def version(self) -> int:
-        return self._load_manifest()[0]
+    def refresh(self) -> None:
+        """Look again which runs have finished."""
+        self._finished = None
 
-    def tables(self) -> dict[str, str]:
-        return {k: v[0] for k, v in self._load_manifest()[1].items()}
+    def version(self) -> int:
+        """The number of the last write of a finished run; 0 if there is none."""
+        return self.finished()[-1].load if self.finished() else 0
 
     def note(self, name: str) -> str | None:
-        entry = self._load_manifest()[1].get(name)
-        return entry[1] if entry else None
+        """What the run that last wrote to ``name`` noted with it."""
+        return next((w.note for w in reversed(self.finished()) if w.table_name == name), None)
 
     def exists(self, name: str) -> bool:
-        return name in self._load_manifest()[1]
+        return any(w.table_name == name for w in self.finished())
 
-    # -- reads and writes ---------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        path = self.tables().get(name)
-        if path is None:
-            raise KeyError(f"table {name!r} is not published in {self.root}")
-        return self.spark.read.parquet(*path.split(PART_SEPARATOR))
+        return self._read(name, self.finished())
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
-    def write_snapshot(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> str:
-        """Write ``df`` to a new, unpublished snapshot directory; return its path."""
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        parts = list(partition_by)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-        return path
-
-    def publish(self, updates: dict[str, str], notes: dict[str, str] | None = None) -> int:
-        """Publish a manifest version: current tables with ``updates`` applied."""
-        version, current = self._load_manifest()
-        merged = dict(current)
-        for name, path in updates.items():
-            merged[name] = (path, (notes or {}).get(name))
-        for name, note in (notes or {}).items():
-            if name not in updates and name in merged:
-                merged[name] = (merged[name][0], note)
-        new_version = version + 1
-        rows = [(n, p, note) for n, (p, note) in sorted(merged.items())]
-        (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self._manifest_dir}/v={new_version}"))
-        self._manifest_cache = (new_version, merged)
-        return new_version
-
-    def refresh(self) -> None:
-        self._manifest_cache = None
-
     def transaction(self) -> "Transaction":
         return Transaction(self)
 
+    def _read(self, name: str, writes: Sequence[_Write]) -> DataFrame:
+        current = _current(name, writes)
+        if not current:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        rows = self._partitions(name, current)
+        for gone in sorted({w.table_name for w in writes if w.table_name.startswith(f"{name}_gone_by_")}):
+            later = [w for w in _current(gone, writes) if w.load > current[0].load]
+            if later:
+                key = gone.removeprefix(f"{name}_gone_by_")
+                keys = self._partitions(gone, later).select(F.col(key).alias("_gone"), F.col(_LOAD).alias("_gone_in"))
+                rows = rows.join(keys, (F.col(key) == F.col("_gone")) & (F.col(_LOAD) < F.col("_gone_in")), "left_anti")
+        return rows.drop(_LOAD)
 
-class Transaction:
-    """Snapshots written during one load, published together on commit.
+    def _partitions(self, name: str, writes: Sequence[_Write]) -> DataFrame:
+        folder = f"{self.root}/{name}"
+        schema = T.StructType.fromJson(json.loads(writes[-1].schema)).add(_LOAD, "long")
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(
+            *[f"{folder}/{_LOAD}={w.load}" for w in writes])
+
+
+def _current(name: str, writes: Sequence[_Write]) -> list[_Write]:
+    """The writes that make up a table: the last one that replaced it, and what was added since."""
+    own = [w for w in writes if w.table_name == name]
+    return own[max((i for i, w in enumerate(own) if w.replaces), default=0):]
 
-    Reads inside the transaction see its own unpublished writes first.
-    """
+
+class Transaction:
+    """The writes of one run, which sees them at once; others do after ``commit``."""
 
     def __init__(self, store: SnapshotStore):
         self.store = store
         self.spark = store.spark
-        self.pending: dict[str, str] = {}
-        self.notes: dict[str, str] = {}
+        self.pending: list[_Write] = []
 
-    def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
-        """Write a snapshot of ``df`` and return it read back from storage.
+    def _write(self, name: str, df: DataFrame, replaces: bool, partition_by: Sequence[str]) -> None:
+        last = self.pending[-1].load if self.pending else self.store.version()
+        load = max(last + 1, time.time_ns() // 1000)
+        df.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{name}/{_LOAD}={load}")
+        self.pending.append(_Write(load, name, replaces, df.schema.json()))
 
-        Reading back cuts the lineage, so later steps start from stored files.
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``df`` the content of table ``name``, and return it as read from there."""
+        self._write(name, df, True, partition_by)
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``df`` to table ``name``, which is made if it doesn't exist, and return the whole table.
+
+        A table's columns and their types stay as they are.
         """
-        path = self.store.write_snapshot(name, df, partition_by)
-        self.pending[name] = path
-        return self.spark.read.parquet(path)
+        if self.exists(name):
+            df = df.select(*[F.col(c.name).cast(c.dataType) for c in self.read(name).schema])
+        self._write(name, df, not self.exists(name), partition_by)
+        return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add ``df`` as a new part of an append-only table."""
-        path = self.store.write_snapshot(name, df)
-        current = self.pending.get(name) or self.store.tables().get(name)
-        self.pending[name] = path if current is None else f"{current}{PART_SEPARATOR}{path}"
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Take the rows out of table ``name`` whose value in the only column of ``keys`` is in ``keys``.
 
-    def keep_current(self, name: str, kept_as: str) -> None:
-        """Publish the stored snapshot of ``name`` under a second name too, without copying it."""
-        self.pending[kept_as] = self.store.tables()[name]
+        What is added under these keys afterwards counts.
+        """
+        (key,) = keys.columns
+        self._write(f"{name}_gone_by_{key}", keys, False, ())
 
     def set_note(self, name: str, note: str) -> None:
-        self.notes[name] = note
+        """Note something with this run's last write to ``name``."""
+        i = max(i for i, w in enumerate(self.pending) if w.table_name == name)
+        self.pending[i] = replace(self.pending[i], note=note)
 
-    def note(self, name: str) -> str | None:
-        return self.notes.get(name, self.store.note(name))
+    def writes(self, name: str) -> int:
+        """How often table ``name`` has been written or added to."""
+        return sum(w.table_name == name for w in [*self.store.finished(), *self.pending])
 
     def exists(self, name: str) -> bool:
-        return name in self.pending or self.store.exists(name)
+        return self.store.exists(name) or any(w.table_name == name for w in self.pending)
 
     def read(self, name: str) -> DataFrame:
-        if name in self.pending:
-            return self.spark.read.parquet(*self.pending[name].split(PART_SEPARATOR))
-        return self.store.read(name)
+        return self.store._read(name, [*self.store.finished(), *self.pending])
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
     def commit(self) -> int:
-        if not self.pending and not self.notes:
-            return self.store.version()
-        version = self.store.publish(self.pending, self.notes)
-        self.pending = {}
-        self.notes = {}
-        return version
+        """Let readers see this run's writes; returns the store's new version."""
+        if self.pending:
+            rows = [(w.load, w.table_name, w.replaces, w.schema, w.note) for w in self.pending]
+            self.spark.createDataFrame(rows, _LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{self.store.root}/finished_loads")
+            self.store._finished = [*self.store.finished(), *self.pending]
+            self.pending = []
+        return self.store.version()

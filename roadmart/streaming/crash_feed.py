@@ -37,28 +37,6 @@ from roadmart.sources.store import SnapshotStore
 BATCH_NOTE = "crash_rows"
 
 
-def merge_borough_month(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Add per-(borough, month) sums of a batch to the running sums."""
-    keys = ["borough", "month_year_id"]
-    sums = ["total_crashes", "total_injured", "total_killed"]
-    if old is None:
-        merged = new.select(*keys, *sums)
-    else:
-        o = old.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in sums])
-        n = new.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in sums])
-        j = o.join(n, keys, "full_outer")
-
-        def add(c):
-            a, b = F.col(f"_o_{c}"), F.col(f"_n_{c}")
-            return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
-                F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast("long").alias(c)
-
-        merged = j.select(*keys, *[add(c) for c in sums])
-    return merged.select(*keys, *sums,
-                         facts.per_hundred("total_injured", "total_crashes").alias("injury_rate_percentage"),
-                         facts.per_hundred("total_killed", "total_crashes").alias("killed_rate_percentage"))
-
-
 class CrashStager:
     """Applies crash feed batches to a snapshot store."""
 
@@ -78,13 +56,11 @@ class CrashStager:
         if batch_id <= self.last_batch():
             return
         tx = self.store.transaction()
-        new_rows = apply_crash_increment(tx, nullify_tokens(batch), self.points, self.mapping_latest,
-                                         rewrite_staging=False)
+        new_rows = apply_crash_increment(tx, nullify_tokens(batch), self.points, self.mapping_latest)
         batch_counts = facts.crash_borough_month(new_rows, self.boroughdim)
-        tx.write("crash_borough_month", merge_borough_month(tx.read_or_none("crash_borough_month"), batch_counts))
+        tx.write("crash_borough_month", facts.merge_borough_month(tx.read_or_none("crash_borough_month"), batch_counts))
         tx.set_note(BATCH_NOTE, str(batch_id))
         tx.commit()
-        new_rows.unpersist()
 
 
 def staged_crashes(store: SnapshotStore) -> DataFrame:

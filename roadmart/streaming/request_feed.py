@@ -1,31 +1,28 @@
 """Request history as later extracts arrive (Structured Streaming).
 
-An extract may arrive in several files and in any order.  So a micro-batch of
-new files only says that something has come: all extracts in the feed folder
-are then compared with those in the stored history, and whatever is new or has
-grown is merged as a whole, in the order of extract dates.
+An extract may arrive in several files and in any order: the history follows from
+what was seen on which date.  So each micro-batch enters its own rows and never looks
+at earlier files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.plans import warehouse
+from roadmart.plans import request_history
 from roadmart.sources.raw import REQUEST_DELTAS_SCHEMA, nullify_tokens
 from roadmart.sources.store import SnapshotStore
 
 
-def run_request_stream(spark: SparkSession, feed_dir: str, store: SnapshotStore, staged_crashes: DataFrame,
-                       staged_requests: DataFrame, files_per_batch: int = 1000) -> DataFrame:
-    """Load the initial history if the store has none, then apply every
-    extract now in ``feed_dir``; returns the published dimension."""
-    warehouse.request_history_load(spark, store, staged_crashes, staged_requests,
-                                   spark.createDataFrame([], REQUEST_DELTAS_SCHEMA))
+def run_request_stream(spark: SparkSession, feed_dir: str, store: SnapshotStore, requests: DataFrame,
+                       files_per_batch: int = 1000) -> DataFrame:
+    """Load the history of the first full extract if the store has none, then enter
+    every extract that came to ``feed_dir`` since; returns the published dimension."""
+    request_history.request_history_load(store, requests, spark.createDataFrame([], REQUEST_DELTAS_SCHEMA))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        arrived = nullify_tokens(spark.read.schema(REQUEST_DELTAS_SCHEMA).parquet(feed_dir))
-        warehouse.apply_request_extracts(store, arrived, staged_crashes)
+        request_history.apply_request_extracts(store, nullify_tokens(batch))
 
     stream = (spark.readStream.schema(REQUEST_DELTAS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)

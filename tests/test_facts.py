@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from roadmart.operators.keys import assign_keys
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts, reports
 
@@ -41,10 +42,12 @@ def members(spark, crashes, requests):
     observed = dims.observed_timestamps(crashes, requests)
     return {
         "observed": observed, "date": dims.dim_date(observed), "time": dims.dim_time(observed),
-        "month": dims.dim_month_year(dims.dim_date(observed)), "vehicle": dims.vehicle_type_members(crashes),
-        "factor": dims.factor_members(crashes), "borough": dims.dim_borough(spark),
-        "street": spark.createDataFrame([("S", "BRONX", "1", "S_ID"), ("", "", "", "NOWHERE")],
-                                        "streetname string, borough string, zipcode string, streetid string"),
+        "month": dims.dim_month_year(dims.dim_date(observed)),
+        "vehicle": assign_keys(dims.vehicle_type_members(crashes), ["vehiclename"], "vehicletype_dim_id"),
+        "factor": assign_keys(dims.factor_members(crashes), ["contributing_factor"], "contributing_factor_id"),
+        "borough": dims.dim_borough(spark),
+        "street": spark.createDataFrame([(1, "S", "BRONX", "1", "S_ID"), (2, "", "", "", "NOWHERE")],
+                                        "street_dim_id long, streetname string, borough string, zipcode string, streetid string"),
         # P_6 has no current version.
         "current": spark.createDataFrame([(f"P_{i}",) for i in (1, 2, 3, 4, 5, 7)], "requestid string")}
 
@@ -61,19 +64,21 @@ def test_calendar_and_small_dimensions(members):
     assert rows_of(members["time"]) == [("TIME000000", 0, 0, 0, "00:00:00"), ("TIME010000", 1, 0, 0, "01:00:00"),
                                         ("TIME090500", 9, 5, 0, "09:05:00")]
     assert rows_of(members["month"]) == [("11_2020", "11", 2020), ("3_2020", "3", 2020), ("4_2020", "4", 2020)]
-    assert rows_of(members["vehicle"]) == [("BUS",), ("SEDAN",), ("UNKNOWN",)]
-    assert rows_of(members["factor"]) == [("ICE",), ("NONE",), ("SPEED",)]
+    assert rows_of(members["vehicle"], "vehiclename") == [("BUS",), ("SEDAN",), ("UNKNOWN",)]
+    assert rows_of(members["factor"], "contributing_factor") == [("ICE",), ("NONE",), ("SPEED",)]
 
 
 def test_crash_fact_keeps_crashes_whose_members_exist(crashes, members):
     def fact(vehicles):
         m = members
-        return facts.crash_fact(facts.crash_fact_rows(crashes, m["street"], m["date"], m["time"], m["month"], vehicles, m["factor"]))
+        return facts.crash_fact(crashes, m["street"], m["date"], m["time"], m["month"], vehicles, m["factor"])
 
-    found = fact(members["vehicle"])
+    kept = fact(members["vehicle"])
+    assert {f.dataType.simpleString() for f in kept.select("street_dim_id", *facts.VEHICLE_KEYS, *facts.FACTOR_KEYS).schema} == {"bigint"}
+    found = facts.crash_fact_with_natural_keys(kept, members["street"], members["vehicle"], members["factor"])
     assert rows_of(found, "crash_fact_id", "streetid", "time_dim_id", "month_year_id", "vehicle_type_2", "contributing_factor_3") == [
         (7, "S_ID", "TIME090500", "3_2020", "BUS", "ICE"), (8, "NOWHERE", "TIME090500", "3_2020", "BUS", "ICE")]
-    assert tuple(found.where("line_no = 7").select(*facts._MEASURES).first()) == tuple(
+    assert tuple(found.where("crash_fact_id = 7").select(*facts._MEASURES).first()) == tuple(
         crashes.where("line_no = 7").select(*facts._MEASURES.values()).first())
     assert fact(members["vehicle"].where("vehiclename <> 'BUS'")).isEmpty()
 
@@ -98,9 +103,9 @@ def test_request_facts(crashes, requests, members):
 
 def test_months_sort_as_numbers(crashes, members):
     m = members
-    fact = facts.crash_fact(facts.crash_fact_rows(crashes.replace("ELSEWHERE", "S", "street"), m["street"], m["date"], m["time"],
-                                                  m["month"], m["vehicle"], m["factor"]))
+    fact = facts.crash_fact(crashes.replace("ELSEWHERE", "S", "street"), m["street"], m["date"], m["time"],
+                            m["month"], m["vehicle"], m["factor"])
     assert [(r.month, r.total_crashes) for r in reports.crashes_by_month(fact, m["month"]).collect()] == [("3", 2), ("11", 1)]
-    by_factor = reports.crashes_by_month_factor(fact, m["month"]).collect()
+    by_factor = reports.crashes_by_month_factor(facts.with_factors(fact, m["factor"]), m["month"]).collect()
     assert {(r.month, r.contributing_factor): r.total_crashes for r in by_factor} == {
         ("3", "ICE"): 2, ("3", "NONE"): 2, ("3", "SPEED"): 2, ("11", "ICE"): 1, ("11", "NONE"): 1, ("11", "SPEED"): 1}

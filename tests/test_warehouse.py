@@ -3,6 +3,7 @@ streams equal to batch, and plan shape."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadmart.plans import dimensions as dims
-from roadmart.plans import facts, jobs, reports, staging, warehouse
+from roadmart.operators.history import scd2_initial
+from roadmart.plans import facts, jobs, refresh, reports, request_history, staging, warehouse
 from roadmart.plans.audits import warehouse_key_problems
-from roadmart.plans.incremental import refresh_crash_fact
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore
 from roadmart.streaming.crash_feed import run_crash_stream, staged_crashes
@@ -61,21 +62,63 @@ def _halves(spark, sf):
     return raw, cut
 
 
-def test_incremental_refresh_matches_full_rebuild(spark, sf0001, loaded, scratch_dir):
+def test_arrivals_give_what_a_rebuild_gives(spark, sf0001, loaded, scratch_dir):
+    """Crashes and extracts take turns in two ways; facts equal a rebuild from the staging tables."""
     raw, cut = _halves(spark, sf0001)
-    requests = read_raw(spark, sf0001, "reducer_requests")
-    mapping = read_raw(spark, sf0001, "vehicle_mapping")
-    store = SnapshotStore(spark, scratch_dir)
-    warehouse.full_load(spark, store, raw.where(F.col("line_no") <= cut), requests, mapping)
-    before = store.read("streetdim").select(*dims.STREET_KEY, "street_dim_id").collect()
-    refresh_crash_fact(spark, store, raw.where(F.col("line_no") > cut), staging.prepare_requests(requests),
-                       staging.vehicle_mapping_latest(mapping))
-    assert same_rows(store.read("crash_fact").select(*facts.CRASH_FACT_COLUMNS),
-                     loaded.read("crash_fact").select(*facts.CRASH_FACT_COLUMNS), ["crash_fact_id"])
-    after = {tuple(r[:3]): r[3] for r in store.read("streetdim").select(*dims.STREET_KEY, "street_dim_id").collect()}
+    requests, mapping, deltas = (read_raw(spark, sf0001, t) for t in ("reducer_requests", "vehicle_mapping", "request_deltas"))
+    points, latest = staging.request_points(staging.prepare_requests(requests)), staging.vehicle_mapping_latest(mapping)
+    stores = [SnapshotStore(spark, os.path.join(scratch_dir, name)) for name in ("crashes_first", "requests_first")]
+    for store in stores:
+        warehouse.full_load(spark, store, raw.where(F.col("line_no") <= cut), requests, mapping)
+    before = stores[0].read("streetdim").select(*dims.STREET_KEY, "street_dim_id").collect()
+    rest = raw.where(F.col("line_no") > cut)
+    refresh.refresh_crashes(stores[0], rest, points, latest)
+    assert same_rows(jobs.crash_fact_as_read(stores[0]), jobs.crash_fact_as_read(loaded), ["crash_fact_id"])
+    assert same_rows(stores[0].read("staging_crashes"), loaded.read("staging_crashes"))
+    assert same_rows(stores[0].read(refresh.PAIRS).select(*facts.PAIR_FACT_COLUMNS),
+                     loaded.read(refresh.PAIRS).select(*facts.PAIR_FACT_COLUMNS), ["street_request_crash_fact_id"])
+    after = {tuple(r[:3]): r[3] for r in stores[0].read("streetdim").select(*dims.STREET_KEY, "street_dim_id").collect()}
     assert all(after[tuple(r[:3])] == r[3] for r in before)
-    ids = [r[0] for r in store.read("crash_fact").select("crash_fact_id").collect()]
-    assert len(ids) == len(set(ids))
+
+    refresh.refresh_requests(stores[0], deltas)
+    refresh.refresh_requests(stores[1], deltas)
+    refresh.refresh_crashes(stores[1], rest, points, latest)
+    for store in stores:
+        t = {name: store.read(name) for name in (*warehouse.WAREHOUSE_TABLES, "pair_requests")}
+        current = request_history.current_requests(t["requestdim"])
+        located = facts.located_requests(t["staging_requests"], t["streetdim"], current)
+        pairs = facts.street_request_crash_fact(facts.pair_requests(located), facts.pair_crashes(t["staging_crashes"]))
+        assert same_rows(t[refresh.PAIRS], pairs, ["street_request_crash_fact_id"])
+        ids = t[refresh.PAIRS].select("street_request_crash_fact_id")
+        assert ids.distinct().count() == ids.count() > 0
+        rebuilt = facts.request_fact(t["staging_requests"], t["boroughdim"], t["monthyeardim"], current)
+        assert same_rows(t["requestfact"], rebuilt, ["requestfactid"])
+        months = facts.borough_month_fact(facts.crash_borough_month(t["staging_crashes"], t["boroughdim"]),
+                                          facts.request_borough_month(t["staging_requests"], t["boroughdim"], current))
+        assert same_rows(t["crash_request_borough_month_fact"], months, ["crash_fact_id"])
+        assert warehouse_key_problems(spark, store).isEmpty()
+    for name in ("staging_requests", "staging_crashes", "pair_requests", refresh.PAIRS):
+        assert same_rows(stores[0].read(name), stores[1].read(name), ["street_request_crash_fact_id"]), name
+
+    version = stores[0].version()
+    refresh.refresh_requests(stores[0], deltas)
+    refresh.refresh_crashes(stores[0], rest, points, latest)
+    assert stores[0].version() == version
+
+
+def test_a_changed_request_rewrites_only_its_own_pairs(spark, sf0001, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    warehouse.full_load_from(spark, store, sf0001)
+    pairs = store.read(refresh.PAIRS)
+    line = pairs.groupBy("request_line").count().orderBy("count", "request_line").first()
+    request = read_raw(spark, sf0001, "reducer_requests").where(F.col("line_no") == line.request_line)
+    later = request.withColumns({"line_no": F.lit(10 ** 9).cast("long"), "project_status": F.lit("Denied"), "extract_date": F.lit(dt.date(2024, 5, 1))})
+    refresh.refresh_requests(store, later)
+    now = store.read(refresh.PAIRS)
+    assert same_rows(now.where("request_line < 1000000000"), pairs.where(F.col("request_line") != line.request_line))
+    assert now.where("request_line = 1000000000").count() == line["count"]
+    written = [f for f in set(now.inputFiles()) - set(pairs.inputFiles()) if f"/{refresh.PAIRS}/" in f]
+    assert spark.read.parquet(*written).count() == line["count"]
 
 
 def test_crash_stream_equals_batch(spark, sf0001, loaded, scratch_dir):
@@ -108,25 +151,32 @@ def test_request_history_laws(spark, sf0001, loaded, scratch_dir):
             deltas.where((F.col("extract_date") == d) & (F.col("line_no") % 3 == part)).coalesce(1).write.mode(
                 "append").parquet(feed)
     store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
-    streamed = run_request_stream(spark, feed, store, loaded.read("staging_crashes"), loaded.read("staging_requests"), 2)
+    requests = staging.prepare_requests(read_raw(spark, sf0001, "reducer_requests"))
+    streamed = run_request_stream(spark, feed, store, requests, 2)
     assert same_rows(streamed, history, ["requestdimid"])
-    replayed = warehouse.apply_request_extracts(store, read_raw(spark, sf0001, "request_deltas"),
-                                                loaded.read("staging_crashes"))
-    assert same_rows(replayed, streamed)
+    version = store.version()
+    request_history.apply_request_extracts(store, read_raw(spark, sf0001, "request_deltas"))
+    assert store.version() == version
 
 
-def test_a_growing_extract_is_merged_as_a_whole_and_a_late_one_is_reported(spark, sf0001, loaded, scratch_dir, caplog):
-    deltas, crashes = read_raw(spark, sf0001, "request_deltas"), loaded.read("staging_crashes")
-    first, second, _ = sorted(r[0] for r in deltas.select("extract_date").distinct().collect())
-    stores = [SnapshotStore(spark, os.path.join(scratch_dir, name)) for name in ("parts", "whole")]
-    for store in stores:
-        warehouse.request_history_load(spark, store, crashes, loaded.read("staging_requests"), deltas.limit(0))
-    extract = deltas.where(F.col("extract_date") == second)
-    warehouse.apply_request_extracts(stores[0], extract.where("line_no % 2 = 0"), crashes)
-    parts = warehouse.apply_request_extracts(stores[0], extract, crashes)
-    assert same_rows(parts, warehouse.apply_request_extracts(stores[1], extract, crashes))
-    late = warehouse.apply_request_extracts(stores[0], deltas.where(F.col("extract_date") == first), crashes)
-    assert same_rows(late, parts) and str(first) in caplog.text
+def test_late_and_growing_extracts_give_the_same_history(spark, sf0001, scratch_dir):
+    deltas = read_raw(spark, sf0001, "request_deltas")
+    requests = staging.prepare_requests(read_raw(spark, sf0001, "reducer_requests"))
+    first, second, third = request_history.extract_dates(deltas)
+    of = {day: deltas.where(F.col("extract_date") == F.lit(day)) for day in (first, second, third)}
+    store = SnapshotStore(spark, scratch_dir)
+    request_history.request_history_load(store, requests, deltas.limit(0))
+    for arrival in (of[third], of[second].where("line_no % 2 = 0"), of[first], of[second]):
+        request_history.apply_request_extracts(store, arrival)
+    expected = jobs.request_history_load(spark, sf0001)
+    assert same_rows(store.read("requestdim"), expected, ["requestdimid"])
+    ids = store.read("requestdim").select("requestdimid")
+    assert ids.distinct().count() == ids.count()
+    # The same history as merging the extracts one after the other, the classical way.
+    merged = scd2_initial(request_history.request_versions_input(requests), request_history.INITIAL_AS_OF, ["requestid"], "requestdimid")
+    for day in (first, second, third):
+        merged = warehouse.merge_request_extract(merged, request_history.extract_of(deltas, day), day)
+    assert same_rows(merged, expected, ["requestdimid"])
 
 
 def test_stored_results_are_named_after_their_input(spark, sf0001, scratch_dir):
@@ -161,13 +211,14 @@ def test_later_extracts_reach_the_request_fact(spark, sf0001, loaded):
     newest = Window.partitionBy(*same_request).orderBy(F.desc("taken"))
     latest = rows.withColumn("place", F.row_number().over(newest)).where("place = 1")
     months = latest.select(F.concat_ws("_", F.month("date_added"), F.year("date_added")).alias("month_year_id"))
-    current = warehouse.current_requests(jobs.request_history_load(spark, sf0001))
+    current = request_history.current_requests(jobs.request_history_load(spark, sf0001))
     expected = facts.request_fact(latest, loaded.read("boroughdim"), months, current)
     assert same_rows(refreshed, expected, ["requestfactid"])
     assert not same_rows(refreshed, loaded.read("requestfact"), ["requestfactid"])
     store = SnapshotStore(spark, jobs.store_root(spark, sf0001, "refreshed", (*jobs.WAREHOUSE_INPUTS, "request_deltas")))
     published = store.version()
-    assert same_rows(warehouse.refresh_requests(store, deltas), refreshed) and store.version() == published
+    refresh.refresh_requests(store, deltas)
+    assert store.version() == published
     assert warehouse_key_problems(spark, store).count() == 0
 
 
