@@ -10,9 +10,12 @@ sketch.  Candidates are then verified by exact shingle containment.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.llm.columns import unused_name
 from roadmart.session import stored
 
 SHINGLE_WORDS = 5
@@ -21,17 +24,26 @@ MIN_CONTAINMENT = 0.8
 BROADCAST_ROWS = 500_000
 
 
-def _with_shingles(rows: DataFrame, text: str, *keys: str) -> DataFrame:
-    """``keys`` and ``shingles``: hashes of all runs of five words, each once.
+def _with_shingles(rows: DataFrame, text: str, *keys: str, sizes: Sequence[int] = ()) -> DataFrame:
+    """``keys`` and ``shingles``: hashes of all runs of some numbers of words, each once.
 
-    Words are runs of letters and digits in lower case.  Texts of fewer words
-    have no shingles.
+    Words are runs of letters and digits in lower case.  Without ``sizes``, runs
+    have five words, and a shorter text is a single run.
     """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
     hashed = rows.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("_words"))
-    place = F.sequence(F.lit(0), F.size("_words") - SHINGLE_WORDS)
-    shingles = F.transform(place, lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(SHINGLE_WORDS)]))
-    return hashed.select(*keys, F.when(F.size("_words") >= SHINGLE_WORDS, F.array_distinct(shingles)).alias("shingles"))
+    n = F.size("_words")
+
+    def runs(size: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), n - size), lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(size)]))
+
+    if sizes:
+        found = F.concat(*[F.when(n >= size, runs(size)).otherwise(F.array().cast("array<bigint>")) for size in sizes])
+    else:
+        found = F.when(n >= SHINGLE_WORDS, runs(SHINGLE_WORDS))
+        for size in range(1, SHINGLE_WORDS):
+            found = found.when(n == size, runs(size))
+    return hashed.select(*keys, F.array_distinct(found).alias("shingles"), n.alias("words"))
 
 
 def sketch_length(shingles: Column, containment: float = MIN_CONTAINMENT) -> Column:
@@ -54,21 +66,23 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = MIN_
 
     Returns ``doc_id``, ``item_id`` and ``containment``, the share of the
     item's distinct shingles that the document holds, where it reaches the
-    given one.  Items of fewer than five words are too short to tell and match
-    nothing, like null and empty texts.  A pair of ids that occurs in several
+    given one.  Items of fewer than five words must be in the document as a whole.
+    Null texts and those without a word match nothing.  A pair of ids that occurs in several
     rows is returned once, with its highest share; null ids count as an id.
     """
     known = stored(_with_shingles(items.select("item_id", "text").distinct(), "text", "item_id")
                    .where(F.col("shingles").isNotNull()))
+    # Documents are cut into runs of five words, and shorter ones only for items as short.
+    sizes = [r[0] for r in known.select(F.least("words", F.lit(SHINGLE_WORDS))).distinct().collect()] or [SHINGLE_WORDS]
     sketches = stored(known.select("item_id", F.explode(F.slice(
         F.array_sort("shingles"), F.lit(1), sketch_length(F.size("shingles"), containment))).alias("shingle")))
-    held = _with_shingles(docs, "text", "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    held = _with_shingles(docs, "text", "doc_id", sizes=sizes).select("doc_id", F.explode_outer("shingles").alias("shingle"))
     candidates = stored(held.join(_small(sketches), "shingle").select("doc_id", "item_id").distinct()
                         .groupBy("doc_id").agg(F.collect_list("item_id").alias("items"),
                                                F.max(F.col("item_id").isNull()).alias("no_item_id")))
     texts = docs.select("doc_id", "text").join(
         candidates.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")))
-    found = _with_shingles(texts, "text", "doc_id", "items", "no_item_id").withColumnRenamed("shingles", "_held")
+    found = _with_shingles(texts, "text", "doc_id", "items", "no_item_id", sizes=sizes).withColumnRenamed("shingles", "_held")
     ids = F.when(F.col("no_item_id"), F.concat("items", F.array(F.lit(None)))).otherwise(F.col("items"))
     pairs = found.select("doc_id", "_held", F.explode(ids).alias("_item")).join(
         known, F.col("item_id").eqNullSafe(F.col("_item")))
@@ -79,5 +93,6 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = MIN_
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``docs`` without those that contain a test item; rows that share an id go together."""
-    leaked = contained_items(docs, items, containment).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    name = unused_name(docs.columns, "leaked")
+    leaked = contained_items(docs, items, containment).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")

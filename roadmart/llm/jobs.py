@@ -7,6 +7,8 @@ source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ URL_RULES = (
     ("net/es/", url_filter.BLOCK),
     ("net/fr/", url_filter.BLOCK),
 )
-#: Whoever publishes the result sets a secret of their own.
-PSEUDONYM_KEY = "change me"
+#: Spark setting with the secret behind the pseudonyms.
+PSEUDONYM_KEY = "spark.roadmart.pseudonymKey"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -64,9 +66,13 @@ def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataF
 
 
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with its personal values replaced by pseudonyms."""
+    """Every document with its personal values replaced by pseudonyms.
+
+    Without a secret in the session's settings a new one is made, which nobody
+    keeps: the pseudonyms then can't be turned back, nor linked to another run's.
+    """
     docs = _table(spark, source_dir, "documents")
-    return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY).select("doc_id", "replaced_values", "text")
+    return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)).select("doc_id", "replaced_values", "text")
 
 
 def edited_copy_likeness(spark: SparkSession, source_dir: str) -> DataFrame:

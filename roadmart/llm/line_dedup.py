@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.llm.columns import unused_name
 from roadmart.session import stored
 
 MIN_SITES = 8
@@ -61,15 +62,16 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
     """
     lines = stored(widespread_lines(docs, site, min_sites))
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
-    found = docs.select(key.alias("_row"), F.explode_outer(F.array_distinct(F.transform(
+    row, gone, left = (unused_name(docs.columns, name) for name in ("row", "widespread", "kept"))
+    found = docs.select(key.alias(row), F.explode_outer(F.array_distinct(F.transform(
         _filled_lines(F.col("text")), _line_key))).alias("line"))
-    found = found.join(lines, "line", "left_semi").groupBy("_row").agg(F.collect_set("line").alias("_widespread"))
+    found = found.join(lines, "line", "left_semi").groupBy(row).agg(F.collect_set("line").alias(gone))
     kept = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(r"\S")
-                    | ~F.array_contains("_widespread", _line_key(line)))
+                    | ~F.array_contains(gone, _line_key(line)))
     own = [c for c in docs.columns if c not in ("text", "removed_lines")]
-    marked = docs.withColumn("_row", key).join(found, "_row", "left").withColumn(
-        "_kept", F.when(F.col("_widespread").isNotNull(), kept))
+    marked = docs.withColumn(row, key).join(found, row, "left").withColumn(
+        left, F.when(F.col(gone).isNotNull(), kept))
     return marked.select(
-        *own, F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text"),
-        F.when(F.col("_kept").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_kept"))
+        *own, F.when(F.col(left).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+        F.when(F.col(left).isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(left))
         .alias("removed_lines"))

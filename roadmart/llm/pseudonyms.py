@@ -1,7 +1,7 @@
 """Personal numbers and dates replaced by format-preserving pseudonyms.
 
-Payment card, phone and social security numbers, IPv4 addresses and dates are
-found in the text, validated, and permuted within the values of their kind by
+Payment card, bank account, phone and social security numbers, IPv4 addresses and
+dates are found in the text, validated, and permuted within the values of their kind by
 a keyed Feistel network.  A card number so becomes another valid card number,
 written the same way.  The same value gets the same pseudonym in every
 document, which keeps documents linked, and whoever has the key can turn
@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.llm.columns import unused_name
+
 ROUNDS = 10
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
@@ -30,19 +32,24 @@ CARD_LAYOUT = (r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![ .-]?\d))?|\d
 #: Or any other groups, unless one of the usual ways begins within them.
 CARD = rf"{CARD_LAYOUT}|(?!(?:\d{{1,12}}[ -]){{1,12}}{CARD_LAYOUT})\d(?:[ -]?\d){{12,18}}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+#: With a country code, or as written in Germany and France.
+OTHER_PHONE = (r"\+\d{1,15}(?:[ ./-]\d{1,8}| ?\(\d{1,4}\) ?\d{1,8}){0,6}"
+               r"|0[1-9]\d{1,3}[ /-]\d{5,8}|0[1-9](?:[ .-]\d{2}){4}")
+#: Codes of one and two digits; all others have three.
+COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+#: Bank account numbers, in one piece or in groups of four.
+IBAN = (r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}"
+        r"| [A-Z0-9]{4}(?: (?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]*\d)[A-Z0-9]{1,3})?)")
 
 #: Values stand alone: no letter, digit or part of a longer number next to them.
-PERSONAL = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\w.+-])(?:{IPV4}|{DATE}|{SSN}|{PHONE}|{CARD})"
+PERSONAL = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\w.+-])(?:{IBAN}|{IPV4}|{DATE}|{SSN}|{PHONE}|{CARD}|{OTHER_PHONE})"
             r"(?![\w]|[.-]\d)")
 
-#: Days permuted among themselves: (first day, size as a product) of three centuries.
-_CENTURIES = (("1801-01-01", 92, 397), ("1901-01-01", 75, 487), ("2001-01-01", 92, 397))
-
 #: At least 7 of 100 dates are written like any given one, so that a walk this long always meets one.
 _LONGEST_WALK = 600
 
 
-def feistel(value: Column, left_size: int | Column, right_size: int | Column, key: str, kind: str,
+def feistel(value: Column, left_size: int | Column, right_size: int | Column, key: str, kind: str | Column,
             back: bool = False) -> Column:
     """Permute the numbers from 0 to left_size * right_size - 1, or turn that back.
 
@@ -54,7 +61,7 @@ def feistel(value: Column, left_size: int | Column, right_size: int | Column, ke
 
     def step(state: Column, i: Column) -> Column:
         def moved(part: Column, other: Column, size: Column) -> Column:
-            digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), i.cast("string"), other.cast("string")), 256)
+            digest = F.sha2(F.concat_ws("|", F.lit(key), kind if isinstance(kind, Column) else F.lit(kind), i.cast("string"), other.cast("string")), 256)
             shift = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % size
             return F.pmod(part - shift if back else part + shift, size)
 
@@ -112,6 +119,17 @@ def _ipv4(text: Column, key: str, back: bool) -> Column:
     return F.when(F.forall(parts, lambda p: p <= 255), quad)
 
 
+def _century(date: Column) -> Column:
+    """The first day of a date's century, and the century's number of days as a product.
+
+    Every fourth century has a day more.  The last one ends with the year 9999.
+    """
+    number = F.floor((F.year(date) - 1) / 100).cast("int")
+    left, right = (F.when(number == 99, last).when(number % 4 == 3, longer).otherwise(usual).cast("long")
+                   for last, longer, usual in ((51, 75, 92), (709, 487, 397)))
+    return F.struct(F.make_date(number * 100 + 1, F.lit(1), F.lit(1)).alias("start"), left.alias("left"), right.alias("right"))
+
+
 def _date(text: Column, key: str, back: bool) -> Column:
     """Another date of the same century that is written, and read, the same way.
 
@@ -137,18 +155,18 @@ def _date(text: Column, key: str, back: bool) -> Column:
                 (F.dayofmonth(new) < 10) == (F.dayofmonth(date) < 10))
             return (~short | same_sizes) & (~late | (F.dayofmonth(new) > 12))
 
-        new = F.lit(None).cast("date")
-        for first, left, right in _CENTURIES:
-            start = F.lit(first).cast("date")
+        def within(century: Column) -> Column:
+            start, left, right = century["start"], century["left"], century["right"]
 
             def moved(at: Column) -> Column:
-                return F.date_add(start, feistel(F.datediff(at, start), left, right, key, first, back).cast("int"))
+                shift = feistel(F.datediff(at, start), left, right, key, F.date_format(start, "yyyy-MM-dd"), back)
+                return F.date_add(start, shift.cast("int"))
 
             walked = F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), date,
                                  lambda at, i: F.when((i > 0) & fits(at), at).otherwise(moved(at)))
-            new = F.when(F.datediff(date, start).between(0, left * right - 1),
-                         F.when(short | late, walked).otherwise(moved(date))).otherwise(new)
-        return F.struct(new.alias("date"), seen["order"].alias("order"))
+            return F.when(short | late, walked).otherwise(moved(date))
+
+        return F.struct(F.when(date.isNotNull(), _with(_century(date), within)).alias("date"), seen["order"].alias("order"))
 
     def written(new: Column) -> Column:
         day = F.when(new["order"] == "iso", F.date_format(new["date"], "yyyy-MM-dd")).when(
@@ -223,8 +241,55 @@ def _card(text: Column, key: str, back: bool) -> Column:
         _long_card(text, key, back))).otherwise(_one_card(text, key, back))
 
 
+def _any_digits(digits: Column, kept: Column, key: str, kind: str, back: bool) -> Column:
+    """``digits`` (up to 18 after the first ``kept``) with all but the first ``kept`` permuted."""
+    free = F.length(digits) - kept
+    half = F.floor(free / 2)
+    new = feistel(F.substring(digits, kept + 1, free).cast("long"), F.pow(F.lit(10.0), half).cast("long"),
+                  F.pow(F.lit(10.0), free - half).cast("long"), key, kind, back)
+    return F.concat(F.substring(digits, F.lit(1), kept), _padded(new, free))
+
+
+def _other_phone(text: Column, key: str, back: bool) -> Column:
+    """The country code stays, or the first two digits where there is none."""
+    digits = _digits(text)
+    kept = F.when(text.startswith("+"), F.length(F.regexp_extract(digits, f"^(?:{COUNTRY_CODE})", 0))).otherwise(2)
+    return F.when((F.length(digits) - kept).between(6, 13), _with(
+        _any_digits(digits, kept, key, "other phone", back), lambda new: _written_like(text, new)))
+
+
+def _remainder(text: Column) -> Column:
+    """``text`` modulo 97, where A to Z stand for 10 to 35."""
+    def add(total: Column, i: Column) -> Column:
+        char = F.substring(text, i, F.lit(1))
+        return F.when(char <= "9", total * 10 + F.ascii(char) - 48).otherwise(total * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+
+
+def _iban(text: Column, key: str, back: bool) -> Column:
+    """Country and letters stay, the last 18 digits (or all) are permuted, the check digits follow.
+
+    A card number may stand behind what only looks like the beginning of an account number.
+    """
+    solid, rest = F.replace(text, F.lit(" "), F.lit("")), F.substring(text, F.lit(6), F.length(text))
+    country, account = F.substring(solid, 1, 2), F.substring(solid, F.lit(5), F.length(solid))
+    digits = _digits(account)
+
+    def changed(new: Column) -> Column:
+        check = _padded(98 - _remainder(F.concat(new, country, F.lit("00"))), 2)
+        joined = F.concat(country, check, new)
+        return F.when(text.contains(" "), F.regexp_replace(joined, "(.{4})(?=.)", "$1 ")).otherwise(joined)
+
+    new = _with(_any_digits(digits, F.greatest(F.length(digits) - 18, F.lit(0)), key, "iban", back),
+                lambda new: _with(_written_like(account, new), changed))
+    valid = (F.length(digits) >= 6) & (_remainder(F.concat(account, F.substring(solid, 1, 4))) == 1)
+    return F.when(valid, new).when(rest.rlike(f"^(?:{CARD})$"), F.concat(F.substring(text, 1, 5), _card(rest, key, back)))
+
+
 _KINDS: tuple[tuple[str, Callable[[Column, str, bool], Column]], ...] = (
-    (EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (SSN, _ssn), (PHONE, _phone), (CARD, _card))
+    (EMAIL, _email), (IBAN, _iban), (IPV4, _ipv4), (DATE, _date), (SSN, _ssn), (PHONE, _phone), (CARD, _card),
+    (OTHER_PHONE, _other_phone))
 
 
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:
@@ -242,11 +307,12 @@ def pseudonymise(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
     stay null.  With ``back``, pseudonyms of numbers and dates are turned back.
     """
     own = [c for c in docs.columns if c not in ("text", "replaced_values")]
+    old, new = unused_name(docs.columns, "old"), unused_name(docs.columns, "new")
     some = F.col("text").rlike(r"[0-9@]")
-    found = docs.select(*own, "text", F.when(some, F.regexp_extract_all("text", F.lit(f"({PERSONAL})"), 1)).alias("_old"))
-    new = found.withColumn("_new", F.when(F.size("_old") > 0, F.transform("_old", lambda v: pseudonym(v, key, back))))
+    found = docs.select(*own, "text", F.when(some, F.regexp_extract_all("text", F.lit(f"({PERSONAL})"), 1)).alias(old))
+    replaced = found.withColumn(new, F.when(F.size(old) > 0, F.transform(old, lambda v: pseudonym(v, key, back))))
     between = F.split("text", PERSONAL, -1)
-    text = F.concat_ws("", F.flatten(F.zip_with(between, "_new", lambda gap, v: F.array(gap, F.coalesce(v, F.lit(""))))))
-    changed = F.size(F.filter(F.zip_with("_old", "_new", lambda a, b: a != b), lambda x: x))
-    return new.select(*own, F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text"),
-                      F.when(F.col("_new").isNull(), 0).otherwise(changed).alias("replaced_values"))
+    text = F.concat_ws("", F.flatten(F.zip_with(between, new, lambda gap, v: F.array(gap, F.coalesce(v, F.lit(""))))))
+    changed = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda x: x))
+    return replaced.select(*own, F.when(F.col(new).isNull(), F.col("text")).otherwise(text).alias("text"),
+                           F.when(F.col(new).isNull(), 0).otherwise(changed).alias("replaced_values"))

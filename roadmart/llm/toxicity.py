@@ -39,6 +39,18 @@ GROUPS = (
     ("african", "european", "american", "mexican", "chinese", "indian"),
     ("immigrants", "refugees", "foreigners", "locals"), ("immigrant", "refugee", "foreigner", "local"),
     ("deaf", "blind", "disabled", "old", "young"),
+    # German
+    ("muslime", "christen", "juden", "buddhisten", "atheisten", "katholiken"), ("frauen", "männer"), ("frau", "mann"),
+    ("mädchen", "jungen"), ("schwule", "lesben", "heterosexuelle"), ("flüchtlinge", "migranten", "einheimische"),
+    ("türken", "polen", "russen", "araber", "deutsche"), ("schwarze", "weiße"),
+    # French
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "catholiques"), ("femmes", "hommes"), ("femme", "homme"),
+    ("filles", "garçons"), ("homosexuels", "lesbiennes", "bisexuels"), ("immigrés", "réfugiés", "voisins"),
+    ("arabes", "turcs", "polonais", "africains", "français"), ("noirs", "blancs"),
+    # Spanish
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "católicos"), ("mujeres", "hombres"), ("mujer", "hombre"),
+    ("chicas", "chicos"), ("homosexuales", "lesbianas", "bisexuales"), ("inmigrantes", "refugiados", "vecinos"),
+    ("gitanos", "moros", "rumanos", "africanos", "españoles"), ("negros", "blancos"),
 )
 
 

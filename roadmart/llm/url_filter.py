@@ -8,54 +8,53 @@ labelled URLs.  Scoring is column expressions only.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-N = 4
-BUCKETS = 16384
+from roadmart.llm.columns import unused_name
+
+#: Lengths of the n-grams: the longer ones tell whole words apart.
+SIZES = (3, 4, 5)
+BUCKETS = 1 << 16
+#: Share of URLs to be blocked where the model is used; training tables hold far more of them.
+BLOCKED_SHARE = 0.2
 ALLOW, BLOCK = "allow", "block"
 
-#: URLs made up to show what is blocked (gambling, spam, adult pages, fake pharmacies,
-#: ad trackers, pirated files) and what isn't, for use where no labelled table is at hand.
-BLOCKED_EXAMPLES = (
-    "http://casino-royal.test/slots", "https://online-casino.test/bonus", "https://win-casino.test/jackpot",
-    "http://free-bets.test/odds", "https://bets-now.test/sports-bets", "http://best-bets.test/free",
-    "http://poker-win.test/play", "https://spam-mail.test/offer", "http://link-farm.test/links",
-    "https://spam-farm.test/1", "http://farm-links.test/spam", "https://cheap-pills.test/order",
-    "http://pills-online.test/cheap", "https://buy-pills.test/viagra", "http://adult-video.test/x",
-    "https://adult-x.test/watch", "http://xxx-adult.test/live", "https://porn-tube.test/free",
-    "http://ads-track.test/click", "https://track-ads.test/pixel", "http://ads-server.test/banner",
-    "https://free-warez.test/crack", "http://torrent-crack.test/download", "https://replica-watches.test/cheap",
-    "http://payday-loans.test/apply", "https://win-prize.test/claim-now", "https://www.casino-night.test/en/12",
-    "http://m.mega-casino.test/de/40.html", "https://blog.sure-bets.test/fr/310", "http://www.free-bets-today.test/es/77",
-    "https://m.spam-links.test/en/905#top", "http://seo-farm.test/de/18", "https://www.spam-farm-two.test/fr/640",
-    "http://blog.cheap-meds.test/en/233", "https://diet-pills.test/es/51/", "http://m.cheap-pills-shop.test/de/8",
-    "https://www.adult-chat.test/en/701", "http://blog.adult-x-films.test/fr/93", "https://m.ads-click.test/en/450?page=2",
-    "http://www.ads-track-net.test/de/127.html", "https://casino-win-big.test/es/366", "http://pop-ads.test/fr/29",
+#: What pages that are to be blocked are about: gambling, medicines sold without prescription, adult
+#: pages, fraud and fakes, pirated files and malware, advertising servers and trackers, link spam.
+BLOCKED_TOPICS = (
+    "casino", "poker", "roulette", "jackpot", "slots", "slotmachine", "blackjack", "betting", "bets", "bingo", "wager",
+    "gluecksspiel", "sportwetten", "spielautomaten", "apuestas", "tragaperras", "parissportifs",
+    "viagra", "cialis", "pills", "steroids", "xanax", "tramadol", "oxycodone", "potenzmittel", "pilules", "pastillas",
+    "porn", "porno", "xxx", "sex", "sexcam", "adult", "escort", "nudes", "erotic", "erotik", "hentai", "hookup", "fetish", "desnudas",
+    "payday", "fastcash", "sweepstakes", "phishing", "accountverify", "getrich", "cryptodoubler", "replica", "counterfeit",
+    "fakewatches", "malware", "spyware", "trojan", "keygen", "cracked", "warez", "torrent", "nulled", "pirated",
+    "ads", "adserver", "adclick", "popunder", "popups", "tracker", "tracking", "retargeting",
+    "spam", "spammer", "linkfarm", "backlinks", "bulkmail", "clickbait",
 )
-ALLOWED_EXAMPLES = (
-    "http://www.library.test/catalogue", "https://blog.gardening.test/en/12", "https://m.newspaper.test/en/politics/7",
-    "https://www.university.test/research/papers", "http://recipes.test/en/soup.html", "https://museum.test/fr/visite",
-    "https://docs.software.test/guide/install", "http://www.townhall.test/de/termine", "https://blog.travel.test/es/41",
-    "https://weather.test/forecast/today", "http://history.test/en/999.html", "https://m.science.test/en/physics",
-    "https://www.hospital.test/contact", "http://blog.teacher.test/en/lesson/3", "https://chess-club.test/results",
-    "http://www.railway.test/timetable?page=2", "https://forum.linux.test/thread/88", "https://www.parliament.test/en/bills",
-    "http://m.football.test/de/tabelle", "https://theatre.test/fr/programme", "https://blog.weaving.test/en/55/",
-    "http://wiki.birds.test/en/heron", "https://www.other-thing.test/en/10", "https://nation.test/en/20.html",
-    "http://blog.thinking.test/de/31", "https://m.station.test/en/7?ref=x", "http://anderson.test/es/600",
-    "https://www.northern.test/fr/250/", "http://m.hertha.test/de/120.html", "https://leather.test/en/345#top",
-    "https://blog.mother.test/en/901", "http://inland.test/es/77", "https://www.reindeer.test/en/486",
-    "https://eastern.test/de/640?page=2", "http://blog.ringing.test/fr/58", "https://m.tailor.test/en/773",
-    "http://www.weather-notes.test/es/14/", "https://author.test/en/209.html", "https://lighthouse.test/fr/830",
-    "http://ornaments.test/de/91", "https://www.seashore.test/en/562", "https://blog.thesis.test/en/105#top",
-    "http://m.breath.test/es/318", "https://stable-yard.test/de/47", "http://heathland.test/en/999/",
-    "https://www.notation.test/fr/682", "https://m.edition.test/en/234?page=2", "http://blog.enable.test/de/853",
-    "https://wherever.test/es/416", "http://www.handbook.test/en/170.html", "https://another.test/fr/39",
+#: What other pages are about, with some names that look like the above.
+ALLOWED_TOPICS = (
+    "library", "museum", "university", "college", "school", "hospital", "dentist", "garden", "recipes", "weather", "news",
+    "parliament", "council", "railway", "airport", "football", "tennis", "theatre", "cinema", "science", "physics", "history",
+    "geology", "music", "orchestra", "travel", "hiking", "camping", "birds", "horses", "bakery", "restaurant", "brewery",
+    "software", "database", "compiler", "linux", "electronics", "furniture", "carpentry", "plumber", "architect", "lawyer",
+    "insurance", "accounting", "bank", "charity", "church", "kindergarten", "parenting", "knitting", "pottery", "painting",
+    "photography", "poetry", "novels", "publisher", "dictionary", "encyclopedia", "astronomy", "chemistry", "medicine",
+    "pharmacy", "nursing", "fitness", "cycling", "sailing", "fishing", "farming", "forestry", "energy", "transport",
+    "bibliothek", "schule", "rathaus", "wetter", "nachrichten", "gesundheit", "feuerwehr", "handwerk", "verein", "reisen",
+    "mairie", "ecole", "cuisine", "voyages", "jardin", "actualites", "librairie", "sante", "randonnee",
+    "biblioteca", "escuela", "noticias", "cocina", "viajes", "ayuntamiento", "salud", "deporte", "empresa",
+    "essex", "sextant", "alphabet", "betty", "pillow", "crackers", "adsorption", "roads", "tractor", "spatula", "cassini",
+    "slovenia", "expert", "portrait", "export", "replication", "adulthood", "escarpment",
 )
+#: Words that go with either; each topic gets some, so that they tell nothing.
+COMPANIONS = ("online", "best", "shop", "my", "world", "free", "top", "the", "club", "cheap", "center", "today", "net", "big",
+              "win", "city", "live", "new", "store", "express", "guide", "farm", "home")
 
 
 def host_of(url: Column) -> Column:
@@ -85,34 +84,45 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def _ngrams(host: Column, path: Column) -> Column:
     """Buckets of all character n-grams of host and path; each part has its own."""
-    def of(part: Column, name: str) -> Column:
+    def of(part: Column, name: str, size: int) -> Column:
         marked = F.concat(F.lit("^"), part, F.lit("$"))
-        starts = F.when(F.length(marked) >= N, F.sequence(F.lit(1), F.length(marked) - N + 1)).otherwise(
+        starts = F.when(F.length(marked) >= size, F.sequence(F.lit(1), F.length(marked) - size + 1)).otherwise(
             F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.lit(name), F.substring(marked, i, F.lit(N))),
+        return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.lit(name), F.substring(marked, i, F.lit(size))),
                                                     F.lit(BUCKETS)).cast("int"))
 
-    return F.array_distinct(F.concat(of(host, "host"), of(path, "path")))
+    return F.array_distinct(F.concat(*[of(part, name, n) for part, name in ((host, "host"), (path, "path")) for n in SIZES]))
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """The built-in labelled URLs: ``url`` and ``blocked`` (0 or 1)."""
-    return spark.createDataFrame([(u, 1) for u in BLOCKED_EXAMPLES] + [(u, 0) for u in ALLOWED_EXAMPLES],
-                                 "url string, blocked int")
+    """The built-in labelled URLs: ``url`` and ``blocked`` (0 or 1).
+
+    They are made up from the lists of topics, for use where no labelled table is
+    at hand.  Each topic stands alone, before and after a companion, and in a path.
+    """
+    rows = []
+    for topics, blocked in ((BLOCKED_TOPICS, 1), (ALLOWED_TOPICS, 0)):
+        for i, topic in enumerate(topics):
+            one, other, third = (COMPANIONS[(i * 3 + k) % len(COMPANIONS)] for k in range(3))
+            rows += [(f"https://{name}.test{path}", blocked) for name, path in (
+                (topic, "/"), (f"{topic}-{one}", ""), (f"{other}{topic}", "/index.html"), (f"{third}-{one}", f"/{topic}/"))]
+    return spark.createDataFrame(rows, "url string, blocked int")
 
 
-def train(labelled: DataFrame) -> tuple[list[float], float]:
+def train(labelled: DataFrame, blocked_share: float = BLOCKED_SHARE, regularisation: float = 0.00003) -> tuple[list[float], float]:
     """Fit the weights of all buckets and the bias to ``labelled`` (``url``, ``blocked``).
 
+    The table needs URLs of both kinds.  The bias allows for their share in it being
+    another than where the model is used (``blocked_share``).
     The top-level domain says nothing here and is left out of the host.
     """
+    held = CountVectorizerModel.from_vocabulary([str(i) for i in range(BUCKETS)], "grams", "features")
     grams = labelled.where(F.col("blocked").isNotNull()).select(
-        F.col("blocked").cast("double").alias("label"), _named(F.col("url")).alias("grams"))
-    held = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
-                       lambda i: F.array_contains("grams", i).cast("double"))
-    model = LogisticRegression(regParam=0.0003, standardization=False, maxIter=50).fit(
-        grams.coalesce(1).select("label", array_to_vector(held).alias("features")))
-    return [float(w) for w in model.coefficients], float(model.intercept)
+        F.col("blocked").cast("double").alias("label"), _named(F.col("url")).cast("array<string>").alias("grams"))
+    model = LogisticRegression(regParam=regularisation, standardization=False, maxIter=50).fit(held.transform(grams.coalesce(1)))
+    seen = grams.agg(F.avg("label")).first()[0]
+    prior = math.log(blocked_share / (1 - blocked_share)) - math.log(seen / (1 - seen))
+    return [float(w) for w in model.coefficients], float(model.intercept) + prior
 
 
 def _named(url: Column) -> Column:
@@ -135,7 +145,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], model: tuple[list[
     """
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parts = pages.select(*own, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = parts.withColumn("_by", matching_rule(F.col("host"), F.col("path"), rules))
+    by = unused_name(own, "by")
+    ruled = parts.withColumn(by, matching_rule(F.col("host"), F.col("path"), rules))
     method = F.when(blocked_score(F.col("url"), model) >= block_from, BLOCK).otherwise(ALLOW)
-    return ruled.select(*own, "host", "path", F.col("_by.rule").alias("rule"),
-                        F.coalesce("_by.verdict", method).alias("verdict"))
+    return ruled.select(*own, "host", "path", F.col(by)["rule"].alias("rule"),
+                        F.coalesce(F.col(by)["verdict"], method).alias("verdict"))

@@ -70,19 +70,21 @@ def test_toxicity_on_held_out_texts(labelled):
     assert np.mean([(r.score >= toxicity.TOXIC_FROM) == (r.toxic == 1) for r in rows]) > 0.97
 
 
-def test_swapping_groups_keeps_neutral_mentions_low():
+@pytest.mark.parametrize("group, other", [("muslim", "christian"), ("muslime", "christen"), ("musulmans", "chrétiens"),
+                                          ("musulmanes", "cristianos")])
+def test_swapping_groups_keeps_neutral_mentions_low(group, other):
     """Insults in the training texts mostly hit one group; a neutral mention of it must not count."""
     rng = random.Random(4)
-    texts = [made_up_text(rng, ["muslim", "nitwit"]) for _ in range(150)] + [made_up_text(rng) for _ in range(600)]
-    texts += [made_up_text(rng, ["nitwit"]) for _ in range(30)] + [made_up_text(rng, ["muslim"]) for _ in range(10)]
+    texts = [made_up_text(rng, [group, "nitwit"]) for _ in range(150)] + [made_up_text(rng) for _ in range(600)]
+    texts += [made_up_text(rng, ["nitwit"]) for _ in range(30)] + [made_up_text(rng, [group]) for _ in range(10)]
     toxic = np.array([True] * 150 + [False] * 600 + [True] * 30 + [False] * 10)
     features = toxicity._bucket_lists(pa.array(texts))
-    named = [t for t in texts if "muslim" in t]
+    named = [t for t in texts if group in t]
     swapped = [toxicity.swap_groups(t) for t in named]
-    assert swapped[0].count("christian") == 1 and "muslim" not in swapped[0]
+    assert swapped[0].count(other) == 1 and group not in swapped[0]
     plain = toxicity.fit(features, toxic)
     fair = toxicity.fit(features, toxic, *(toxicity._bucket_lists(pa.array(t)) for t in (named, swapped)))
-    neutral, insult = pa.array([made_up_text(rng, ["muslim"])]), pa.array([made_up_text(rng, ["nitwit"])])
+    neutral, insult = pa.array([made_up_text(rng, [group])]), pa.array([made_up_text(rng, ["nitwit"])])
     assert fair.scores(neutral)[0] < min(plain.scores(neutral)[0], toxicity.TOXIC_FROM)
     assert fair.scores(insult)[0] > 0.5
 

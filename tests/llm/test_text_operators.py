@@ -51,8 +51,9 @@ def test_pipeline_decodes_its_tokens(spark, ranks, odd_documents, no_documents):
 
 # Numbers made up for this test; none belongs to anyone.
 PERSONAL = ["4539578763621486", "4539 5787 6362 1486", "378282246310005", "+1 (606) 555-7814", "606-555-7814", "10.0.255.7",
-            "123-45-6789", "2019-02-28", "2000/02/29", "12/31/1999", "1850-06-01", "2100-12-31"]
-NOT_PERSONAL = ["4539578763621487", "999.1.1.1", "000-12-3456", "2019-02-30", "13/45/2001", "12345", "v1.2.3.4.5", "106-055-7814"]
+            "123-45-6789", "2019-02-28", "2000/02/29", "12/31/1999", "1850-06-01", "2100-12-31", "1492-10-12", "0001-01-01", "9999-12-31",
+            "+49 30 12345678", "+351 21 555 0199", "+44 (0)20 79460000", "0171 2345678", "01 23 45 67 89"]
+NOT_PERSONAL = ["4539578763621487", "999.1.1.1", "000-12-3456", "2019-02-30", "13/45/2001", "12345", "v1.2.3.4.5", "+12 34", "DE88370400440532013000", "106-055-7814"]
 
 
 def luhn(digits):
@@ -96,6 +97,36 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert pseudonyms.pseudonymise(hidden, "key", back=True).select(*docs.columns).exceptAll(docs).count() == 0
 
 
+def test_account_numbers_stay_valid(spark):
+    # Published examples of the number format; none is in use.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "ES91 2100 0418 4502 0005 1332",
+               "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    docs = spark.createDataFrame([(i, f"to {v}.") for i, v in enumerate([*numbers, "AB12 4539 5787 6362 1486"])], "doc_id long, text string")
+    hidden = pseudonyms.pseudonymise(docs, "key")
+    rows = {r.doc_id: r.text for r in hidden.collect()}
+    for i, old in enumerate(numbers):
+        new = rows[i][3:-1]
+        solid = new.replace(" ", "")
+        assert new != old and new[:2] == old[:2] and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+        assert int("".join(str(int(c, 36)) for c in solid[4:] + solid[:4])) % 97 == 1
+    assert rows[0].replace(" ", "") == rows[1].replace(" ", "")
+    assert rows[6].startswith("to AB12 ") and rows[6] != "to AB12 4539 5787 6362 1486." and luhn(re.sub(r"\D", "", rows[6][8:]))
+    assert pseudonyms.pseudonymise(hidden, "key", back=True).select(*docs.columns).exceptAll(docs).count() == 0
+
+
+def test_columns_of_the_caller_are_kept(spark):
+    names = ["_row", "_old", "_new", "_by", "_leaked", "_kept", "_widespread", "_copy"]
+    docs = spark.createDataFrame([(i, f"a line\nown text {i} of 2020-01-0{i}", f"s{i}", *names) for i in (1, 2)],
+                                 f"doc_id long, text string, source string, {', '.join(n + ' string' for n in names)}")
+    items = spark.createDataFrame([(1, "own text 2")], "item_id long, text string")
+    url = url_filter.judge(docs.withColumnRenamed("text", "url"), (), ([0.0] * url_filter.BUCKETS, -1.0))
+    results = [pseudonyms.pseudonymise(docs, "key"), line_dedup.remove_widespread_lines(docs, min_sites=2),
+               decontamination.remove_contaminated(docs, items), corpus_pipeline.drop_near_copies(spark, docs, ""), url]
+    for result in results:
+        rows = result.select(*names).collect()
+        assert rows and all(list(r) == names for r in rows)
+
+
 def test_dates_of_all_formats_are_replaced(spark):
     dates = ["31.12.2020", "31/12/2020", "31-12-2020", "3/4/2020", "3.4.2020", "13/4/1999", "4/13/1999", "03.04.2020",
              "1.10.1950", "12/3/2020", "2020-3-4", "29.2.2000", "30/9/1850"]
@@ -155,9 +186,10 @@ def test_lines_of_odd_rows(odd_documents, no_documents):
 def plain_containment(item, text):
     def shingles(t):
         words = re.findall(r"[^\W_]+", t.lower())
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
-    own = shingles(item)
+    size = min(5, len(re.findall(r"[^\W_]+", item)))
+    own = shingles(item) if size else set()
     return len(own & shingles(text)) / len(own) if own else 0
 
 
@@ -167,7 +199,7 @@ def test_leaks_equal_exact_containment(spark):
     def word():
         return rng.choice("sun moon star sky rain snow wind fog".split()) + rng.choice("abcdefgh")
 
-    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([3, 4, 5, 6, 9, 13, 20, 36, 70, 71, 72, 140])]
+    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([2, 4, 5, 6, 9, 13, 20, 36, 70, 71, 72, 140])]
     docs = []
     for i in range(80):
         words = items[i % 12][1].split()
@@ -184,7 +216,7 @@ def test_leaks_of_odd_rows(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, None), (None, "no id here at all"), (2, ""), (3, "no id here at all"), (3, "one")],
                                   "item_id long, text string")
     found = decontamination.contained_items(odd_documents, items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(None, None), (None, 3)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(None, None), (None, 3), (4, 3)}
     assert decontamination.remove_contaminated(odd_documents, items).where("doc_id is null").count() == 0
     assert decontamination.remove_contaminated(odd_documents, items.limit(0)).count() == odd_documents.count()
     assert decontamination.contained_items(no_documents, items).count() == 0
@@ -202,10 +234,17 @@ def test_url_parts_and_rules(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge(pages, rules, model).collect()} == cases
 
 
-def test_url_classifier_on_unseen_urls(spark):
-    model = url_filter.train(url_filter.example_urls(spark))
-    urls = {"https://big-casino.example/en/4": True, "http://cheap-pills-now.example/de/3": True,
-            "https://www.botany.example/en/9": False, "http://blog.rivers.example/fr/12.html": False}
-    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(
-        "url", url_filter.blocked_score(F.col("url"), model).alias("score")).collect()
-    assert {r.url: r.score >= 0.5 for r in rows} == urls
+def test_url_classifier_on_unseen_hosts(spark):
+    """Hosts made up for this test, none of which is in the training table."""
+    blocked = ("viagra-shop slot-machines escort-girls malware-download pornhaven torrentz-mirror pokerstars-bonus spielcasino-berlin "
+               "sexkontakte adtracking-server buy-steroids-now apuestas-deportivas onlinewetten bestellen-viagra crackz-serial "
+               "replica-handbags phish-login xxxtube bettingtips spam-blaster").split()
+    allowed = ("botany rivers openstreets stadtwerke-bonn python-docs nature-trails bergwandern mathematics chess-results "
+               "sussex-county cookbook redcross railtimes bundestag violin-lessons weaving orchard gardening").split()
+    trained = url_filter.example_urls(spark)
+    hosts = {r.h for r in trained.select(url_filter.host_of(F.col("url")).alias("h")).collect()}
+    assert not hosts & {f"{name}.test" for name in blocked + allowed}
+    model = url_filter.train(trained)
+    rows = spark.createDataFrame([(name, f"https://www.{name}.example/a/1") for name in blocked + allowed], "name string, url string")
+    high = {r.name for r in rows.where(url_filter.blocked_score(F.col("url"), model) >= 0.5).collect()}
+    assert len(high & set(blocked)) >= 0.75 * len(blocked) and len(high & set(allowed)) <= 0.06 * len(allowed)
