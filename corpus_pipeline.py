@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.llm import byte_bpe, decontamination, line_dedup, quality, simhash
+from roadmart.llm.columns import unused_name
 from roadmart.session import stored
 
 
@@ -39,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
     Of rows that share this id, all stay; so do groups without any id.
     """
+    name = unused_name(docs.columns, "copy")
     found = simhash.near_duplicates(docs)
-    copies = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies.distinct(), F.col("doc_id").eqNullSafe(F.col("_copy")), "left_anti")
+    copies = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name))
+    return docs.join(copies.distinct(), F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
