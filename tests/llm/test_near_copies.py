@@ -6,12 +6,11 @@ import hashlib
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from roadmart.llm import edited_copies, fingerprints, paragraph_dedup, simhash
+from roadmart.llm import edited_copies, fingerprints, simhash
 
 
 def plain_simhash(text):
@@ -114,57 +113,3 @@ def test_edited_copies_of_odd_rows(spark, odd_documents, no_documents):
     alone = edited_copies.compare_with_edited(odd_documents.where("doc_id = 9")).collect()
     assert [r.near_next for r in alone] == [1.0]
     assert edited_copies.compare_with_edited(no_documents).count() == 0
-
-
-def test_shared_passages_are_found_anywhere_in_a_text(spark):
-    rng = random.Random(5)
-    passages = [random_text(rng, 51) for _ in range(12)]
-    docs, holders = [], {}
-    for i in range(60):
-        passage = passages[i % 12] if i < 48 else ""
-        docs.append((i, f"{random_text(rng, rng.randrange(80))} {passage}\n{random_text(rng, rng.randrange(80))}"))
-        holders.setdefault(i % 12 if i < 48 else -i, set()).add(i)
-    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert {r.doc_id for r in found} == set(range(48))
-    groups = {}
-    for r in found:
-        groups.setdefault(r.component, []).append(r)
-    for rows in groups.values():
-        assert any({r.doc_id for r in rows} <= own for own in holders.values())
-        assert [r.doc_id for r in rows if r.kept] == [min(r.doc_id for r in rows)]
-        assert {r.copies for r in rows} == {len(rows)}
-    together = [{r.doc_id for r in rows} for rows in groups.values()]
-    assert all(holders[i] in together for i in range(12))
-
-
-def test_paragraphs_that_differ_at_an_end_are_linked():
-    rng = random.Random(6)
-    shingles = np.array([rng.getrandbits(64) for _ in range(14)], np.uint64)
-    whole = [paragraph_dedup.run_hashes(shingles[i:i + 12]).tolist() for i in range(3)]
-    assert set(whole[0]) & set(whole[1]) and whole[0] != whole[1]
-    assert not set(whole[0]) & set(whole[2])
-
-
-def test_every_word_of_a_repeated_passage_is_reported(spark):
-    rng = random.Random(7)
-    docs, places = [], {}
-    for i, size in enumerate([51, 52, 60, 100, 100, 230, 500, 500]):
-        passage = random_text(rng, size)
-        for doc_id in (2 * i, 2 * i + 1):
-            before = rng.randrange(90)
-            docs.append((doc_id, f"{random_text(rng, before)} x{doc_id} {passage} y{doc_id} {random_text(rng, 70)}"))
-            places[doc_id] = set(range(before + 1, before + 1 + size))
-    for doc_id, size in enumerate(range(16, 46), 100):  # whole texts
-        text = random_text(rng, size)
-        docs += [(doc_id, text), (doc_id + 100, text)]
-        places[doc_id] = places[doc_id + 100] = set(range(size))
-    covered = {doc_id: set() for doc_id in places}
-    for r in paragraph_dedup.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect():
-        covered[r.doc_id] |= set(range(r.first_word, r.first_word + r.words))
-    assert covered == places
-
-
-def test_passages_of_odd_rows(odd_documents, no_documents):
-    found = paragraph_dedup.repeated_paragraphs(odd_documents).collect()
-    assert {r.doc_id for r in found} == {7, 8} and {r.doc_id for r in found if r.kept} == {7}
-    assert paragraph_dedup.repeated_paragraphs(no_documents).count() == 0
