@@ -155,9 +155,10 @@ def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
         "doc_id", "of_doc", "shift", "place.side", "place.at", (F.col("place.at") - F.col("shift")).alias("of_at"))
     asked = ends.select("doc_id", "at", "side").union(ends.select("of_doc", "of_at", "side")).groupBy("doc_id").agg(
         F.collect_set(F.struct("at", "side")).alias("places"))
+    # Stored, so that Spark can split a place that very many copies repeat.
     beside = stored(docs.join(asked, "doc_id").select("doc_id", "text", "places")
-                    .mapInArrow(_beside, "doc_id long, side int, at int, beside array<int>"))
-    beside = beside.groupBy("doc_id", "side", "at").agg(F.max("beside").alias("beside"))
+                    .mapInArrow(_beside, "doc_id long, side int, at int, beside array<int>")
+                    .groupBy("doc_id", "side", "at").agg(F.max("beside").alias("beside")))
     others = beside.select(F.col("doc_id").alias("of_doc"), "side", F.col("at").alias("of_at"), F.col("beside").alias("of_beside"))
     differs = F.array_position(F.zip_with("beside", "of_beside", lambda a, b: a.eqNullSafe(b)), False)
     more = F.when(differs > 0, differs - 1).otherwise(F.size("beside")).cast("int")
