@@ -84,11 +84,33 @@ def _cells_along(size: float, radius: float) -> Column:
                           F.floor((F.greatest(one, other) + margins[axis]) / size))
 
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.flatten(F.transform(
-        cells(i, 0), lambda row: F.transform(cells(i, 1), lambda column: _cell(row, column)))))))
+        cells(i, 0), lambda row: F.transform(cells(i, 1), lambda column: _cell(F.lit(0), row, column)))))))
 
 
-def _cell(row: Column, column: Column) -> Column:
-    return row * 100_000_000 + column
+def _cell(level: Column, row: Column, column: Column) -> Column:
+    """Key of a grid cell; cells double in size with each level."""
+    return F.xxhash64(level.cast("int"), row.cast("long"), column.cast("long"))
+
+
+def _box(radius: float) -> list[tuple[Column, Column]]:
+    """Bounds in latitude and longitude of all that lies within ``radius`` metres of a segment."""
+    margin = radius * 1.001 / DEGREE
+    margins = F.lit(margin), margin / F.abs(F.cos(F.radians("from_latitude")))
+    return [(F.least(f"from_{axis}", f"to_{axis}") - m, F.greatest(f"from_{axis}", f"to_{axis}") + m)
+            for axis, m in zip(("latitude", "longitude"), margins)]
+
+
+def _box_level(size: float, radius: float) -> Column:
+    """The level at which a segment's box is no wider than a cell."""
+    widest = F.greatest(*[high - low for low, high in _box(radius)])
+    return F.least(F.lit(1023), F.greatest(F.lit(0), F.ceil(F.log2(widest / size)))).cast("int")
+
+
+def _cells_of_box(size: float, radius: float) -> Column:
+    """The few cells of its ``level`` that a segment's box touches."""
+    rows, columns = (F.array_distinct(F.array(*[F.floor(end / (size * F.pow(F.lit(2.0), "level"))) for end in ends]))
+                     for ends in _box(radius))
+    return F.flatten(F.transform(rows, lambda row: F.transform(columns, lambda column: _cell(F.col("level"), row, column))))
 
 
 def speed_reducer_effect(staged_requests: DataFrame, staged_crashes: DataFrame, radius: float = 50.0) -> DataFrame:
@@ -97,8 +119,8 @@ def speed_reducer_effect(staged_requests: DataFrame, staged_crashes: DataFrame,
     Crashes meet segments through cells of a grid and their year.  Those at the same
     point and day are added up first, so a point shared by many costs little;
     only crashes recorded at several points or days are told apart by their id.
-    Segments with a finite end off the map (beyond 89 degrees of latitude or 180
-    of longitude) have no crashes.
+    Segments with an end off the map, as projected coordinates give, are met through
+    larger cells that hold each of them whole.
     """
     numbers = ("from_latitude", "from_longitude", "to_latitude", "to_longitude")
     installed = staged_requests.where(F.col("installation_date").isNotNull())
@@ -108,7 +130,7 @@ def speed_reducer_effect(staged_requests: DataFrame, staged_crashes: DataFrame,
 
     size = max(0.002, 4 * radius / DEGREE)
     seen = staged_crashes.where(F.col("crash_datetime").isNotNull() & F.col("collision_id").isNotNull()
-                                & _on_earth("latitude", "longitude")).select(
+                                & (F.abs("latitude") < float("inf")) & (F.abs("longitude") < float("inf"))).select(
         "collision_id", "latitude", "longitude", F.to_date("crash_datetime").alias("day")).distinct()
     records = seen.groupBy("collision_id").agg(F.count(F.lit(1)).alias("records"),
                                                F.min(F.struct("latitude", "longitude", "day")).alias("at"))
@@ -117,13 +139,19 @@ def speed_reducer_effect(staged_requests: DataFrame, staged_crashes: DataFrame,
     crashes = (once.select(F.lit(None).cast("long").alias("crash"), "at.*", "n")
                .unionByName(moved.select(F.col("collision_id").alias("crash"), "latitude", "longitude", "day",
                                          F.lit(1).cast("long").alias("n")))
-               .withColumn("year", F.year("day"))
-               .withColumn("cell", _cell(F.floor(F.col("latitude") / size), F.floor(F.col("longitude") / size))))
+               .withColumn("year", F.year("day")))
 
     year_before, year_after = F.add_months("installed", -12), F.add_months("installed", 12)
-    segments = (installed.where(_on_earth(*numbers[:2]) & _on_earth(*numbers[2:]))
-                .select("line_no", "installed", *numbers, F.explode(_cells_along(size, radius)).alias("cell"))
-                .withColumn("year", F.explode(F.sequence(F.year(year_before), F.year(year_after)))))
+    on_map = _on_earth(*numbers[:2]) & _on_earth(*numbers[2:])
+    segments = installed.where(on_map).select("line_no", "installed", *numbers, F.explode(_cells_along(size, radius)).alias("cell"))
+    off_map = installed.where(~on_map).withColumn("level", _box_level(size, radius))
+    # At most one level for each power of two.
+    levels = {r.level for r in off_map.select("level").distinct().collect()}
+    if levels:
+        segments = segments.union(off_map.select("line_no", "installed", *numbers, F.explode(_cells_of_box(size, radius))))
+    segments = segments.withColumn("year", F.explode(F.sequence(F.year(year_before), F.year(year_after))))
+    crashes = crashes.withColumn("cell", F.explode(F.array(*[_cell(F.lit(level), *[
+        F.floor(F.col(c) / (size * 2.0 ** level)) for c in ("latitude", "longitude")]) for level in sorted(levels | {0})])))
 
     def metres(latitude: str, longitude: str) -> tuple[Column, Column]:
         return ((F.col(latitude) - F.col("from_latitude")) * DEGREE,

@@ -43,14 +43,17 @@ def test_backlog_counts_every_month(spark):
 
 
 def test_crashes_near_installed_reducers_equal_a_plain_comparison(spark):
-    # Made-up points around a slanted segment, a point-like one and one with an end off the map.
+    # Made-up points around a slanted segment, a point-like one, and ones with ends off the map, at a pole or in projected feet.
     ends = [(40.7, -73.9, 40.7031, -73.8963), (40.7, -73.9, 40.7, -73.9), (40.7, -73.9, 1e9, -73.9), (40.7, -73.9, None, -73.9),
-            (40.7, -73.9, float("nan"), -73.9), (0.0, 0.0, 40.7, -73.9)]
+            (40.7, -73.9, float("nan"), -73.9), (0.0, 0.0, 40.7, -73.9),
+            (987654.0, 203456.0, 987654.002, 203456.001), (90.0, 10.0, 90.0, 10.0), (-1e300, 2.0, 1e300, 2.0)]
     requests = [(i, f"R{i}", "B", *four, dt.datetime(2020, 2, 29, 5)) for i, four in enumerate(ends)] + [
         (99, "R99", "B", *ends[0], None)]
     rng = random.Random(3)
     points = [(40.7 + rng.uniform(-0.001, 0.004), -73.9 + rng.uniform(-0.001, 0.005)) for _ in range(300)] + [(40.7, -73.9)] * 60
     crashes = [(i % 320, D(2019, 2, 20) + dt.timedelta(rng.randrange(760)), *at) for i, at in enumerate(points)]
+    crashes += [(6000 + i, D(2019, 10, 1) + dt.timedelta(7 * i), at[0] + rng.uniform(-0.001, 0.003), at[1] + rng.uniform(-0.001, 0.002))
+                for i in range(40) for at in [(987654.0, 203456.0), (90.0, 170.0 * i)][i % 2:][:1]]
     crashes += [(5000, D(2020, 1, 1), None, None), (None, D(2020, 1, 1), 40.7, -73.9), (5001, None, 40.7, -73.9)]
 
     def near(four, at):
@@ -62,11 +65,11 @@ def test_crashes_near_installed_reducers_equal_a_plain_comparison(spark):
     def count(four, first, last):
         return len({c for c, day, *at in crashes if c is not None and day and at[0] and first <= day <= last and near(four, at)})
 
-    expected = {i: (count(ends[i], D(2019, 2, 28), D(2020, 2, 28)), count(ends[i], D(2020, 3, 1), D(2021, 2, 28))) for i in (0, 1, 5)}
+    expected = {i: (count(ends[i], D(2019, 2, 28), D(2020, 2, 28)), count(ends[i], D(2020, 3, 1), D(2021, 2, 28))) for i in (0, 1, 2, 5, 6, 7)}
     found = request_reports.speed_reducer_effect(
         spark.createDataFrame(requests, "line_no long, request_id string, borough string, from_latitude double, from_longitude double, "
                                         "to_latitude double, to_longitude double, installation_date timestamp_ntz"),
         spark.createDataFrame([(c, day and dt.datetime(day.year, day.month, day.day, 8), *at) for c, day, *at in crashes],
                               "collision_id long, crash_datetime timestamp_ntz, latitude double, longitude double"))
-    assert {r.line_no: (r.crashes_before, r.crashes_after) for r in found.collect()} == expected | {2: (0, 0)}
-    assert min(expected[0]) > 20
+    assert {r.line_no: (r.crashes_before, r.crashes_after) for r in found.collect()} == expected | {8: (0, 0)}
+    assert min(expected[0]) > 20 and min(expected[2]) > 20 and min(expected[6]) > 0 and min(expected[7]) > 0
