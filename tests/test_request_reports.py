@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import random
 
-from roadmart.plans import request_reports
+from roadmart.plans import reports, request_reports
 
 D = dt.date
 
@@ -73,3 +73,18 @@ def test_crashes_near_installed_reducers_equal_a_plain_comparison(spark):
                               "collision_id long, crash_datetime timestamp_ntz, latitude double, longitude double"))
     assert {r.line_no: (r.crashes_before, r.crashes_after) for r in found.collect()} == expected | {8: (0, 0)}
     assert min(expected[0]) > 20 and min(expected[2]) > 20 and min(expected[6]) > 0 and min(expected[7]) > 0
+
+
+def test_days_to_decision_and_requests_at_a_place(spark):
+    def day(n):
+        return dt.datetime(2020, 3, 1, 23) + dt.timedelta(n)
+
+    rows = [("S", "1", "B", "Approved", day(0), day(1)), ("S", "1", "B", "Approved", day(0), day(4)),
+            ("S", "2", "B", "Approved", day(0), day(10)), ("S", "1", "B", "Denied", day(0), day(0)),
+            ("S", "1", "B", "Denied", day(5), day(0)), ("S", "1", None, "Denied", day(0), day(3)), ("T", "1", "B", "Denied", day(0), None)]
+    staged = spark.createDataFrame(rows, "street string, zip_code string, borough string, status_category string, "
+                                         "request_date timestamp_ntz, closed_date timestamp_ntz")
+    assert sorted(map(tuple, reports.request_decision_time(staged).collect())) == [
+        ("B", 2020, "Approved", 3, 5.0, 4.0, 10), ("B", 2020, "Denied", 1, 0.0, 0.0, 0)]
+    assert reports.requests_at_location(staged, "S", "1", "B").count() == 4
+    assert reports.requests_at_location(staged, "S", "1", None).count() == 0
