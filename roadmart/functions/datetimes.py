@@ -16,26 +16,20 @@ _US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
 # month/day/year alone, with 24-hour hour:minute, or with 12-hour time, seconds and AM/PM
 _US = rf"^{_US_DATE}(?: ([0-9]{{1,2}}):([0-9]{{2}})(?::([0-9]{{2}}) ([AaPp])[Mm])?)?\z"
-# month/day/year alone (midnight)
-_US_DAY = rf"^{_US_DATE}\z"
 # ISO year-month-day, optionally with a time
 _ISO = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
         r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?)?\z")
 _MARK = "\u0001"
-# Crash dates: month/day/year, or ISO with a midnight time
-_CRASH_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00(?:\.0+)?\z"
-_CRASH_TIME = r"^([0-9]{1,2}):([0-9]{2})\z"
+# Crash dates, joined to their time: month/day/year, or ISO with a midnight time. There is no year 0.
+_CRASH_TIME = r"\|([0-9]{1,2}:[0-9]{2})\z"
+_CRASH_US = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})" + _CRASH_TIME
+_CRASH_ISO = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})T00:00:00(?:\.0+)?" + _CRASH_TIME
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, group: int) -> Column:
-    text = F.regexp_extract(c, pattern, group)
-    return F.when(text == "", F.lit(None)).otherwise(text.cast("int"))
-
-
 def _ts(y, mo, d, h, mi, s) -> Column:
     """The timestamp of these parts; null if there is none (year 0 and second 60 included)."""
     return F.when((y > 0) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
@@ -65,15 +59,10 @@ def crash_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
     Null when either part is null or unreadable, or the date or time is
     impossible ('02/30/2020', '24:00', '9.05').
     """
-    d = _as_col(date_col)
-    t = _as_col(time_col)
-    year = F.when(d.rlike(_US_DAY), _part(d, _US_DAY, 3)).when(d.rlike(_CRASH_ISO_DAY), _part(d, _CRASH_ISO_DAY, 1))
-    month = F.when(d.rlike(_US_DAY), _part(d, _US_DAY, 1)).when(d.rlike(_CRASH_ISO_DAY), _part(d, _CRASH_ISO_DAY, 2))
-    day = F.when(d.rlike(_US_DAY), _part(d, _US_DAY, 2)).when(d.rlike(_CRASH_ISO_DAY), _part(d, _CRASH_ISO_DAY, 3))
-    hour = _part(t, _CRASH_TIME, 1)
-    minute = _part(t, _CRASH_TIME, 2)
-    valid_time = t.rlike(_CRASH_TIME) & (hour <= 23)
-    return F.when(valid_time, _ts(year, month, day, hour, minute, F.lit(0)))
+    # Text in neither form keeps its bar, with which nothing is a timestamp.
+    text = F.concat(_as_col(date_col), F.lit("|"), _as_col(time_col))
+    text = F.regexp_replace(text, _CRASH_US, "$3-$1-$2 $4:00")
+    return F.regexp_replace(text, _CRASH_ISO, "$1 $2:00").try_cast("timestamp_ntz")
 
 
 DATETIME_PARTS = ("year", "month", "day", "hour", "minute", "second")

@@ -19,8 +19,10 @@ from roadmart.functions import rules
 # str.isspace() also treats as blanks.
 _WS = r"\s\x{1C}-\x{1F}"
 _STRIP = rf"(?U)^[{_WS}]+|[{_WS}]+\z"
-_NOT_WORD_OR_SPACE = rf"(?U)[^\p{{L}}\p{{N}}_{_WS}]"
-_WS_RUN = rf"(?U)[{_WS}]+"
+# Plain letters and digits come first, as they are the quickest to tell.
+_NOT_WORD_OR_SPACE = rf"(?U)[^A-Z 0-9\p{{L}}\p{{N}}_{_WS}]"
+# Blanks that aren't just one space.
+_WS_RUN = rf"(?U)[{_WS}]{{2,}}|[{_WS}&&[^ ]]"
 _DIGITS = r"\p{Nd}"
 
 
@@ -47,8 +49,7 @@ def replace_last_word(c: Column, mapping: Mapping[str, str]) -> Column:
     """
     last = F.substring_index(c, " ", -1)
     prefix = F.substring(c, F.lit(1), F.length(c) - F.length(last))
-    replacement = F.try_element_at(literal_map(mapping), last)
-    return F.when(replacement.isNull(), c).otherwise(F.concat(prefix, replacement))
+    return F.coalesce(F.concat(prefix, F.try_element_at(literal_map(mapping), last)), c)
 
 
 def normalize_street_text(c: Column | str) -> Column:
@@ -56,10 +57,8 @@ def normalize_street_text(c: Column | str) -> Column:
     punctuation, collapse blank runs to one space, trim again."""
     c = _as_col(c)
     s = F.when(c.isNull() | (c == "NA"), F.lit("")).otherwise(c)
-    s = F.upper(strip_blanks(s))
-    s = F.regexp_replace(s, _NOT_WORD_OR_SPACE, "")
-    s = F.regexp_replace(s, _WS_RUN, " ")
-    return strip_blanks(s)
+    s = F.regexp_replace(F.upper(s), _NOT_WORD_OR_SPACE, "")
+    return F.trim(F.regexp_replace(s, _WS_RUN, " "))
 
 
 def expand_direction(s: Column, whole_word: bool = False) -> Column:
@@ -70,20 +69,23 @@ def expand_direction(s: Column, whole_word: bool = False) -> Column:
     'NORTH ORTHERN', as the established cleaning rules do; ``whole_word=True`` only
     expands a standalone letter.
     """
-    tail = "(?: |$)" if whole_word else " ?"
-    for letter, word in rules.STREET_DIRECTIONS.items():
-        s = F.regexp_replace(s, f"^{letter}{tail}", f"{word} ")
-    return s
+    after = F.substr(s, F.lit(2))
+    named = F.concat(F.try_element_at(literal_map(rules.STREET_DIRECTIONS), F.left(s, F.lit(1))), F.lit(" "),
+                     F.when(F.startswith(after, F.lit(" ")), F.substr(s, F.lit(3))).otherwise(after))
+    if whole_word:
+        named = F.when((after == "") | F.startswith(after, F.lit(" ")), named)
+    return F.coalesce(named, s)
 
 
 def drop_house_numbers(s: Column) -> Column:
     """Stage 4: drop ordinal endings after digits, leading house numbers and
-    trailing digits, then trim."""
+    trailing digits, then trim.  Names without a digit are only trimmed."""
+    name = s
     s = F.regexp_replace(s, rf"(?<={_DIGITS})(ST|ND|RD|TH)(?= |\z)", "")
     s = F.regexp_replace(s, rf"^{_DIGITS}+ +({_DIGITS}+.*)", "$1")
     s = F.regexp_replace(s, rf"{_DIGITS}+\z", "")
     s = F.regexp_replace(s, rf"^{_DIGITS}+ ({_DIGITS}+)", "$1")
-    return strip_blanks(s)
+    return F.trim(F.when(name.rlike(_DIGITS), s).otherwise(name))
 
 
 def with_clean_street(df: DataFrame, source: str, out: str = "street", spelling: bool = False,
@@ -96,14 +98,14 @@ def with_clean_street(df: DataFrame, source: str, out: str = "street", spelling:
     its input more than once gets its own projection, so the expression tree
     stays linear and inside generated code.
     """
-    first = expand_direction(normalize_street_text(source), whole_word_directions)
-    df = df.withColumn("_street_1", first)
+    df = df.withColumn("_street_0", normalize_street_text(source))
+    df = df.withColumn("_street_1", expand_direction(F.col("_street_0"), whole_word_directions))
     df = df.withColumn("_street_2", replace_last_word(F.col("_street_1"), rules.STREET_SUFFIXES))
     df = df.withColumn(out, drop_house_numbers(F.col("_street_2")))
     if spelling:
         df = df.withColumn("_street_3", F.col(out))
         df = df.withColumn(out, correct_street_spelling("_street_3"))
-    return df.drop("_street_1", "_street_2", "_street_3")
+    return df.drop("_street_0", "_street_1", "_street_2", "_street_3")
 
 
 def correct_street_spelling(c: Column | str, table: Mapping[str, str] = rules.STREET_SPELLING) -> Column:
