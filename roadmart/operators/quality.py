@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import distinct_count_summary
@@ -92,17 +92,18 @@ def key_problems(table_name: str, df: DataFrame, key_cols: Sequence[str]) -> Dat
 
 
 def orphan_references_many(table_name: str, df: DataFrame,
-                           references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+                           references: Sequence[tuple[str, DataFrame, str]], rows: Column | None = None) -> DataFrame:
     """Orphan counts for several single-column foreign keys of one table.
 
     The table is scanned once: its foreign-key values are unpivoted to
     (column, value) pairs and counted per distinct pair, then anti-joined
-    with the parents' (column, value) pairs.
+    with the parents' (column, value) pairs.  ``rows`` says how many rows of the
+    table each row of ``df`` stands for, if not one.
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                                 for c, _, _ in references])).alias("_fk")
-    per_value = (df.select(pairs).select("_fk.*").where(F.col("value").isNotNull())
-                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_rows")))
+    per_value = (df.select(F.lit(1) if rows is None else rows, pairs).toDF("_n", "_fk").select("_n", "_fk.*")
+                   .where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.sum("_n").alias("_rows")))
     parents = None
     for c, parent, pc in references:
         part = parent.select(F.lit(c).alias("column_name"), F.col(pc).cast("string").alias("value"))
