@@ -89,7 +89,13 @@ def recode_vehicles(df: DataFrame, mapping_latest: DataFrame,
 
 def clean_factors(df: DataFrame, slots=FACTOR_COLUMNS,
                   out=tuple(f"factor_{i}" for i in range(1, 6))) -> DataFrame:
-    return df.withColumns({name: categories.clean_factor(slot) for slot, name in zip(slots, out)})
+    """Clean the factor slots, all in one step of their own.
+
+    Spark compiles neighbouring steps into one function, and Java only interprets
+    very long ones.  This step parts what comes before it from what comes after.
+    """
+    cleaned = df.withColumn("_factors", F.transform(F.array(*slots), categories.clean_factor))
+    return cleaned.withColumns({name: F.col("_factors")[i] for i, name in enumerate(out)}).drop("_factors")
 
 
 # -- requests ------------------------------------------------------------------
@@ -144,12 +150,12 @@ def clean_crashes(records: DataFrame, points: DataFrame, mapping_latest: DataFra
     """Crash rows cleaned up to, but not including, ZIP imputation."""
     df = streets.with_clean_street(records, "on_street_name", "street", spelling=True,
                                    whole_word_directions=whole_word_directions)
+    df = clean_factors(df)
     df = df.withColumns({
         "borough": streets.normalize_borough("borough"),
         "crash_datetime": datetimes.crash_timestamp("crash_date", "crash_time"),
     })
     df = override_by_match(df, points, ["latitude", "longitude"], ["from_latitude", "to_longitude"], "street")
-    df = clean_factors(df)
     df = recode_vehicles(df, mapping_latest)
     return df.select(*CRASH_STAGING_COLUMNS)
 

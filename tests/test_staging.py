@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import dedup_records, keep_first
 from roadmart.operators.lookup import fill_from_lookup, first_value_lookup, latest_first_appearance, override_by_match
 from roadmart.plans import staging
-from roadmart.sources.raw import read_raw
+from roadmart.sources.raw import COLLISIONS_SCHEMA, read_raw
 
 
 def test_dedup_keeps_first_copy_and_null_equal(spark):
@@ -64,3 +66,24 @@ def test_staging_does_not_depend_on_partitioning(spark, sf0001):
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
     assert a.crashes.count() == dedup_records(raw.collisions).count()
     assert a.crashes.where(F.col("street").isNull()).count() == 0
+
+
+def test_no_step_of_crash_cleaning_is_too_long_to_compile(spark, scratch_dir, capsys):
+    """Java only interprets functions of over 8000 bytes, which takes several times as long."""
+    raw = spark.createDataFrame([(1, "01/02/2020", "9:05", "queens ", "main st")],
+                                "line_no long, crash_date string, crash_time string, borough string, on_street_name string")
+    raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                 for f in COLLISIONS_SCHEMA]).write.parquet(f"{scratch_dir}/crashes")
+    points = spark.createDataFrame([(1.0, 2.0, "ELM STREET")], "from_latitude double, to_longitude double, street string")
+    mapping = spark.createDataFrame([("sedan", "SEDAN")], "vehicle_type string, convert_to string")
+    rows = staging.clean_crashes(spark.read.parquet(f"{scratch_dir}/crashes"), F.broadcast(points), mapping)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+    assert [(r.street, r.borough, r.factor_1) for r in rows.collect()] == [
+        ("MAIN STREET", "QUEENS", "NO CONTRIBUTING FACTOR DETAILS")]
