@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from roadmart.operators.dedup import dedup_records, keep_first
+from roadmart.operators.dedup import dedup_records, distinct_count_summary, keep_first
 from roadmart.operators.lookup import fill_from_lookup, first_value_lookup, latest_first_appearance, override_by_match
 from roadmart.plans import staging
 from roadmart.sources.raw import COLLISIONS_SCHEMA, read_raw
@@ -21,6 +21,18 @@ def test_dedup_keeps_first_copy_and_null_equal(spark):
     assert sorted(tuple(r) for r in dedup_records(dedup_records(df)).collect()) == got
 
 
+def test_equal_records_meet_before_copies_are_looked_for(spark):
+    rows = [(i, 0.0 if i % 2 else -0.0, "a" if i % 3 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "line_no long, v double, w string").repartition(5)
+    assert sorted((r.line_no, r.w) for r in dedup_records(df).collect()) == [(0, None), (1, "a")]
+    assert distinct_count_summary(df).first() == (60, 2, 58)
+    for found in (dedup_records(df), distinct_count_summary(df)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        # What a task reads is dealt out by record, not gathered in its memory.
+        before_shuffle = plan.partition("Exchange")[2]
+        assert before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_keep_first_per_key(spark):
     df = spark.createDataFrame([(4, "P", "1", "b"), (1, "P", "1", "a"), (2, None, "1", "c"), (3, None, "1", "d"),
                                 (5, "P", None, "e")], "line_no long, project_code string, segment_id string, s string")
