@@ -21,10 +21,11 @@ from roadmart.functions import categories, datetimes, streets
 from roadmart.operators import quality
 from roadmart.operators.dedup import dedup_records
 from roadmart.operators.keys import assign_keys
+from roadmart.operators.lookup import fill_from_lookup
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts, refresh, reports, request_history, request_reports, staging, warehouse
 from roadmart.plans.incremental import ZIP_GIVEN
-from roadmart.session import checkpoint_root
+from roadmart.session import checkpoint_root, stored
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore
 
@@ -188,7 +189,9 @@ def request_zip_lookup(spark, source_dir):
 
 def crash_zip_impute(spark, source_dir):
     """Crash ZIPs with missing values filled from the first ZIP seen nearby."""
-    return _built(spark, source_dir).crashes.select("line_no", "zip_code")
+    # Kept, as both the first ZIPs and the crashes that take them come from these rows.
+    rows = stored(_built(spark, source_dir).crash_rows.select("line_no", *staging.LOCATION_KEYS, "zip_code"))
+    return fill_from_lookup(rows, staging.zip_lookup(rows), staging.LOCATION_KEYS, "zip_code").select("line_no", "zip_code")
 
 
 # -- staging and dimensions from the stored warehouse -------------------------------

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import dedup_records, distinct_count_summary, keep_first
 from roadmart.operators.lookup import fill_from_lookup, first_value_lookup, latest_first_appearance, override_by_match
-from roadmart.plans import staging
-from roadmart.sources.raw import COLLISIONS_SCHEMA, read_raw
+from roadmart.plans import jobs, staging
+from roadmart.sources.raw import COLLISIONS_SCHEMA, SCHEMAS, read_raw
 
 
 def test_dedup_keeps_first_copy_and_null_equal(spark):
@@ -99,3 +99,14 @@ def test_no_step_of_crash_cleaning_is_too_long_to_compile(spark, scratch_dir, ca
     assert sizes and max(sizes) <= 8000
     assert [(r.street, r.borough, r.factor_1) for r in rows.collect()] == [
         ("MAIN STREET", "QUEENS", "NO CONTRIBUTING FACTOR DETAILS")]
+
+
+def test_missing_zips_are_filled_from_rows_cleaned_once(spark, scratch_dir):
+    crashes = [{"line_no": i, "on_street_name": street, "borough": "QUEENS", "zip_code": zip_code} for i, street, zip_code in
+               [(1, "MAIN ST", None), (2, "Main Street", "11354"), (3, "MAIN ST", "11355"), (4, "ELM AVE", None), (5, "ELM AVE", None)]]
+    for table, rows in (("collisions", crashes), ("reducer_requests", []), ("vehicle_mapping", [])):
+        spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(f"{scratch_dir}/{table}.parquet")
+    filled = jobs.crash_zip_impute(spark, scratch_dir)
+    assert sorted(map(tuple, filled.collect())) == [(1, "11354"), (2, "11354"), (3, "11355"), (4, None)]
+    # Neither side of the match reads the crash feed again.
+    assert not [f for f in filled.inputFiles() if "collisions" in f]
