@@ -25,6 +25,7 @@ from roadmart.plans import staging
 from roadmart.plans.incremental import initial_crash_state
 from roadmart.plans.request_history import (INITIAL_AS_OF, REQUESTDIM_COLUMNS, current_requests, observe_requests,
                                             request_versions_input)
+from roadmart.session import stored
 from roadmart.sources.csv_extract import read_csv_extract
 from roadmart.sources.raw import read_raw
 from roadmart.sources.store import SnapshotStore, Transaction
@@ -61,7 +62,7 @@ class LoadResult:
 
 def load_calendar(tx: Transaction, *staged: DataFrame) -> dict[str, DataFrame]:
     """Add the dates and times that staged crashes and requests mention."""
-    observed = dims.observed_timestamps(*staged)
+    observed = stored(dims.observed_timestamps(*staged))
     datedim = append_new_keys(tx, "datedim", dims.dim_date(observed), ["date_dim_id"])
     timedim = append_new_keys(tx, "timedim", dims.dim_time(observed), ["time_dim_id"])
     monthyeardim = append_new_keys(tx, "monthyeardim", dims.dim_month_year(datedim), ["month_year_id"])
@@ -121,11 +122,10 @@ def full_load(spark: SparkSession, store: SnapshotStore, collisions_raw: DataFra
     """
     tx = store.transaction()
     t: dict[str, DataFrame] = {}
-    prepared = staging.prepare_requests(requests_raw, corrected_streets, corrected_streets)
+    prepared = stored(staging.prepare_requests(requests_raw, corrected_streets, corrected_streets))
     t["staging_crashes"] = initial_crash_state(tx, collisions_raw, staging.request_points(prepared),
                                                staging.vehicle_mapping_latest(mapping_raw), corrected_streets)
-    t["staging_requests"] = tx.write(
-        "staging_requests", staging.stage_requests(prepared, staging.zip_lookup(t["staging_crashes"])))
+    t["staging_requests"] = tx.write("staging_requests", staging.stage_requests(prepared, tx.read("zip_first_seen")))
     t.update(load_calendar(tx, t["staging_crashes"], t["staging_requests"]))
     t["streetdim"] = load_street_dimension(tx, t["staging_crashes"], t["staging_requests"])
     t.update(load_small_dimensions(tx, spark, t["staging_crashes"]))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadmart.operators.dedup import dedup_records, distinct_count_summary, keep_first
 from roadmart.operators.lookup import fill_from_lookup, first_value_lookup, latest_first_appearance, override_by_match
-from roadmart.plans import jobs, staging
+from roadmart.plans import jobs, staging, warehouse
 from roadmart.sources.raw import COLLISIONS_SCHEMA, SCHEMAS, read_raw
+from roadmart.sources.store import SnapshotStore
 
 
 def test_dedup_keeps_first_copy_and_null_equal(spark):
@@ -101,12 +102,37 @@ def test_no_step_of_crash_cleaning_is_too_long_to_compile(spark, scratch_dir, ca
         ("MAIN STREET", "QUEENS", "NO CONTRIBUTING FACTOR DETAILS")]
 
 
+def write_extracts(spark, folder, crashes=(), requests=()):
+    for table, rows in (("collisions", crashes), ("reducer_requests", requests), ("vehicle_mapping", ())):
+        spark.createDataFrame(list(rows), SCHEMAS[table]).write.parquet(f"{folder}/{table}.parquet")
+
+
 def test_missing_zips_are_filled_from_rows_cleaned_once(spark, scratch_dir):
     crashes = [{"line_no": i, "on_street_name": street, "borough": "QUEENS", "zip_code": zip_code} for i, street, zip_code in
                [(1, "MAIN ST", None), (2, "Main Street", "11354"), (3, "MAIN ST", "11355"), (4, "ELM AVE", None), (5, "ELM AVE", None)]]
-    for table, rows in (("collisions", crashes), ("reducer_requests", []), ("vehicle_mapping", [])):
-        spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(f"{scratch_dir}/{table}.parquet")
+    write_extracts(spark, scratch_dir, crashes)
     filled = jobs.crash_zip_impute(spark, scratch_dir)
     assert sorted(map(tuple, filled.collect())) == [(1, "11354"), (2, "11354"), (3, "11355"), (4, None)]
     # Neither side of the match reads the crash feed again.
     assert not [f for f in filled.inputFiles() if "collisions" in f]
+
+
+def test_a_load_stages_requests_from_what_it_has_kept(spark, scratch_dir, monkeypatch):
+    write_extracts(spark, scratch_dir, [{"line_no": 1, "on_street_name": "MAIN ST", "borough": "QUEENS", "zip_code": "11354"}],
+                   [{"line_no": 1, "project_code": "P", "segment_id": "1", "on_street": "Main St", "borough": "Queens"}])
+    stage_requests, staged = staging.stage_requests, []
+
+    class Staged(Exception):
+        """Ends the load, as the rest of it doesn't matter here."""
+
+    def stage(*inputs):
+        staged.append(([f for df in inputs for f in df.inputFiles()], stage_requests(*inputs).select("street", "zip_code").first()))
+        raise Staged
+
+    monkeypatch.setattr(staging, "stage_requests", stage)
+    with pytest.raises(Staged):
+        warehouse.full_load_from(spark, SnapshotStore(spark, f"{scratch_dir}/store"), scratch_dir)
+    (files, row), = staged
+    assert tuple(row) == ("MAIN STREET", "11354")
+    # Neither the request extract is cleaned again nor are the staged crashes searched for ZIPs.
+    assert files and not [f for f in files if "reducer_requests" in f or "staging_crashes" in f]
